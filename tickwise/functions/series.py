@@ -2,13 +2,19 @@
 
 Windows count rows, not time: a series is a symbol's bars in timestamp order,
 and nothing fills missing bars.  Every frame is trailing.
+
+A rolling value is defined only when all ``n`` values of its frame exist,
+and a flat frame returns its value exactly.  Both guards come from running
+integer counts (values present, value changes) differenced ``n`` rows apart:
+exact, and O(1) per row, so each rolling value costs one sliding aggregate.
+Call ``with_frame_counts`` on a frame before using the rolling helpers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwise.schema import SYMBOL, TIMESTAMP
@@ -29,38 +35,78 @@ def cumulative(w: WindowSpec) -> WindowSpec:
     return w.rowsBetween(Window.unboundedPreceding, 0)
 
 
-def rolling_mean(x: Column, w: WindowSpec, n: int) -> Column:
-    """Mean of the last ``n`` values; NULL unless all ``n`` exist.
+def _present(src: str) -> str:
+    return f"_present_{src}"
+
+
+def _changes(src: str) -> str:
+    return f"_changes_{src}"
+
+
+def with_frame_counts(df: DataFrame, sources: Sequence[str], keys: Sequence[str] = (SYMBOL,)) -> DataFrame:
+    """Adds, per source column, running counts of present values and of value changes."""
+    w = series_window(keys)
+    cum = cumulative(w)
+    cols = {}
+    for s in dict.fromkeys(sources):
+        x = F.col(s)
+        cols[_present(s)] = F.count(x).over(cum)
+        changed = F.when(F.lag(x).over(w).isNull() & x.isNull(), 0).when(
+            F.lag(x).over(w).eqNullSafe(x), 0
+        ).otherwise(1)
+        cols[f"_chg_{s}"] = changed
+    out = df.withColumns(cols)
+    return out.withColumns({_changes(s): F.sum(f"_chg_{s}").over(cum) for s in dict.fromkeys(sources)}).drop(
+        *[f"_chg_{s}" for s in dict.fromkeys(sources)]
+    )
 
-    A flat window returns its value exactly, so equal averages of a constant
-    series compare equal (plain summation of 0.1 would not).
-    """
-    f = trailing(w, n)
-    lo, hi = F.min(x).over(f), F.max(x).over(f)
-    return F.when(F.count(x).over(f) == n, F.when(lo == hi, lo).otherwise(F.avg(x).over(f)))
 
+def drop_frame_counts(df: DataFrame) -> DataFrame:
+    """Removes the helper columns added by ``with_frame_counts``."""
+    return df.drop(*[c for c in df.columns if c.startswith("_present_") or c.startswith("_changes_")])
 
-def rolling_std(x: Column, w: WindowSpec, n: int) -> Column:
-    """Sample standard deviation (divisor n - 1) of the last ``n`` values.
 
-    NULL unless all ``n`` exist; exactly 0 on a flat window.
+def frame_full(src: str, w: WindowSpec, n: int) -> Column:
+    """True when the last ``n`` rows all hold a value of ``src``."""
+    p = F.col(_present(src))
+    return (p - F.lag(p, n, 0).over(w)) == n
+
+
+def frame_flat(src: str, w: WindowSpec, n: int) -> Column:
+    """True when no value of ``src`` changes within the last ``n`` rows."""
+    c = F.col(_changes(src))
+    return (c - F.lag(c, n - 1, 0).over(w)) == 0
+
+
+def rolling_mean(src: str, w: WindowSpec, n: int) -> Column:
+    """Mean of the last ``n`` values; NULL unless all ``n`` exist; exact on a flat frame.
+
+    Plain summation of a constant 0.1 would not return 0.1, so equal averages
+    of a flat series would not compare equal.
     """
-    f = trailing(w, n)
-    lo, hi = F.min(x).over(f), F.max(x).over(f)
+    x = F.col(src)
+    return F.when(frame_full(src, w, n), F.when(frame_flat(src, w, n), x).otherwise(F.avg(x).over(trailing(w, n))))
+
+
+def rolling_std(src: str, w: WindowSpec, n: int) -> Column:
+    """Sample standard deviation (divisor n - 1) of the last ``n`` values; exactly 0 on a flat frame."""
+    x = F.col(src)
     return F.when(
-        F.count(x).over(f) == n, F.when(lo == hi, F.lit(0.0)).otherwise(F.stddev_samp(x).over(f))
+        frame_full(src, w, n),
+        F.when(frame_flat(src, w, n), F.lit(0.0)).otherwise(F.stddev_samp(x).over(trailing(w, n))),
     )
 
 
-def rolling_zscore(x: Column, w: WindowSpec, n: int) -> Column:
+def rolling_zscore(src: str, w: WindowSpec, n: int) -> Column:
     """(x - mean) / sample deviation over the last ``n`` rows, current row included.
 
     NULL when fewer than ``n`` values exist or the deviation is 0.
     """
+    x = F.col(src)
     f = trailing(w, n)
-    lo, hi = F.min(x).over(f), F.max(x).over(f)
     sd = F.stddev_samp(x).over(f)
-    return F.when((F.count(x).over(f) == n) & (lo != hi) & (sd != 0), (x - F.avg(x).over(f)) / sd)
+    ok = frame_full(src, w, n) & ~frame_flat(src, w, n) & (sd != 0)
+    return F.when(ok, (x - F.avg(x).over(f)) / sd)
 
 
 def flag(cond: Column) -> Column:

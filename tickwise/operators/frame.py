@@ -16,7 +16,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.series import flag, rolling_mean, rolling_std, rolling_zscore, series_window
+from tickwise.functions.series import (
+    drop_frame_counts,
+    flag,
+    rolling_mean,
+    rolling_std,
+    rolling_zscore,
+    series_window,
+    with_frame_counts,
+)
 from tickwise.operators.indicators import SQRT2, band_signal, gain_loss, ordered_lengths, rsi_from_averages
 from tickwise.operators.recurrence import Ewma, Wilder, smooth_series
 from tickwise.schema import SYMBOL, TIMESTAMP
@@ -100,15 +108,15 @@ def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEF
     rsi_lens = sorted({p.rsi_len for p in params})
     if len(rsi_lens) != 1:
         raise ValueError("all parameter sets must share one RSI length")
-    close = F.col("close")
     base = gain_loss(typed, keys).withColumn("spread", F.col("high") - F.col("low"))
+    base = with_frame_counts(base, ["close", "spread", "volume"], keys)
     cols = {"rn": F.row_number().over(w)}
-    cols.update({f"sma{n}": rolling_mean(close, w, n) for n in sma_lens})
-    cols.update({f"bbsd{n}": rolling_std(close, w, n) for n in bb_lens})
+    cols.update({f"sma{n}": rolling_mean("close", w, n) for n in sma_lens})
+    cols.update({f"bbsd{n}": rolling_std("close", w, n) for n in bb_lens})
     for v in vsa_lens:
-        cols[f"sz{v}"] = rolling_zscore(F.col("spread"), w, v)
-        cols[f"vz{v}"] = rolling_zscore(F.col("volume"), w, v)
-    stage = base.withColumns(cols)
+        cols[f"sz{v}"] = rolling_zscore("spread", w, v)
+        cols[f"vz{v}"] = rolling_zscore("volume", w, v)
+    stage = drop_frame_counts(base.withColumns(cols))
     flags = {f"flag_{a}_{b}": flag(F.col(f"sma{a}") > F.col(f"sma{b}")) for a, b in _pairs(params)}
     stage = stage.withColumns(flags)
     stage = stage.withColumns(

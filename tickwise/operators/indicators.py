@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.numeric import safe_div
 from tickwise.functions.series import (
+    drop_frame_counts,
     flag,
     rolling_mean,
     rolling_std,
     rolling_zscore,
     series_window,
     trailing,
+    with_frame_counts,
 )
 from tickwise.operators.recurrence import Ewma, Wilder, smooth_series
 from tickwise.schema import SYMBOL, TIMESTAMP
@@ -47,7 +49,9 @@ def sma(df: DataFrame, lengths: Sequence[int] = (20, 50, 200), keys: Sequence[st
     NULL until row L and whenever one of those L values is NULL.
     """
     w = series_window(keys)
-    return df.withColumns({f"sma{n}": rolling_mean(F.col(source), w, n) for n in dict.fromkeys(lengths)})
+    base = with_frame_counts(df, [source], keys)
+    out = base.withColumns({f"sma{n}": rolling_mean(source, w, n) for n in dict.fromkeys(lengths)})
+    return drop_frame_counts(out)
 
 
 def sma_signals(df: DataFrame, rolls: Sequence[int] = (20, 50, 200),
@@ -108,9 +112,10 @@ def bollinger_bands(df: DataFrame, n: int = 20, k: float = 2.0, keys: Sequence[s
                     source: str = "close") -> DataFrame:
     """Adds ``bb_mid``, ``bb_std`` (sample, divisor n - 1), ``bb_upper`` and ``bb_lower``."""
     w = series_window(keys)
-    return df.withColumns(
-        {"bb_mid": rolling_mean(F.col(source), w, n), "bb_std": rolling_std(F.col(source), w, n)}
-    ).withColumns(
+    base = with_frame_counts(df, [source], keys)
+    return drop_frame_counts(base.withColumns(
+        {"bb_mid": rolling_mean(source, w, n), "bb_std": rolling_std(source, w, n)}
+    )).withColumns(
         {
             "bb_upper": F.col("bb_mid") + F.lit(float(k)) * F.col("bb_std"),
             "bb_lower": F.col("bb_mid") - F.lit(float(k)) * F.col("bb_std"),
@@ -146,12 +151,13 @@ def rolling_zscores(df: DataFrame, n: int = 20, keys: Sequence[str] = (SYMBOL,),
     Needs ``spread`` (see ``bar_geometry``).
     """
     w = series_window(keys)
-    return df.withColumns(
+    base = with_frame_counts(df, ["spread", "volume"], keys)
+    return drop_frame_counts(base.withColumns(
         {
-            f"spread_z{suffix}": rolling_zscore(F.col("spread"), w, n),
-            f"volume_z{suffix}": rolling_zscore(F.col("volume"), w, n),
+            f"spread_z{suffix}": rolling_zscore("spread", w, n),
+            f"volume_z{suffix}": rolling_zscore("volume", w, n),
         }
-    )
+    ))
 
 
 def effort_result(df: DataFrame, suffix: str = "", with_all: bool = True) -> DataFrame:
