@@ -102,3 +102,16 @@ def test_backtest(tables):
     ev_w = pd.concat(events_w, ignore_index=True)
     ev_w["timestamp"] = pd.to_datetime(ev_w["timestamp"], utc=True)
     compare(_spark_pd(trade_log(bars)), ev_w, ["symbol", "timestamp"], ["action", "price", "qty", "pnl"])
+
+
+def test_event_bars_keep_every_trade(tables):
+    spark, root, _, per_symbol = tables
+    events_w = []
+    for s, df in per_symbol.items():
+        _, e = backtest(df)
+        e["symbol"] = s
+        events_w.append(e)
+    ev_w = pd.concat(events_w, ignore_index=True)
+    tc = typed_candles(read_table(spark, root, "bronze_candles"))
+    bars = backtest_bars(tc, events_only=True).bars
+    compare(_spark_pd(trade_log(bars)), ev_w, ["symbol", "timestamp"], ["action", "price", "qty", "pnl"])

@@ -5,21 +5,45 @@ and nothing fills missing bars.  Every frame is trailing.
 
 A rolling value is defined only when all ``n`` values of its frame exist,
 and a flat frame returns its value exactly.  Both guards come from running
-integer counts (values present, value changes) differenced ``n`` rows apart:
-exact, and O(1) per row, so each rolling value costs one sliding aggregate.
-Call ``with_frame_counts`` on a frame before using the rolling helpers.
+integer counts (values present, value changes) differenced ``n`` rows apart,
+and a rolling mean from a running sum in DECIMAL(38, 18) differenced the
+same way.  Decimal addition is exact, so the difference is the exact sum of
+the frame (no drift on long series, unlike running sums of doubles), and
+each costs O(1) per row where a sliding frame costs O(n).  Call
+``with_frame_counts`` on a frame before using the rolling helpers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwise.schema import SYMBOL, TIMESTAMP
 
 
+# Series partitions per core: whole series cannot be split across tasks, so
+# several partitions per core even out the hash placement of uneven series.
+PARTITIONS_PER_CORE = 4
+
+
+def series_partitions(spark: SparkSession) -> int:
+    """Number of partitions for the series exchange: the shuffle setting or 4 per core, if more."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def by_series(df: DataFrame, keys: Sequence[str] = (SYMBOL,)) -> DataFrame:
+    """Hash-partitions bars by series with an explicit partition count.
+
+    Every later window, recurrence and aggregate keyed by (a superset of) the
+    series keys reuses this exchange.  The explicit count also keeps adaptive
+    execution from coalescing a small but window-heavy stage onto a few tasks.
+    """
+    return df.repartition(series_partitions(df.sparkSession), *keys)
+
+
 def series_window(keys: Sequence[str] = (SYMBOL,), order: str = TIMESTAMP) -> WindowSpec:
     """Rows of one series (one value of ``keys``) in time order."""
     return Window.partitionBy(*keys).orderBy(order)
@@ -43,6 +67,14 @@ def _changes(src: str) -> str:
     return f"_changes_{src}"
 
 
+def _sum(src: str) -> str:
+    return f"_sum_{src}"
+
+
+# Exact running sums: 20 integer and 18 fractional digits.
+EXACT_SUM = "decimal(38,18)"
+
+
 def with_frame_counts(df: DataFrame, sources: Sequence[str], keys: Sequence[str] = (SYMBOL,)) -> DataFrame:
     """Adds, per source column, running counts of present values and of value changes."""
     w = series_window(keys)
@@ -55,6 +87,7 @@ def with_frame_counts(df: DataFrame, sources: Sequence[str], keys: Sequence[str]
             F.lag(x).over(w).eqNullSafe(x), 0
         ).otherwise(1)
         cols[f"_chg_{s}"] = changed
+        cols[_sum(s)] = F.sum(x.cast(EXACT_SUM)).over(cum)
     out = df.withColumns(cols)
     return out.withColumns({_changes(s): F.sum(f"_chg_{s}").over(cum) for s in dict.fromkeys(sources)}).drop(
         *[f"_chg_{s}" for s in dict.fromkeys(sources)]
@@ -63,7 +96,7 @@ def with_frame_counts(df: DataFrame, sources: Sequence[str], keys: Sequence[str]
 
 def drop_frame_counts(df: DataFrame) -> DataFrame:
     """Removes the helper columns added by ``with_frame_counts``."""
-    return df.drop(*[c for c in df.columns if c.startswith("_present_") or c.startswith("_changes_")])
+    return df.drop(*[c for c in df.columns if c.startswith(("_present_", "_changes_", "_sum_"))])
 
 
 def frame_full(src: str, w: WindowSpec, n: int) -> Column:
@@ -78,6 +111,12 @@ def frame_flat(src: str, w: WindowSpec, n: int) -> Column:
     return (c - F.lag(c, n - 1, 0).over(w)) == 0
 
 
+def exact_mean(src: str, w: WindowSpec, n: int) -> Column:
+    """Mean of the last ``n`` values from the exact running sum, as a double."""
+    s = F.col(_sum(src))
+    return ((s - F.lag(s, n, 0).over(w)) / F.lit(n)).cast("double")
+
+
 def rolling_mean(src: str, w: WindowSpec, n: int) -> Column:
     """Mean of the last ``n`` values; NULL unless all ``n`` exist; exact on a flat frame.
 
@@ -85,7 +124,7 @@ def rolling_mean(src: str, w: WindowSpec, n: int) -> Column:
     of a flat series would not compare equal.
     """
     x = F.col(src)
-    return F.when(frame_full(src, w, n), F.when(frame_flat(src, w, n), x).otherwise(F.avg(x).over(trailing(w, n))))
+    return F.when(frame_full(src, w, n), F.when(frame_flat(src, w, n), x).otherwise(exact_mean(src, w, n)))
 
 
 def rolling_std(src: str, w: WindowSpec, n: int) -> Column:
@@ -106,7 +145,7 @@ def rolling_zscore(src: str, w: WindowSpec, n: int) -> Column:
     f = trailing(w, n)
     sd = F.stddev_samp(x).over(f)
     ok = frame_full(src, w, n) & ~frame_flat(src, w, n) & (sd != 0)
-    return F.when(ok, (x - F.avg(x).over(f)) / sd)
+    return F.when(ok, (x - exact_mean(src, w, n)) / sd)
 
 
 def flag(cond: Column) -> Column:

@@ -108,7 +108,9 @@ def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEF
     rsi_lens = sorted({p.rsi_len for p in params})
     if len(rsi_lens) != 1:
         raise ValueError("all parameter sets must share one RSI length")
-    base = gain_loss(typed, keys).withColumn("spread", F.col("high") - F.col("low"))
+    # Only the columns the chain reads go through the window passes.
+    narrow = typed.select(*keys, TIMESTAMP, "close", "volume", (F.col("high") - F.col("low")).alias("spread"))
+    base = gain_loss(narrow, keys)
     base = with_frame_counts(base, ["close", "spread", "volume"], keys)
     cols = {"rn": F.row_number().over(w)}
     cols.update({f"sma{n}": rolling_mean("close", w, n) for n in sma_lens})

@@ -20,8 +20,8 @@ CAPITAL = 10000.0
 LEADERBOARD_SIZE = 10
 
 
-def _bars(spark, root):
-    return backtest_bars(typed(spark, root), capital=CAPITAL)
+def _bars(spark, root, events_only=False):
+    return backtest_bars(typed(spark, root), capital=CAPITAL, events_only=events_only)
 
 
 def positions(spark: SparkSession, root: str) -> DataFrame:
@@ -31,12 +31,12 @@ def positions(spark: SparkSession, root: str) -> DataFrame:
 
 def trade_log(spark: SparkSession, root: str) -> DataFrame:
     """Every buy, short, sell and cover."""
-    return ledger.trade_log(_bars(spark, root).bars)
+    return ledger.trade_log(_bars(spark, root, events_only=True).bars)
 
 
 def closed_trades(spark: SparkSession, root: str) -> DataFrame:
     """One row per closed trade at its exit bar."""
-    return ledger.closed_trades(_bars(spark, root).bars, CAPITAL)
+    return ledger.closed_trades(_bars(spark, root, events_only=True).bars, CAPITAL)
 
 
 def equity_curve(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +46,7 @@ def equity_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def _stats(spark, root) -> DataFrame:
     t = typed(spark, root)
-    bars = backtest_bars(t, capital=CAPITAL).bars
+    bars = backtest_bars(t, capital=CAPITAL, events_only=True).bars
     return m.per_series_statistics(t, closed_trade_rows(bars, ["symbol"]), CAPITAL)
 
 
@@ -72,7 +72,7 @@ def expectancy(spark: SparkSession, root: str) -> DataFrame:
 
 def backtest_report(spark: SparkSession, root: str) -> DataFrame:
     """Overall result across all symbols, each traded alone."""
-    bars = _bars(spark, root).bars
+    bars = _bars(spark, root, events_only=True).bars
     return m.overall_statistics(closed_trade_rows(bars, ["symbol"]), CAPITAL)
 
 
@@ -104,7 +104,7 @@ def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
 
 def trade_costs(spark: SparkSession, root: str) -> DataFrame:
     """Closed trades charged 0.1% per fill and 0.05% slippage."""
-    trades = closed_trade_rows(_bars(spark, root).bars, ["symbol"])
+    trades = closed_trade_rows(_bars(spark, root, events_only=True).bars, ["symbol"])
     return m.trade_costs(trades).select(*KEY, "pnl", "costs", "net_pnl")
 
 

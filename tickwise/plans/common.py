@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwise.functions.series import by_series
 from tickwise.sources.candles import typed_candles
 from tickwise.sources.tables import read_table
 
@@ -14,5 +15,5 @@ def bronze(spark: SparkSession, root: str) -> DataFrame:
 
 
 def typed(spark: SparkSession, root: str) -> DataFrame:
-    """Typed, deduplicated candles built from the stored table."""
-    return typed_candles(bronze(spark, root))
+    """Typed, deduplicated candles built from the stored table, partitioned by symbol."""
+    return by_series(typed_candles(bronze(spark, root)))

@@ -91,9 +91,10 @@ def incremental_load(spark: SparkSession, root: str) -> DataFrame:
 def candle_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merges landed 1h bars into the typed candle table; landed versions replace stored ones.
 
-    The typed table is partitioned by bar date and only the dates touched by
-    landed bars are rewritten (dynamic partition overwrite), after the merge
-    result is checkpointed to cut its lineage from the files it replaces.
+    The typed table is partitioned by bar month and only the months touched
+    by landed bars are rewritten (dynamic partition overwrite), after the
+    merge result is checkpointed to cut its lineage from the files it
+    replaces.
     """
     ws = Workspace(spark)
     path = ws.path("typed_candles")
@@ -102,22 +103,25 @@ def candle_upsert(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*[f.name for f in TYPED_CANDLES.fields])
 
 
+def bar_month(ts: str = TIMESTAMP):
+    """First day of the bar's month: the partition of the typed table."""
+    return F.trunc(F.col(ts), "month")
+
+
 def write_typed(t: DataFrame, path: str) -> None:
-    """Writes typed candles partitioned by bar date."""
-    t.withColumn("bar_date", F.to_date(TIMESTAMP)).write.mode("overwrite").partitionBy("bar_date").parquet(path)
+    """Writes typed candles partitioned by bar month."""
+    t.withColumn("bar_month", bar_month()).write.mode("overwrite").partitionBy("bar_month").parquet(path)
 
 
 def merge_landed(spark: SparkSession, pages: DataFrame, path: str) -> None:
     """Upserts the freshest landed bars into the typed table at ``path``; idempotent."""
-    landed = ld.landed_as_typed(pg.freshest(pg.landed_bars(pages, INTERVAL))).withColumn(
-        "bar_date", F.to_date(TIMESTAMP)
-    )
+    landed = ld.landed_as_typed(pg.freshest(pg.landed_bars(pages, INTERVAL))).withColumn("bar_month", bar_month())
     stored = spark.read.parquet(path)
-    touched = landed.select("bar_date").distinct()
-    affected = stored.join(touched, "bar_date", "left_semi")
-    merged = ld.upsert_typed(affected, landed).withColumn("bar_date", F.to_date(TIMESTAMP)).checkpoint()
+    touched = landed.select("bar_month").distinct()
+    affected = stored.join(touched, "bar_month", "left_semi")
+    merged = ld.upsert_typed(affected, landed).withColumn("bar_month", bar_month()).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bar_date").parquet(path))
+     .partitionBy("bar_month").parquet(path))
 
 
 def high_water_mark(spark: SparkSession, root: str) -> DataFrame:
