@@ -166,3 +166,15 @@ def test_no_trades_gives_capital_and_null_stats(spark):
     trades = spark.createDataFrame([], "symbol string, pnl double")
     r = m.overall_statistics(trades).first()
     assert (r.final_cash, r.total_trades, r.win_rate, r.expectancy) == (10000.0, 0, None, None)
+
+
+def test_cheap_gate_equals_strict_rule(spark):
+    from tickwise.functions.numeric import DECIMAL_TEXT
+
+    texts = ["1.5", "x", "", " 2 ", "1e3", "NaN", "1d", "Infinity", "0x1F", "-", None, "+.5", "3.", "\t2\n",
+             "1 2", "1e", "e5", ".", "+", "-.5e-3", "1..2", "1e+", "--1", "1e3.5", " ", "+-1", "1E5", "00012",
+             "9.279460e+03", " 384.04300000 ", "n/a", "null", "1f", "-0.0"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    strict = F.when(F.col("t").rlike(DECIMAL_TEXT), F.regexp_extract("t", DECIMAL_TEXT, 1).try_cast("double"))
+    rows = df.select(parse_decimal("t").alias("a"), strict.alias("b")).collect()
+    assert all((r.a is None and r.b is None) or r.a == r.b for r in rows), rows

@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 # optional exponent.  NaN, Infinity, hex and trailing letters do not match.
 DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
+# Characters a plain decimal number may contain, white space included.
+DECIMAL_CHARS = r"^[\s0-9.eE+-]+$"
+
 
 def parse_decimal(text: Column | str) -> Column:
-    """Text to double; NULL unless the trimmed text is a plain decimal number.
+    """Text to double; NULL unless the trimmed text is a plain decimal number (``DECIMAL_TEXT``).
 
-    ``try_cast`` alone would accept ``NaN``, ``Infinity`` and ``1d``; the regex
-    gate rejects them, so NaN never enters a numeric column.
+    Spark's cast alone accepts ``NaN``, ``Infinity``, hex and a trailing
+    ``d`` or ``f``; all of them need a letter other than ``e``.  So a cheap
+    character-class gate followed by ``try_cast`` accepts exactly the
+    decimal rule, with one simple match per value instead of a full parse.
     """
     c = F.col(text) if isinstance(text, str) else text
-    body = F.regexp_extract(c, DECIMAL_TEXT, 1)
-    return F.when(c.rlike(DECIMAL_TEXT), body.try_cast("double"))
+    return F.when(c.rlike(DECIMAL_CHARS), c.try_cast("double"))
 
 
 def safe_div(num: Column, den: Column) -> Column:
