@@ -254,3 +254,62 @@ def conviction(spark: SparkSession, root: str) -> DataFrame:
 def entry_signals(spark: SparkSession, root: str) -> DataFrame:
     """Entry candidates: +1 or -1 where all four layers agree with the regime, else 0."""
     return entry_layers(_frame(spark, root)).select(*KEY, "close", "regime", "candidate")
+
+
+# Reference SQL (DuckDB) for the window-only indicator jobs above, used to
+# test them.  A rolling mean needs all L closes and returns the value itself
+# on a flat frame.
+
+def _rolling_mean_sql(x: str, n: int) -> str:
+    w = f"(PARTITION BY symbol ORDER BY timestamp ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return (f"CASE WHEN count({x}) OVER {w} = {n} THEN CASE WHEN min({x}) OVER {w} = max({x}) OVER {w} "
+            f"THEN min({x}) OVER {w} ELSE avg({x}) OVER {w} END END")
+
+
+def _typed_sql() -> str:
+    from tickwise.plans.load_jobs import TYPED_CANDLES_SQL
+
+    return TYPED_CANDLES_SQL
+
+
+SMA_SQL = f"""
+SELECT symbol, timestamp, close, {_rolling_mean_sql('close', 20)} AS sma20, {_rolling_mean_sql('close', 50)} AS sma50,
+       {_rolling_mean_sql('close', 200)} AS sma200
+FROM ({_typed_sql()})
+"""
+
+SMA_CROSSOVERS_SQL = f"""
+SELECT symbol, timestamp, signal_fast_medium,
+       signal_fast_medium - lag(signal_fast_medium) OVER (PARTITION BY symbol ORDER BY timestamp) AS cross_fast_medium,
+       signal_medium_slow,
+       signal_medium_slow - lag(signal_medium_slow) OVER (PARTITION BY symbol ORDER BY timestamp) AS cross_medium_slow
+FROM (SELECT *, CASE WHEN sma20 > sma50 THEN 1 ELSE 0 END AS signal_fast_medium,
+             CASE WHEN sma50 > sma200 THEN 1 ELSE 0 END AS signal_medium_slow FROM ({SMA_SQL}))
+"""
+
+GAIN_LOSS_SQL = f"""
+SELECT symbol, timestamp, close, change,
+       CASE WHEN change IS NOT NULL THEN CASE WHEN change > 0 THEN change ELSE 0.0 END END AS gain,
+       CASE WHEN change IS NOT NULL THEN CASE WHEN change < 0 THEN -change ELSE 0.0 END END AS loss
+FROM (SELECT *, close - lag(close) OVER (PARTITION BY symbol ORDER BY timestamp) AS change FROM ({_typed_sql()}))
+"""
+
+BAR_GEOMETRY_SQL = f"""
+SELECT symbol, timestamp, spread, close_loc, 2 * close_loc - 1 AS direction
+FROM (SELECT *, high - low AS spread, (close - low) / nullif(high - low, 0) AS close_loc FROM ({_typed_sql()}))
+"""
+
+BOLLINGER_BANDS_SQL = f"""
+SELECT symbol, timestamp, close, bb_mid, bb_std, bb_mid + 2 * bb_std AS bb_upper, bb_mid - 2 * bb_std AS bb_lower
+FROM (SELECT symbol, timestamp, close, {_rolling_mean_sql('close', 20)} AS bb_mid,
+        CASE WHEN count(close) OVER w = 20 THEN CASE WHEN min(close) OVER w = max(close) OVER w THEN 0.0
+             ELSE stddev_samp(close) OVER w END END AS bb_std
+      FROM ({_typed_sql()})
+      WINDOW w AS (PARTITION BY symbol ORDER BY timestamp ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+"""
+
+CROSS_EVENTS_SQL = f"""
+SELECT s.symbol, s.timestamp, CASE WHEN c.cross_medium_slow = 1 THEN 'golden' ELSE 'death' END AS kind, s.sma50 AS price
+FROM ({SMA_SQL}) s JOIN ({SMA_CROSSOVERS_SQL}) c USING (symbol, timestamp)
+WHERE c.cross_medium_slow IN (1, -1)
+"""

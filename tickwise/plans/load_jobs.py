@@ -203,3 +203,71 @@ def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
     agg = r.groupBy(SYMBOL).agg(F.count("ret").alias("n"), q.alias("_q"))
     return agg.select(SYMBOL, "n", F.col("_q")[0].alias("q01"), F.col("_q")[1].alias("q05"))
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the loading
+# and profiling jobs above, used to test them.
+
+DECIMAL_TEXT_SQL = r"'\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*'"
+
+
+def _parsed_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, {DECIMAL_TEXT_SQL}) "
+            f"THEN CAST(regexp_extract({c}, {DECIMAL_TEXT_SQL}, 1) AS DOUBLE) END")
+
+
+COERCE_TYPES_SQL = (
+    "SELECT timestamp, " + ", ".join(f"{_parsed_sql(c)} AS {c}" for c in ["open", "high", "low", "close", "volume"])
+    + ", symbol FROM bronze_candles"
+)
+
+TYPED_CANDLES_SQL = f"""
+SELECT symbol, timestamp, open, high, low, close, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, timestamp ORDER BY volume DESC NULLS LAST,
+    close DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, open DESC NULLS LAST) AS _r
+  FROM ({COERCE_TYPES_SQL})
+) WHERE _r = 1
+"""
+
+LOAD_SUMMARY_SQL = """
+SELECT symbol, count(*) AS row_count, count(DISTINCT timestamp) AS bar_count,
+       min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
+FROM bronze_candles GROUP BY symbol
+"""
+
+HIGH_WATER_MARK_SQL = """
+SELECT symbol, max(timestamp) AS last_timestamp, epoch_ms(max(timestamp)) + 1 AS next_start_ms
+FROM bronze_candles GROUP BY symbol
+"""
+
+BACKFILL_STATUS_SQL = """
+SELECT r.request_id, r.symbol, r.end_at, m.last_timestamp,
+       CASE WHEN r.end_at IS NULL THEN NULL
+            WHEN m.last_timestamp IS NULL THEN false
+            ELSE m.last_timestamp >= r.end_at END AS reached_end
+FROM load_requests r
+LEFT JOIN (SELECT symbol, max(timestamp) AS last_timestamp FROM bronze_candles GROUP BY symbol) m
+  ON m.symbol = r.symbol
+WHERE r.interval = '1h'
+"""
+
+CANDLE_SCAN_SQL = f"SELECT * FROM bronze_candles WHERE symbol = '{SCAN_SYMBOL}'"
+
+BAR_GAPS_SQL = f"""
+SELECT symbol, gap_start, gap_end,
+       CAST(floor((epoch_us(gap_end) - 1) / 3600000000) - floor(epoch_us(gap_start) / 3600000000) AS BIGINT)
+         AS missing_bars
+FROM (SELECT symbol, timestamp AS gap_start, lead(timestamp) OVER (PARTITION BY symbol ORDER BY timestamp) AS gap_end
+      FROM ({TYPED_CANDLES_SQL}))
+WHERE gap_end IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 3600000000
+"""
+
+CANDLE_RANGE_PAGE_SQL = f"""
+SELECT request_id, rn, symbol, timestamp, open, high, low, close, volume FROM (
+  SELECT r.request_id, t.*, CAST(row_number() OVER (PARTITION BY r.request_id ORDER BY t.timestamp) AS INTEGER) AS rn
+  FROM load_requests r JOIN ({TYPED_CANDLES_SQL}) t
+    ON t.symbol = r.symbol AND (r.start_at IS NULL OR t.timestamp >= r.start_at)
+   AND (r.end_at IS NULL OR t.timestamp <= r.end_at)
+  WHERE r.interval = '1h'
+) WHERE rn <= {ld.PAGE_LIMIT}
+"""
