@@ -11,6 +11,7 @@ from tickwise.schema import SYMBOL, TIMESTAMP
 from tickwise.session import Workspace, path_exists
 from tickwise.sources.candles import coerce_types, typed_candles
 from tickwise.sources.tables import table_path
+from tickwise.streaming import alerts as sa
 from tickwise.streaming import ingest as si
 
 CAPITAL = 10000.0
@@ -66,3 +67,16 @@ def live_signals(spark: SparkSession, root: str) -> DataFrame:
         return signals_of_series(base.limit(0))
     return spark.read.parquet(signals).drop("_part")
 
+
+
+def entry_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for streamed bars that are entry candidates when their page arrives."""
+    ws = Workspace(spark)
+    stored = bronze(spark, root)
+    added, alerts = ws.path("stream_added"), ws.path("entry_alerts")
+    sa.entry_alert_stream(spark, table_path(root, "landed_pages"), stored, typed_candles(stored), added, alerts,
+                          ws.path("_checkpoint"))
+    if not path_exists(spark, alerts):
+        return spark.createDataFrame([], "symbol string, timestamp timestamp, alert_page_id bigint, close double, "
+                                         "candidate int")
+    return spark.read.parquet(alerts).drop(si.BATCH)
