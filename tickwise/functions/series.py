@@ -112,9 +112,13 @@ def frame_flat(src: str, w: WindowSpec, n: int) -> Column:
 
 
 def exact_mean(src: str, w: WindowSpec, n: int) -> Column:
-    """Mean of the last ``n`` values from the exact running sum, as a double."""
+    """Mean of the last ``n`` values: the exact frame sum, rounded once to double, over ``n``.
+
+    Dividing in double (rather than in decimal) keeps the result within one
+    unit in the last place of the true mean at a fraction of the cost.
+    """
     s = F.col(_sum(src))
-    return ((s - F.lag(s, n, 0).over(w)) / F.lit(n)).cast("double")
+    return (s - F.lag(s, n, 0).over(w)).cast("double") / F.lit(float(n))
 
 
 def rolling_mean(src: str, w: WindowSpec, n: int) -> Column:

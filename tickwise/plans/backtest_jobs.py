@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import ledger
 from tickwise.operators import metrics as m
 from tickwise.plans.backtest import backtest_bars, closed_trade_rows
-from tickwise.plans.common import typed
+from tickwise.plans.common import bronze, typed
 from tickwise.session import Workspace
 
 KEY = ["symbol", "timestamp"]
@@ -131,4 +131,6 @@ def portfolio_equity(spark: SparkSession, root: str) -> DataFrame:
     """Sum of all symbols' equity at every bar time; symbols not yet started count their capital."""
     from tickwise.plans.portfolio import portfolio_value
 
-    return portfolio_value(_bars(spark, root).bars, CAPITAL)
+    # Every stored symbol has typed candles, so the stored symbol column gives the count cheaply.
+    n_symbols = bronze(spark, root).select("symbol").distinct().count()
+    return portfolio_value(_bars(spark, root).bars, CAPITAL, n_symbols)

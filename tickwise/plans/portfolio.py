@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from tickwise.schema import SYMBOL, TIMESTAMP
 
 
-def portfolio_value(bars: DataFrame, capital: float) -> DataFrame:
-    """One row per distinct bar time: ``total_value`` (NULL while any contribution is NULL), ``symbols_started``."""
+def portfolio_value(bars: DataFrame, capital: float, n_symbols: int) -> DataFrame:
+    """One row per distinct bar time: ``total_value`` (NULL while any contribution is NULL), ``symbols_started``.
+
+    ``n_symbols`` is the number of symbols in the portfolio, each starting with ``capital``.
+    """
     cap = float(capital)
     w = Window.partitionBy(SYMBOL).orderBy(TIMESTAMP)
     contrib = F.coalesce(F.col("value"), F.lit(0.0))
@@ -41,7 +44,6 @@ def portfolio_value(bars: DataFrame, capital: float) -> DataFrame:
         F.coalesce(F.sum("_mm").over(before), F.lit(0)).alias("_om"),
         F.coalesce(F.sum("_ms").over(before), F.lit(0)).alias("_os"),
     )
-    n_symbols = bars.select(SYMBOL).distinct().count()
     within = Window.partitionBy("_month").orderBy(TIMESTAMP).rowsBetween(Window.unboundedPreceding, 0)
     run = per_time.join(offsets, "_month").select(
         TIMESTAMP,
