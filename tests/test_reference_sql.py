@@ -25,6 +25,16 @@ CASES = {
     "bar_geometry": (indicator_jobs.bar_geometry, indicator_jobs.BAR_GEOMETRY_SQL),
     "bollinger_bands": (indicator_jobs.bollinger_bands, indicator_jobs.BOLLINGER_BANDS_SQL),
     "cross_events": (indicator_jobs.cross_events, indicator_jobs.CROSS_EVENTS_SQL),
+    "sma_signals": (indicator_jobs.sma_signals, indicator_jobs.SMA_SIGNALS_SQL),
+    "regime": (indicator_jobs.regime, indicator_jobs.REGIME_SQL),
+    "trigger": (indicator_jobs.trigger, indicator_jobs.TRIGGER_SQL),
+    "bollinger_signal": (indicator_jobs.bollinger_signal, indicator_jobs.BOLLINGER_SIGNAL_SQL),
+    "rolling_zscore": (indicator_jobs.rolling_zscore, indicator_jobs.ROLLING_ZSCORE_SQL),
+    "effort_result": (indicator_jobs.effort_result, indicator_jobs.EFFORT_RESULT_SQL),
+    "vsa_vectors": (indicator_jobs.vsa_vectors, indicator_jobs.VSA_VECTORS_SQL),
+    "recent_vectors": (indicator_jobs.recent_vectors, indicator_jobs.RECENT_VECTORS_SQL),
+    "vsa_bounds": (indicator_jobs.vsa_bounds, indicator_jobs.VSA_BOUNDS_SQL),
+    "candle_validation": (load_jobs.candle_validation, load_jobs.CANDLE_VALIDATION_SQL),
 }
 TABLES = ["bronze_candles", "landed_pages", "load_requests", "strategy_params", "backtest_runs"]
 
@@ -57,9 +67,10 @@ def same(a, b):
     return a == b
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name):
-    root = data_dir("sf0.01")
+def test_matches_reference_sql(spark, name, sf):
+    root = data_dir(sf)
     job, sql = CASES[name]
     got = job(spark, root).toPandas()
     want = duck(root, sql)

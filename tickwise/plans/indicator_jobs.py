@@ -313,3 +313,66 @@ SELECT s.symbol, s.timestamp, CASE WHEN c.cross_medium_slow = 1 THEN 'golden' EL
 FROM ({SMA_SQL}) s JOIN ({SMA_CROSSOVERS_SQL}) c USING (symbol, timestamp)
 WHERE c.cross_medium_slow IN (1, -1)
 """
+
+
+def _zscore_sql(x: str, n: int) -> str:
+    w = f"(PARTITION BY symbol ORDER BY timestamp ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return (f"CASE WHEN count({x}) OVER {w} = {n} AND min({x}) OVER {w} <> max({x}) OVER {w} "
+            f"AND stddev_samp({x}) OVER {w} <> 0 "
+            f"THEN ({x} - avg({x}) OVER {w}) / stddev_samp({x}) OVER {w} END")
+
+
+SMA_SIGNALS_SQL = f"""
+SELECT symbol, timestamp, close, sma20, sma50, sma200,
+       CASE WHEN sma20 > sma50 THEN 1 ELSE 0 END AS signal_fast_medium,
+       CASE WHEN sma50 > sma200 THEN 1 ELSE 0 END AS signal_medium_slow
+FROM ({SMA_SQL})
+"""
+
+REGIME_SQL = f"""
+SELECT symbol, timestamp, signal_medium_slow, CASE WHEN signal_medium_slow = 1 THEN 1 ELSE -1 END AS regime
+FROM ({SMA_SIGNALS_SQL})
+"""
+
+TRIGGER_SQL = f"""
+SELECT symbol, timestamp, cross_fast_medium, coalesce(cross_fast_medium = 1, false) AS trigger_long,
+       coalesce(cross_fast_medium = -1, false) AS trigger_short
+FROM ({SMA_CROSSOVERS_SQL})
+"""
+
+BOLLINGER_SIGNAL_SQL = f"""
+SELECT symbol, timestamp, close,
+       CASE WHEN close < bb_lower THEN 1 WHEN close > bb_upper THEN -1 ELSE 0 END AS signal_bb
+FROM ({BOLLINGER_BANDS_SQL})
+"""
+
+_SCORES_SQL = f"""
+SELECT *, {_zscore_sql('spread', 20)} AS spread_z, {_zscore_sql('volume', 20)} AS volume_z
+FROM (SELECT *, high - low AS spread, (close - low) / nullif(high - low, 0) AS close_loc FROM ({_typed_sql()}))
+"""
+
+ROLLING_ZSCORE_SQL = f"SELECT symbol, timestamp, spread, volume, spread_z, volume_z FROM ({_SCORES_SQL})"
+
+EFFORT_RESULT_SQL = f"""
+SELECT symbol, timestamp, spread_z, volume_z, sqrt(spread_z * spread_z + volume_z * volume_z) AS intensity,
+       (spread_z + volume_z) / sqrt(2) AS health, (volume_z - spread_z) / sqrt(2) AS churn
+FROM ({_SCORES_SQL})
+"""
+
+VSA_VECTORS_SQL = f"""
+SELECT symbol, timestamp, spread_z, volume_z, close_loc FROM ({_SCORES_SQL})
+WHERE spread_z IS NOT NULL AND volume_z IS NOT NULL AND close_loc IS NOT NULL
+"""
+
+RECENT_VECTORS_SQL = f"""
+SELECT symbol, rn, timestamp, spread_z, volume_z, close_loc FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY timestamp DESC) AS INTEGER) AS rn
+  FROM ({VSA_VECTORS_SQL})
+) WHERE rn <= {RECENT_VECTORS}
+"""
+
+VSA_BOUNDS_SQL = f"""
+SELECT symbol, min(spread_z) AS spread_z_min, max(spread_z) AS spread_z_max,
+       min(volume_z) AS volume_z_min, max(volume_z) AS volume_z_max
+FROM ({RECENT_VECTORS_SQL}) GROUP BY symbol
+"""

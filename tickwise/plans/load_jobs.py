@@ -271,3 +271,15 @@ SELECT request_id, rn, symbol, timestamp, open, high, low, close, volume FROM (
   WHERE r.interval = '1h'
 ) WHERE rn <= {ld.PAGE_LIMIT}
 """
+
+CANDLE_VALIDATION_SQL = f"""
+SELECT symbol, timestamp, raw_open, raw_high, raw_low, raw_close, raw_volume,
+  CASE WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL THEN 'bad_number'
+       WHEN high < low THEN 'high_below_low'
+       WHEN open < low OR open > high OR close < low OR close > high THEN 'outside_range' END AS reason
+FROM (SELECT symbol, timestamp, open AS raw_open, high AS raw_high, low AS raw_low, close AS raw_close,
+             volume AS raw_volume, {", ".join(f"{_parsed_sql(c)} AS {c}" for c in ["open", "high", "low", "close", "volume"])}
+      FROM bronze_candles)
+WHERE open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL OR high < low
+   OR open < low OR open > high OR close < low OR close > high
+"""
