@@ -26,7 +26,7 @@ from tickwise.functions.series import (
     with_frame_counts,
 )
 from tickwise.operators.indicators import SQRT2, band_signal, gain_loss, ordered_lengths, rsi_from_averages
-from tickwise.operators.recurrence import Ewma, Wilder, smooth_series
+from tickwise.operators.recurrence import Ewma, Wilder, smooth_series, smooth_series_blocked
 from tickwise.schema import SYMBOL, TIMESTAMP
 
 
@@ -91,7 +91,7 @@ def _pairs(params: Sequence[StrategyParams]) -> list[tuple[int, int]]:
 
 
 def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEFAULT_PARAMS,),
-                       keys: Sequence[str] = (SYMBOL,)) -> DataFrame:
+                       keys: Sequence[str] = (SYMBOL,), block_rows: int | None = None) -> DataFrame:
     """Bars with the indicators of every given parameter set.
 
     Window pass (one exchange by series, one sort): row number, ``sma{L}``,
@@ -99,6 +99,9 @@ def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEF
     loss, spread, and per volume spread length the two scores and health.
     Recurrence pass: Wilder averages and RSI, ``hs{v}`` (health span v),
     ``cewm{2v}`` and ``td{2v}`` (close average and its trend sign).
+
+    With ``block_rows``, the recurrence pass runs in blocks of at most that
+    many rows (``smooth_series_blocked``), for series too long for one task.
     """
     keys = list(keys)
     w = series_window(keys)
@@ -128,8 +131,11 @@ def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEF
     n = rsi_lens[0]
     ewmas = [Ewma(f"health{v}", f"hs{v}", v) for v in vsa_lens]
     ewmas += [Ewma("close", f"cewm{2 * v}", 2 * v, sign_target=f"td{2 * v}") for v in vsa_lens]
-    smoothed = smooth_series(stage, wilders=[Wilder("gain", "avg_gain", n), Wilder("loss", "avg_loss", n)],
-                             ewmas=ewmas, keys=keys)
+    wilders = [Wilder("gain", "avg_gain", n), Wilder("loss", "avg_loss", n)]
+    if block_rows:
+        smoothed = smooth_series_blocked(stage, wilders, ewmas, keys, block_rows=block_rows)
+    else:
+        smoothed = smooth_series(stage, wilders=wilders, ewmas=ewmas, keys=keys)
     return smoothed.withColumn("rsi", rsi_from_averages())
 
 

@@ -40,7 +40,7 @@ def event_bars(signals: DataFrame) -> DataFrame:
 
 def backtest_bars(typed: DataFrame, params: Sequence[StrategyParams] = (DEFAULT_PARAMS,),
                   capital: float = DEFAULT_CAPITAL, explode: bool | None = None,
-                  events_only: bool = False) -> BacktestBars:
+                  events_only: bool = False, block_rows: int | None = None) -> BacktestBars:
     """Runs the whole chain for each symbol (and parameter set) alone.
 
     Exchanges: one by series for the windows and recurrences, one after the
@@ -48,10 +48,12 @@ def backtest_bars(typed: DataFrame, params: Sequence[StrategyParams] = (DEFAULT_
     indicators are computed once per bar for all sets.  With ``events_only``
     the ledger runs on ``event_bars`` alone: trades are unchanged, but only
     those bars are shuffled and the per-bar equity covers only them.
+    ``block_rows`` bounds the rows any recurrence task holds (see
+    ``indicator_superset``).
     """
     params = list(params)
     explode = len(params) > 1 if explode is None else explode
-    superset = indicator_superset(typed, params, (SYMBOL,))
+    superset = indicator_superset(typed, params, (SYMBOL,), block_rows=block_rows)
     frame = strategy_frame(superset, params, (SYMBOL,), explode)
     keys = ["param_id", SYMBOL] if explode else [SYMBOL]
     signals = entry_signals(frame)
