@@ -178,3 +178,26 @@ def test_cheap_gate_equals_strict_rule(spark):
     strict = F.when(F.col("t").rlike(DECIMAL_TEXT), F.regexp_extract("t", DECIMAL_TEXT, 1).try_cast("double"))
     rows = df.select(parse_decimal("t").alias("a"), strict.alias("b")).collect()
     assert all((r.a is None and r.b is None) or r.a == r.b for r in rows), rows
+
+
+def test_drawdown_periods_and_exposure(spark):
+    ev = equity_curve(ledger(spark, LEDGER["regimes"], LEDGER["cands"], [float(c) for c in LEDGER["closes"]]))
+    periods = m.drawdown_periods(ev).collect()
+    assert len(periods) == 1
+    p = periods[0]
+    assert (p.peak_value, p.trough_value, p.bars, p.recovery_timestamp) == (14000.0, 11000.0, 3, None)
+    assert p.peak_timestamp == (T0 + dt.timedelta(hours=5)).replace(tzinfo=None)
+    assert p.trough_timestamp == (T0 + dt.timedelta(hours=6)).replace(tzinfo=None)
+    approx([p.depth], [3000 / 14000])
+    e = m.exposure_stats(ev).first()
+    # Holding bars: rows 2-3 (long), 5-6 (short), 8-9 (open long).
+    assert (e.bars, e.bars_in_position, e.closed_trades) == (9, 6, 2)
+    approx([e.exposure, e.avg_holding_bars], [6 / 9, 2.0])
+
+
+def test_drawdown_recovery(spark):
+    df = bars(spark, [0.0] * 6, value=[100.0, 90.0, 95.0, 100.0, 80.0, 120.0])
+    rows = sorted(m.drawdown_periods(df).collect(), key=lambda r: r.peak_timestamp)
+    assert [(r.trough_value, r.bars) for r in rows] == [(90.0, 2), (80.0, 1)]
+    assert rows[0].recovery_timestamp == (T0 + dt.timedelta(hours=3)).replace(tzinfo=None)
+    assert rows[1].recovery_timestamp == (T0 + dt.timedelta(hours=5)).replace(tzinfo=None)

@@ -114,3 +114,68 @@ def trade_costs(trades: DataFrame, fee_rate: float = DEFAULT_FEE_RATE,
     net = (exit_fill - entry_fill) * qty * side - F.lit(fee_rate) * qty * (entry_fill + exit_fill)
     net = F.when(F.col("pnl").isNotNull(), net)
     return trades.withColumn("net_pnl", net).withColumn("costs", F.col("pnl") - F.col("net_pnl"))
+
+
+def drawdown_periods(equity: DataFrame, keys: Sequence[str] = (SYMBOL,), ts: str = TIMESTAMP) -> DataFrame:
+    """Each stretch where ``value`` stays below its running peak, per series.
+
+    Columns: keys, ``peak_timestamp`` and ``peak_value`` (the last bar at the
+    peak before the fall), ``trough_timestamp`` and ``trough_value`` (the
+    first lowest bar), ``depth`` (1 - trough / peak), ``bars`` below the peak,
+    and ``recovery_timestamp``: the first bar back at or above the peak,
+    NULL while the curve has not recovered.  Bars with NULL value are skipped.
+    """
+    keys = list(keys)
+    w = series_window(keys, ts)
+    cum = cumulative(w)
+    v = equity.where(F.col("value").isNotNull()).select(*keys, ts, "value")
+    at_peak = F.col("value") >= F.max("value").over(cum)
+    marked = v.withColumn("_at_peak", at_peak).withColumn(
+        "_period", F.sum(F.col("_at_peak").cast("int")).over(cum)
+    )
+    peaks = marked.where(F.col("_at_peak")).select(
+        *keys, "_period", F.col(ts).alias("_peak_ts"), F.col("value").alias("_peak_value")
+    )
+    falls = marked.where(~F.col("_at_peak")).groupBy(*keys, "_period").agg(
+        F.min_by(F.struct(F.col("value"), F.col(ts)), F.struct(F.col("value"), F.col(ts))).alias("_trough"),
+        F.count(F.lit(1)).alias("bars"),
+    )
+    start = falls.join(peaks, [*keys, "_period"])
+    recover = peaks.select(*keys, (F.col("_period") - 1).alias("_period"), F.col("_peak_ts").alias("recovery_timestamp"))
+    out = start.join(recover, [*keys, "_period"], "left")
+    return out.select(
+        *keys,
+        F.col("_peak_ts").alias("peak_timestamp"),
+        F.col("_peak_value").alias("peak_value"),
+        F.col(f"_trough.{ts}").alias("trough_timestamp"),
+        F.col("_trough.value").alias("trough_value"),
+        (1 - F.col("_trough.value") / F.col("_peak_value")).alias("depth"),
+        F.col("bars").cast("bigint"),
+        "recovery_timestamp",
+    )
+
+
+def exposure_stats(bars: DataFrame, keys: Sequence[str] = (SYMBOL,)) -> DataFrame:
+    """Per series: bars, bars holding a position, their share, and the mean bars held per closed trade.
+
+    A trade holds from its entry bar to the bar before its exit; a position
+    still open at the end counts toward exposure but not toward holding time.
+    """
+    holding = F.col("position") != 0
+    per_trade = bars.where(holding).groupBy(*keys, "entry_ts").agg(F.count(F.lit(1)).alias("_held"))
+    exits = bars.where(F.col("exit_side").isNotNull()).select(*keys, F.col("trade_entry_ts").alias("entry_ts"))
+    closed = per_trade.join(exits, [*keys, "entry_ts"], "left_semi").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("closed_trades"), F.avg("_held").alias("avg_holding_bars")
+    )
+    totals = bars.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("bars"), F.count_if(holding).alias("bars_in_position")
+    )
+    out = totals.join(closed, list(keys), "left")
+    return out.select(
+        *keys,
+        F.col("bars").cast("bigint"),
+        F.col("bars_in_position").cast("bigint"),
+        (F.col("bars_in_position") / F.col("bars")).alias("exposure"),
+        F.coalesce("closed_trades", F.lit(0)).cast("bigint").alias("closed_trades"),
+        "avg_holding_bars",
+    )

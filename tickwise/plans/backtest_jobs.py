@@ -134,3 +134,13 @@ def portfolio_equity(spark: SparkSession, root: str) -> DataFrame:
     # Every stored symbol has typed candles, so the stored symbol column gives the count cheaply.
     n_symbols = bronze(spark, root).select("symbol").distinct().count()
     return portfolio_value(_bars(spark, root).bars, CAPITAL, n_symbols)
+
+
+def drawdown_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Every peak-to-recovery stretch of each symbol's equity curve, with its depth and length."""
+    return m.drawdown_periods(_bars(spark, root).bars)
+
+
+def exposure_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol, the share of bars in the market and the mean holding time of closed trades."""
+    return m.exposure_stats(_bars(spark, root).bars)
