@@ -63,72 +63,82 @@ def _present(src: str) -> str:
     return f"_present_{src}"
 
 
-def _changes(src: str) -> str:
-    return f"_changes_{src}"
+def _changed(src: str) -> str:
+    return f"_changed_{src}"
 
 
 def _sum(src: str) -> str:
     return f"_sum_{src}"
 
 
+ROW = "_row"
+
 # Exact running sums: 20 integer and 18 fractional digits.
 EXACT_SUM = "decimal(38,18)"
 
 
 def with_frame_counts(df: DataFrame, sources: Sequence[str], keys: Sequence[str] = (SYMBOL,)) -> DataFrame:
-    """Adds, per source column, running counts of present values and of value changes."""
+    """Adds, per source column, the running count of present values, the exact running sum
+    and a flag for a value that differs from the previous row's; and the row number.
+
+    All of them are one window pass over raw columns, so the rolling helpers
+    that read them fit in a single second pass.
+    """
     w = series_window(keys)
     cum = cumulative(w)
-    cols = {}
+    cols = {ROW: F.row_number().over(w)}
     for s in dict.fromkeys(sources):
         x = F.col(s)
         cols[_present(s)] = F.count(x).over(cum)
-        changed = F.when(F.lag(x).over(w).isNull() & x.isNull(), 0).when(
-            F.lag(x).over(w).eqNullSafe(x), 0
-        ).otherwise(1)
-        cols[f"_chg_{s}"] = changed
         cols[_sum(s)] = F.sum(x.cast(EXACT_SUM)).over(cum)
-    out = df.withColumns(cols)
-    return out.withColumns({_changes(s): F.sum(f"_chg_{s}").over(cum) for s in dict.fromkeys(sources)}).drop(
-        *[f"_chg_{s}" for s in dict.fromkeys(sources)]
-    )
+        cols[_changed(s)] = ~F.lag(x).over(w).eqNullSafe(x)
+    return df.withColumns(cols)
 
 
 def drop_frame_counts(df: DataFrame) -> DataFrame:
     """Removes the helper columns added by ``with_frame_counts``."""
-    return df.drop(*[c for c in df.columns if c.startswith(("_present_", "_changes_", "_sum_"))])
+    return df.drop(*[c for c in df.columns if c == ROW or c.startswith(("_present_", "_changed_", "_sum_"))])
 
 
-def frame_full(src: str, w: WindowSpec, n: int) -> Column:
-    """True when the last ``n`` rows all hold a value of ``src``."""
+def _last_change(src: str, w: WindowSpec, upto: int) -> Column:
+    """Row number of the latest value change at or before ``upto`` rows back (0 if none)."""
+    f = w.rowsBetween(Window.unboundedPreceding, -upto)
+    return F.coalesce(F.max(F.when(F.col(_changed(src)), F.col(ROW))).over(f), F.lit(0))
+
+
+def frame_full(src: str, w: WindowSpec, n: int, back: int = 0) -> Column:
+    """True when the ``n`` rows ending ``back`` rows ago all hold a value of ``src``."""
     p = F.col(_present(src))
-    return (p - F.lag(p, n, 0).over(w)) == n
+    end = p if back == 0 else F.lag(p, back).over(w)
+    return (end - F.lag(p, n + back, 0).over(w)) == n
 
 
-def frame_flat(src: str, w: WindowSpec, n: int) -> Column:
-    """True when no value of ``src`` changes within the last ``n`` rows."""
-    c = F.col(_changes(src))
-    return (c - F.lag(c, n - 1, 0).over(w)) == 0
+def frame_flat(src: str, w: WindowSpec, n: int, back: int = 0) -> Column:
+    """True when no value of ``src`` changes within the ``n`` rows ending ``back`` rows ago."""
+    return _last_change(src, w, back) <= F.col(ROW) - back - n + 1
 
 
-def exact_mean(src: str, w: WindowSpec, n: int) -> Column:
-    """Mean of the last ``n`` values: the exact frame sum, rounded once to double, over ``n``.
+def exact_mean(src: str, w: WindowSpec, n: int, back: int = 0) -> Column:
+    """Mean of the ``n`` values ending ``back`` rows ago: the exact frame sum, rounded once to double, over ``n``.
 
     Dividing in double (rather than in decimal) keeps the result within one
     unit in the last place of the true mean at a fraction of the cost.
     """
     s = F.col(_sum(src))
-    return (s - F.lag(s, n, 0).over(w)).cast("double") / F.lit(float(n))
+    end = s if back == 0 else F.lag(s, back).over(w)
+    return (end - F.lag(s, n + back, 0).over(w)).cast("double") / F.lit(float(n))
 
 
-def rolling_mean(src: str, w: WindowSpec, n: int) -> Column:
-    """Mean of the last ``n`` values; NULL unless all ``n`` exist; exact on a flat frame.
+def rolling_mean(src: str, w: WindowSpec, n: int, back: int = 0) -> Column:
+    """Mean of the last ``n`` values (of the row ``back`` rows ago); NULL unless all ``n`` exist.
 
-    Plain summation of a constant 0.1 would not return 0.1, so equal averages
-    of a flat series would not compare equal.
+    A flat frame returns its value exactly: plain summation of a constant 0.1
+    would not return 0.1, so equal averages of a flat series would not
+    compare equal.
     """
-    x = F.col(src)
-    return F.when(frame_full(src, w, n), F.when(frame_flat(src, w, n), x).otherwise(exact_mean(src, w, n)))
+    x = F.col(src) if back == 0 else F.lag(src, back).over(w)
+    return F.when(frame_full(src, w, n, back),
+                  F.when(frame_flat(src, w, n, back), x).otherwise(exact_mean(src, w, n, back)))
 
 
 def rolling_std(src: str, w: WindowSpec, n: int) -> Column:

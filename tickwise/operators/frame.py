@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.series import (
+    ROW,
     drop_frame_counts,
     flag,
     rolling_mean,
@@ -25,7 +26,7 @@ from tickwise.functions.series import (
     series_window,
     with_frame_counts,
 )
-from tickwise.operators.indicators import SQRT2, band_signal, gain_loss, ordered_lengths, rsi_from_averages
+from tickwise.operators.indicators import SQRT2, band_signal, ordered_lengths, rsi_from_averages
 from tickwise.operators.recurrence import Ewma, Wilder, smooth_series, smooth_series_blocked
 from tickwise.schema import SYMBOL, TIMESTAMP
 
@@ -113,20 +114,36 @@ def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEF
         raise ValueError("all parameter sets must share one RSI length")
     # Only the columns the chain reads go through the window passes.
     narrow = typed.select(*keys, TIMESTAMP, "close", "volume", (F.col("high") - F.col("low")).alias("spread"))
-    base = gain_loss(narrow, keys)
-    base = with_frame_counts(base, ["close", "spread", "volume"], keys)
-    cols = {"rn": F.row_number().over(w)}
+    # Pass 1: lags, running counts and exact running sums of the raw columns.
+    base = with_frame_counts(narrow, ["close", "spread", "volume"], keys).withColumn(
+        "change", F.col("close") - F.lag("close").over(w)
+    )
+    # Pass 2: every rolling value, and each average as of the previous row for the crosses.
+    cols = {"rn": F.col(ROW)}
     cols.update({f"sma{n}": rolling_mean("close", w, n) for n in sma_lens})
+    cols.update({f"_prev_sma{n}": rolling_mean("close", w, n, back=1) for n in sma_lens})
     cols.update({f"bbsd{n}": rolling_std("close", w, n) for n in bb_lens})
     for v in vsa_lens:
         cols[f"sz{v}"] = rolling_zscore("spread", w, v)
         cols[f"vz{v}"] = rolling_zscore("volume", w, v)
     stage = drop_frame_counts(base.withColumns(cols))
-    flags = {f"flag_{a}_{b}": flag(F.col(f"sma{a}") > F.col(f"sma{b}")) for a, b in _pairs(params)}
-    stage = stage.withColumns(flags)
+    change = F.col("change")
     stage = stage.withColumns(
-        {f"cross_{a}_{b}": F.col(f"flag_{a}_{b}") - F.lag(f"flag_{a}_{b}").over(w) for a, b in _pairs(params)}
+        {
+            "gain": F.when(change.isNotNull(), F.greatest(change, F.lit(0.0))),
+            "loss": F.when(change.isNotNull(), -F.least(change, F.lit(0.0))),
+        }
     )
+    pairs = _pairs(params)
+    stage = stage.withColumns({f"flag_{a}_{b}": flag(F.col(f"sma{a}") > F.col(f"sma{b}")) for a, b in pairs})
+    stage = stage.withColumns(
+        {
+            f"cross_{a}_{b}": F.when(
+                F.col("rn") > 1, F.col(f"flag_{a}_{b}") - flag(F.col(f"_prev_sma{a}") > F.col(f"_prev_sma{b}"))
+            )
+            for a, b in pairs
+        }
+    ).drop(*[f"_prev_sma{n}" for n in sma_lens])
     stage = stage.withColumns({f"health{v}": (F.col(f"sz{v}") + F.col(f"vz{v}")) / SQRT2 for v in vsa_lens})
     n = rsi_lens[0]
     ewmas = [Ewma(f"health{v}", f"hs{v}", v) for v in vsa_lens]
