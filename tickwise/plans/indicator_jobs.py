@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.series import series_window
 from tickwise.operators import indicators as ind
 from tickwise.operators.frame import DEFAULT_PARAMS, indicator_superset, strategy_frame
 from tickwise.operators.strategy import conviction as conviction_layer
