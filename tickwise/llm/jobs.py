@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontamination, licenses, mixing, ngram_join, quality_rules, rule_ensemble, warc
+from tickwise.llm import decontamination, language_id, language_model, licenses, mixing, ngram_join, quality_rules, rule_ensemble, sanitisation, warc
 from tickwise.sources.tables import read_table
 
 
@@ -57,3 +57,30 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to, named by its smallest document id."""
     groups = ngram_join.similar_groups(read_table(spark, root, "documents"), keep=["doc_id"])
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def language_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document by context trees learnt from the documents that name theirs."""
+    docs = read_table(spark, root, "documents")
+    model = language_id.fit(docs.where(~held_out(F.col("doc_id"))))
+    found = language_id.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How well the rest of the corpus predicts the words of every document."""
+    return language_model.backoff_scores(read_table(spark, root, "documents"), keep=["doc_id"])
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """The personal data of every document: counts by kind, all spans, and a digest of those found by pattern."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = sanitisation.personal_spans(docs)
+    by_pattern = F.filter("spans", lambda s: s["kind"] < 4)
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(sanitisation.KINDS[:4])]
+    return found.select("doc_id", *counts, F.sha2(sanitisation.span_text(by_pattern), 256).alias("base_sha256"),
+                        sanitisation.span_text(F.col("spans")).alias("spans"))

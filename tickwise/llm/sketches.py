@@ -43,3 +43,9 @@ def levels(counts: DataFrame, cell: str, count: str, bits: int = 24) -> np.ndarr
                          (F.col(cell) % 8 * 8).cast("int").alias("bit"))
             .groupBy("word").agg(F.bit_or(F.call_function("shiftleft", F.col("level"), F.col("bit"))).alias("value")))
     return _cells(rows, 1 << (bits - 3)).view(np.uint8)
+
+
+def totals(counts: DataFrame, cell: str, count: str, bits: int) -> np.ndarray:
+    """The summed count of every cell (8 bytes a cell)."""
+    total = counts.groupBy(F.col(cell).alias("word")).agg(F.sum(count).alias("value"))
+    return _cells(total, 1 << bits).view(np.int64)
