@@ -12,7 +12,7 @@ bytes of other scripts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -133,9 +133,6 @@ def fit(examples: DataFrame, text: str = "text", lang: str = "lang", max_rows: i
     return compile_trees(code & (SYMBOLS**4 - 1), table["n"].to_numpy(), code >> 24, languages)
 
 
-_indexes: dict[int, np.ndarray] = {}
-
-
 def identify(docs: DataFrame, model: PpmModel, text: str = "text") -> DataFrame:
     """The other columns of every row with ``lang_pred`` and ``score``, the language's share of the likelihood.
 
@@ -143,15 +140,12 @@ def identify(docs: DataFrame, model: PpmModel, text: str = "text") -> DataFrame:
     Of languages that tie, the first by name wins.
     """
     carried = [c for c in docs.columns if c not in (text, "lang_pred", "score")]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(getattr(model, f.name) for f in fields(model)))
     names = pa.array([*model.languages, UNKNOWN])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frozen = shared.value
-        if id(frozen) not in _indexes:  # built once in each Python worker
-            _indexes.clear()
-            _indexes[id(frozen)] = frozen.index()
-        index = _indexes[id(frozen)]
+        frozen = PpmModel(*shared.value)
+        index = frozen.index()
         for batch in batches:
             best = np.full(batch.num_rows, len(frozen.languages))
             score = np.zeros(batch.num_rows)

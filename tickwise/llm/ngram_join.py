@@ -3,11 +3,12 @@
 The document by n-gram incidence matrix, multiplied with its transpose, holds the overlap of every pair. The
 product is taken in blocks, and only where size bounds leave a chance:
 
-* A pair that is similar enough must share one of the first few n-grams of both documents, in any fixed order
-  of all n-grams. The order puts common n-grams last, so passages that many documents share pair nothing.
+* A pair that is similar enough must share some of the first n-grams of both documents, in any fixed order
+  of all n-grams. The order puts common n-grams last, so passages that many documents share pair nothing, and
+  asking for several shared ones leaves out pairs that meet by chance.
 * Documents with equal n-gram sets are one row of the matrix.
-* Of the documents that share such an n-gram, each is first compared with one pivot only. Whatever is linked
-  through pivots already forms a component, and only pairs across components are compared afterwards. A
+* Of the documents that share such an n-gram, each is first compared with one pivot only, the one that has the
+  fewest n-grams of its own. Whatever is linked through pivots already forms a component, and only pairs across components are compared afterwards. A
   group of near copies costs a few comparisons a document instead of all its pairs, and no link between
   components is lost.
 
@@ -31,6 +32,10 @@ from tickwise.llm.words import Words, fold_table, text_words
 from tickwise.session import Workspace
 
 CELL_BITS = 24
+#: A document of n shingles must share one more of its first ones for every SHINGLES_PER_SHARED shingles.
+SHINGLES_PER_SHARED = 50
+#: Two documents share many pivots' shingles in part only, so a comparison with a pivot asks for fewer.
+PIVOT_SHARED = 2
 COMMON_IN_BATCH = 3
 
 
@@ -77,8 +82,8 @@ def _ordered_sets(words: Words, n: int, common: np.ndarray) -> Iterator[np.ndarr
 def _with_sets(docs: DataFrame, n: int, common, percent: int | None) -> DataFrame:
     """Adds ``set_key``, ``n_shingles`` and ``shingles`` in place of ``text``, the last column of ``docs``.
 
-    With ``percent``, only the shingles are listed of which a document shares one with every document that
-    is so similar to it.
+    With ``percent``, only the first shingles are listed: as many as surely hold the number that the document
+    must share with every other one that is so similar to it.
     """
     table = fold_table()
     carried = docs.columns[:-1]
@@ -91,7 +96,7 @@ def _with_sets(docs: DataFrame, n: int, common, percent: int | None) -> DataFram
                     size = len(own)
                     keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if size else None)
                     sizes.append(size)
-                    parts.append(own if percent is None or not size else own[: size - -(-percent * size // 100) + 1])
+                    parts.append(own if percent is None else own[: _first_shingles(size, percent)])
             ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
             flat = np.concatenate(parts) if parts else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -103,6 +108,20 @@ def _with_sets(docs: DataFrame, n: int, common, percent: int | None) -> DataFram
     return docs.mapInArrow(read, StructType(docs.select(*carried).schema.fields + added.fields))
 
 
+def _first_shingles(size: int, percent: int) -> int:
+    """So many of its first shingles hold the required number of those shared with a similar document.
+
+    Similar documents share ``percent`` per cent of the larger one at least. Behind the k-th shared shingle
+    stand all further shared ones, which leaves so many places before it.
+    """
+    return size - -(-percent * size // 100) + 1 + size // SHINGLES_PER_SHARED
+
+
+def _required(a: Column, b: Column, percent: int) -> Column:
+    """How many of their first shingles two similar documents share at least."""
+    return F.least(1 + F.floor(F.least(a, b) / SHINGLES_PER_SHARED), F.ceil(F.greatest(a, b) * percent / 100))
+
+
 def _reachable(overlap: Column, a: Column, b: Column, percent: int) -> Column:
     """Whether sets of sizes ``a`` and ``b`` with this overlap have the wanted similarity."""
     return (100 + percent) * overlap >= percent * (a + b)
@@ -128,14 +147,20 @@ def similar_groups(docs: DataFrame, keep: list[str], order: str = "doc_id", text
 
     alike = ws.write(members.where("n_shingles > 0").groupBy("set_key").agg(F.min("row").alias("set")), "sets")
     rows = members.join(alike.select(F.col("set").alias("row")), "row", "left_semi")
-    postings = rows.select("row", "n_shingles", F.posexplode("shingles").alias("pos", "shingle"))
-    pivots = (postings.groupBy("shingle").agg(F.min(F.struct("row", "n_shingles")).alias("pivot"),
-                                              F.count("*").alias("n_docs")).where("n_docs > 1"))
-    shared = ws.write(postings.join(pivots, "shingle"), "shared")
+    postings = rows.select("row", "n_shingles", F.size("shingles").alias("n_first"), F.posexplode("shingles").alias("pos", "shingle"))
+    counts = postings.groupBy("shingle").agg(F.count("*").alias("n_docs")).where("n_docs > 1").select("shingle")
+    seen = ws.write(postings.join(counts, "shingle"), "seen")
+    # The document with the fewest shingles of its own is the likeliest original, which all its copies resemble.
+    known = seen.groupBy("row").agg(F.count("*").alias("n_seen"))
+    seen = seen.join(known, "row").withColumn("strange", F.col("n_first") - F.col("n_seen")).drop("n_first", "n_seen")
+    pivots = seen.groupBy("shingle").agg(F.min(F.struct("strange", "row", "n_shingles")).alias("pivot"))
+    # A shingle of no other document is in no overlap, which bounds what a document can share with any other.
+    shared = ws.write(seen.withColumn("most", F.col("n_shingles") - F.col("strange")).drop("strange")
+                      .join(pivots, "shingle"), "shared")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs (a, b) of rows that are similar enough, counted on their whole sets."""
-        pairs = ws.write(pairs.distinct(), f"{name}_pairs")
+        pairs = ws.write(pairs, f"{name}_pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
         wanted = ws.write(members.select("row", "text_key").join(wanted, "row"), f"{name}_wanted")
         texts = docs.select(F.sha2(body, 256).alias("text_key"), body.alias("text")).join(
@@ -149,26 +174,44 @@ def similar_groups(docs: DataFrame, keep: list[str], order: str = "doc_id", text
         near = _reachable(F.size(F.array_intersect("x", "y")), F.size("x"), F.size("y"), percent)
         return ws.write(both.where(near).select("a", "b"), f"{name}_near")
 
-    possible = _reachable(F.least(F.col("n_shingles"), F.col("pivot.n_shingles")), F.col("n_shingles"),
-                          F.col("pivot.n_shingles"), percent)
-    to_pivot = links(shared.where((F.col("row") != F.col("pivot.row")) & possible)
-                     .select(F.col("row").alias("a"), F.col("pivot.row").alias("b")), "pivot")
+    def enough(pairs: DataFrame, most: int | None = None) -> DataFrame:
+        """Of rows (a, b, a_size, b_size), one for each shared shingle, the pairs that share as many as required.
+
+        With ``most``, no more than that are required.
+        """
+        sizes = F.col("a_size"), F.col("b_size")
+        possible = pairs.where(_reachable(F.least(*sizes), *sizes, percent))
+        counted = possible.groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("n"))
+        required = _required(*sizes, percent)
+        return counted.where(F.col("n") >= (required if most is None else F.least(required, F.lit(most)))).select("a", "b")
+
+    to_pivot = links(enough(shared.where(F.col("row") != F.col("pivot.row")).select(
+        F.col("pivot.row").alias("a"), F.col("row").alias("b"),
+        F.col("pivot.n_shingles").alias("a_size"), F.col("n_shingles").alias("b_size")), PIVOT_SHARED), "pivot")
     found = connected(to_pivot, ws, "first")
 
-    # Pairs across components, among documents that share a shingle with at least two others.
+    # Pairs across components. At least one of the two isn't in the pivot's component; if both aren't, the
+    # smaller row takes the left side, so that each shared shingle counts once.
     own = found.select(F.col("node").alias("row"), F.col("component").alias("own"))
     of_pivot = found.select(F.col("node").alias("pivot_row"), F.col("component").alias("pivot_own"))
-    placed = (shared.where("n_docs > 2").withColumn("pivot_row", F.col("pivot.row"))
+    placed = (shared.withColumn("pivot_row", F.col("pivot.row"))
               .join(own, "row", "left").join(of_pivot, "pivot_row", "left")
-              .select("shingle", "row", "pivot_row", "pos", "n_shingles", F.coalesce("own", "row").alias("own"),
-                      F.coalesce("pivot_own", "pivot_row").alias("pivot_own")))
+              .where(100 * F.col("most") >= percent * F.col("n_shingles"))
+              .select("shingle", "row", "n_shingles", "most", "pos", F.coalesce("own", "row").alias("own"),
+                      (F.coalesce("own", "row") != F.coalesce("pivot_own", "pivot_row")).alias("outside")))
     placed = ws.write(placed, "placed")
-    x = placed.where((F.col("own") != F.col("pivot_own")) & (F.col("row") != F.col("pivot_row"))).alias("x")
-    y = placed.where(F.col("row") != F.col("pivot_row")).alias("y")
-    most = F.least(F.col("x.n_shingles") - F.col("x.pos"), F.col("y.n_shingles") - F.col("y.pos"))
+    x, y = placed.where("outside").alias("x"), placed.alias("y")
+    sizes = F.col("x.n_shingles"), F.col("y.n_shingles")
+    # Of the required shared shingles, the last has all others but one before it and only shared ones behind it.
+    behind = _required(*sizes, percent) - 1 + F.least(sizes[0] - F.col("x.pos"), sizes[1] - F.col("y.pos"))
     across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.own") != F.col("y.own"))
-                    & _reachable(most, F.col("x.n_shingles"), F.col("y.n_shingles"), percent))
-    rest = links(across.select(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b")), "rest")
+                    & _reachable(F.least("x.most", "y.most", behind), *sizes, percent)
+                    & (~F.col("y.outside") | (F.col("x.row") < F.col("y.row"))))
+    x_first = F.col("x.row") < F.col("y.row")
+    rest = links(enough(across.select(
+        F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b"),
+        F.when(x_first, F.col("x.n_shingles")).otherwise(F.col("y.n_shingles")).alias("a_size"),
+        F.when(x_first, F.col("y.n_shingles")).otherwise(F.col("x.n_shingles")).alias("b_size"))), "rest")
     if not rest.isEmpty():
         found = connected(to_pivot.unionByName(rest), ws, "all")
 
