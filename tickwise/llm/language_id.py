@@ -149,7 +149,7 @@ def identify(docs: DataFrame, model: PpmModel, text: str = "text") -> DataFrame:
         for batch in batches:
             best = np.full(batch.num_rows, len(frozen.languages))
             score = np.zeros(batch.num_rows)
-            for first, last, data, offsets in text_chunks(batch.column(len(carried))):
+            for first, last, data, offsets in text_chunks(batch.column(len(carried))) if frozen.languages else ():
                 bits = frozen.bits(data, offsets, index)
                 best[first:last] = bits.argmin(1)
                 score[first:last] = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
