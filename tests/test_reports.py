@@ -47,20 +47,23 @@ def model():
     return root, t, bars, trades
 
 
-def stats(pnls):
-    n = len(pnls)
-    if n == 0:
-        return dict(final_cash=CAP, total_trades=0, win_rate=None, avg_win=None, avg_loss=None, risk_reward=None,
-                    expectancy=None)
-    known = [p for p in pnls if not math.isnan(p)]
-    wins, losses = [p for p in known if p > 0], [p for p in known if p <= 0]
-    wr = len(wins) / n
-    aw = sum(wins) / len(wins) if wins else 0.0
-    al = abs(sum(losses) / len(losses)) if losses else 0.0
-    rr = aw / al if al > 0 else math.inf
-    cash = CAP + sum(pnls) if len(known) == n else None
-    return dict(final_cash=cash, total_trades=n, win_rate=wr, avg_win=aw, avg_loss=al, risk_reward=rr,
-                expectancy=wr * aw - (1 - wr) * al)
+def check_statistics(got, pnl):
+    """Holds reported statistics against totals and means of the profits; an unknown profit is neither win nor loss."""
+    pnl = np.asarray(pnl, dtype=float)
+    known = pnl[~np.isnan(pnl)]
+    assert got["total_trades"] == len(pnl)
+    cash = got["final_cash"]
+    assert near(CAP + pnl.sum(), cash) if len(known) == len(pnl) else pd.isna(cash)
+    ratios = ["win_rate", "avg_win", "avg_loss", "risk_reward", "expectancy"]
+    if not len(pnl):
+        assert all(pd.isna(got[k]) for k in ratios)
+        return
+    gain, loss = known.clip(min=0).sum(), -known.clip(max=0).sum()
+    assert near((known > 0).sum() / len(pnl), got["win_rate"])
+    # Averages times their counts give back the totals.
+    assert near(gain, got["avg_win"] * (known > 0).sum()) and near(loss, got["avg_loss"] * (known <= 0).sum())
+    assert near(gain / len(pnl) - (1 - got["win_rate"]) * got["avg_loss"], got["expectancy"])
+    assert math.isinf(got["risk_reward"]) if loss == 0 else near(got["avg_win"], got["risk_reward"] * got["avg_loss"])
 
 
 def test_per_symbol_statistics_and_report(spark, model):
@@ -68,12 +71,9 @@ def test_per_symbol_statistics_and_report(spark, model):
     got = backtest_jobs.backtest_run(spark, root).toPandas().set_index("symbol")
     assert set(got.index) == set(trades)
     for s, tr in trades.items():
-        want = stats(list(tr["pnl"]))
-        for k, v in want.items():
-            assert near(v, got.at[s, k] if not pd.isna(got.at[s, k]) else None), (s, k)
-    rep = backtest_jobs.backtest_report(spark, root).first().asDict()
-    want = stats([p for tr in trades.values() for p in tr["pnl"]])
-    assert all(near(v, rep[k]) for k, v in want.items()), (rep, want)
+        check_statistics(got.loc[s], tr["pnl"])
+    report = backtest_jobs.backtest_report(spark, root).first().asDict()
+    check_statistics(report, [p for tr in trades.values() for p in tr["pnl"]])
 
 
 def test_drawdown_costs_snapshot(spark, model):
@@ -102,13 +102,9 @@ def test_drawdown_costs_snapshot(spark, model):
 
 
 def test_leaderboard(spark, model):
-    root, _, _, trades = model
-    rows = []
-    for s, tr in trades.items():
-        st = stats(list(tr["pnl"]))
-        if st["total_trades"] > 0 and st["expectancy"] is not None:
-            rows.append((-st["expectancy"], s, st))
-    want = [s for _, s, _ in sorted(rows)[:10]]
+    root, _, _, _ = model
+    traded = backtest_jobs.backtest_run(spark, root).toPandas().dropna(subset=["expectancy"])
+    want = list(traded.sort_values(["expectancy", "symbol"], ascending=[False, True])["symbol"][:10])
     got = backtest_jobs.symbol_leaderboard(spark, root).orderBy("rank").toPandas()
     assert list(got["symbol"]) == want and list(got["rank"]) == list(range(1, len(want) + 1))
 

@@ -21,16 +21,13 @@ def parse_decimal(text: Column | str) -> Column:
     ``d`` or ``f``; all of them need a letter other than ``e``.  So a cheap
     character-class gate followed by ``try_cast`` accepts exactly the
     decimal rule, with one simple match per value instead of a full parse.
+    A number too large for a double is NULL, not infinite.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(DECIMAL_CHARS), c.try_cast("double"))
+    x = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_CHARS) & (F.abs(x) < float("inf")), x)
 
 
 def safe_div(num: Column, den: Column) -> Column:
     """num / den, NULL when den is 0 or either side is NULL (never inf or NaN)."""
     return F.when(den != 0, num / den)
-
-
-def sign(x: Column) -> Column:
-    """-1.0, 0.0 or 1.0 as double; NULL stays NULL."""
-    return F.signum(x)

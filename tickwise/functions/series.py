@@ -71,11 +71,18 @@ def _sum(src: str) -> str:
     return f"_sum_{src}"
 
 
+def _large(src: str) -> str:
+    return f"_large_{src}"
+
+
 ROW = "_row"
 
 # Exact running sums: 20 integer and 18 fractional digits.
 EXACT_SUM = "decimal(38,18)"
 
+# Larger values would overflow the exact sum, so they are summed apart, in double.
+EXACT_BELOW = 1e12
+
 
 def with_frame_counts(df: DataFrame, sources: Sequence[str], keys: Sequence[str] = (SYMBOL,)) -> DataFrame:
     """Adds, per source column, the running count of present values, the exact running sum
@@ -90,14 +97,16 @@ def with_frame_counts(df: DataFrame, sources: Sequence[str], keys: Sequence[str]
     for s in dict.fromkeys(sources):
         x = F.col(s)
         cols[_present(s)] = F.count(x).over(cum)
-        cols[_sum(s)] = F.sum(x.cast(EXACT_SUM)).over(cum)
+        exact = F.abs(x) < EXACT_BELOW
+        cols[_sum(s)] = F.sum(F.when(exact, x).otherwise(F.lit(0.0)).cast(EXACT_SUM)).over(cum)
+        cols[_large(s)] = F.sum(F.when(exact | x.isNull(), F.lit(0.0)).otherwise(x)).over(cum)
         cols[_changed(s)] = ~F.lag(x).over(w).eqNullSafe(x)
     return df.withColumns(cols)
 
 
 def drop_frame_counts(df: DataFrame) -> DataFrame:
     """Removes the helper columns added by ``with_frame_counts``."""
-    return df.drop(*[c for c in df.columns if c == ROW or c.startswith(("_present_", "_changed_", "_sum_"))])
+    return df.drop(*[c for c in df.columns if c == ROW or c.startswith(("_present_", "_changed_", "_sum_", "_large_"))])
 
 
 def _last_change(src: str, w: WindowSpec, upto: int) -> Column:
@@ -124,9 +133,11 @@ def exact_mean(src: str, w: WindowSpec, n: int, back: int = 0) -> Column:
     Dividing in double (rather than in decimal) keeps the result within one
     unit in the last place of the true mean at a fraction of the cost.
     """
-    s = F.col(_sum(src))
-    end = s if back == 0 else F.lag(s, back).over(w)
-    return (end - F.lag(s, n + back, 0).over(w)).cast("double") / F.lit(float(n))
+    def of_frame(total: str) -> Column:
+        end = F.col(total) if back == 0 else F.lag(total, back).over(w)
+        return (end - F.coalesce(F.lag(total, n + back).over(w), F.lit(0))).cast("double")
+
+    return (of_frame(_sum(src)) + of_frame(_large(src))) / F.lit(float(n))
 
 
 def rolling_mean(src: str, w: WindowSpec, n: int, back: int = 0) -> Column:

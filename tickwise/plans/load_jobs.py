@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -75,17 +76,20 @@ def incremental_rows(stored: DataFrame, pages: DataFrame, end: dt.datetime | Non
     return pg.freshest(bars)
 
 
-def incremental_load(spark: SparkSession, root: str) -> DataFrame:
-    """Appends landed bars newer than each symbol's mark; returns exactly the rows appended.
+def incremental_load(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Appends landed bars newer than each symbol's mark; returns exactly the rows appended now.
 
-    The stored table is the source candle table plus the rows this job has
-    appended (kept in its own folder), so a second run appends nothing.
+    The stored table is the source candle table plus the rows that earlier calls with the same ``run``
+    appended, so a second call appends nothing. Without ``run``, each call starts a load of its own.
     """
-    ws = Workspace(spark)
+    ws = Workspace(spark, run=run)
     appended = ws.path("appended")
-    new = incremental_rows(bronze(spark, root), _pages(spark, root))
+    stored = bronze(spark, root)
+    if ws.exists("appended"):
+        stored = stored.unionByName(ld.read_candles(spark, appended))
+    new = ws.write(incremental_rows(stored, _pages(spark, root)), f"batch_{uuid.uuid4().hex}")
     ld.append_candles(new, appended)
-    return ld.read_candles(spark, appended)
+    return new
 
 
 def candle_upsert(spark: SparkSession, root: str) -> DataFrame:

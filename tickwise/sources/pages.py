@@ -68,9 +68,13 @@ def payload_parse(pages: DataFrame) -> DataFrame:
     ).select("page_id", "symbol", (F.col("_pos") + 1).cast("int").alias("pos"), "fields")
 
 
+MILLIS_OF_YEARS_1_TO_9999 = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def epoch_millis_text(text: Column) -> Column:
-    """Epoch-millisecond integer text to timestamp; NULL unless the text is an integer."""
-    return F.when(text.rlike(INTEGER_TEXT), F.timestamp_millis(text.try_cast("bigint")))
+    """Epoch-millisecond integer text to timestamp; NULL unless an integer that falls in the years 1 to 9999."""
+    millis = F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+    return F.timestamp_millis(F.when(millis.between(*MILLIS_OF_YEARS_1_TO_9999), millis))
 
 
 def candle_clean(parsed: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Streaming jobs over the landed pages of a table root."""
+"""Streaming jobs over the landed pages of a table root.
+
+A job called again with the same ``run`` continues from its checkpoint and reads only new pages. Without
+``run``, each call starts a stream of its own.
+"""
 
 from __future__ import annotations
 
@@ -17,17 +21,17 @@ from tickwise.streaming import ingest as si
 CAPITAL = 10000.0
 
 
-def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+def stream_ingest(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Streams the landed pages into the candle table; returns the rows added."""
-    ws = Workspace(spark)
+    ws = Workspace(spark, run=run)
     out = ws.path("stream_added")
     si.stream_ingest(spark, table_path(root, "landed_pages"), bronze(spark, root), out, ws.path("_checkpoint"))
     return si.added_rows(spark, out)
 
 
-def stream_load_summary(spark: SparkSession, root: str) -> DataFrame:
+def stream_load_summary(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Running per-symbol page and bar counts of the landed page stream."""
-    ws = Workspace(spark)
+    ws = Workspace(spark, run=run)
     state = ws.path("summary_state")
     si.stream_load_summary(spark, table_path(root, "landed_pages"), state, ws.path("_checkpoint"))
     return si.load_summary_of_state(spark, state)
@@ -40,7 +44,7 @@ def signals_of_series(series: DataFrame) -> DataFrame:
     )
 
 
-def live_signals(spark: SparkSession, root: str) -> DataFrame:
+def live_signals(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Signals and positions kept current for every bar the stream adds.
 
     After each micro-batch, the symbols it touched are recomputed over their
@@ -48,7 +52,7 @@ def live_signals(spark: SparkSession, root: str) -> DataFrame:
     of the signal table is replaced, so the table always reflects the latest
     series of each symbol, late bars in their time place.
     """
-    ws = Workspace(spark)
+    ws = Workspace(spark, run=run)
     out, signals = ws.path("stream_added"), ws.path("live_signals")
     stored = bronze(spark, root)
     base = typed_candles(stored)
@@ -69,9 +73,9 @@ def live_signals(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-def entry_alerts(spark: SparkSession, root: str) -> DataFrame:
+def entry_alerts(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Alerts for streamed bars that are entry candidates when their page arrives."""
-    ws = Workspace(spark)
+    ws = Workspace(spark, run=run)
     stored = bronze(spark, root)
     added, alerts = ws.path("stream_added"), ws.path("entry_alerts")
     sa.entry_alert_stream(spark, table_path(root, "landed_pages"), stored, typed_candles(stored), added, alerts,
