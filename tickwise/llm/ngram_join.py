@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwise.llm.components import connected
-from tickwise.llm.sketches import levels
+from tickwise.llm.sketches import is_member, levels, membership
 from tickwise.llm.words import Words, fold_table, text_words
 from tickwise.session import Workspace
 
@@ -79,17 +79,21 @@ def _ordered_sets(words: Words, n: int, common: np.ndarray) -> Iterator[np.ndarr
         yield keys_of[np.concatenate([[True], keys_of[1:] != keys_of[:-1]])] if last > first else keys_of
 
 
-def _with_sets(docs: DataFrame, n: int, common, percent: int | None) -> DataFrame:
+def _with_sets(docs: DataFrame, n: int, common, percent: int | None, wanted=None) -> DataFrame:
     """Adds ``set_key``, ``n_shingles`` and ``shingles`` in place of ``text``, the last column of ``docs``.
 
     With ``percent``, only the first shingles are listed: as many as surely hold the number that the document
-    must share with every other one that is so similar to it.
+    must share with every other one that is so similar to it. With ``wanted``, a membership summary, rows are
+    left out whose first column, a hash, surely isn't in it.
     """
     table = fold_table()
     carried = docs.columns[:-1]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if wanted is not None:
+                hashes = batch.column(0).to_numpy().view(np.uint64)
+                batch = batch.filter(pa.array(is_member(wanted.value, hashes)))
             keys, sizes, parts = [], [], []
             for _, _, words in text_words(batch.column(len(carried)), table):
                 for own in _ordered_sets(words, n, common.value):
@@ -163,11 +167,12 @@ def similar_groups(docs: DataFrame, keep: list[str], order: str = "doc_id", text
         pairs = ws.write(pairs, f"{name}_pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
         wanted = ws.write(members.select("row", "text_key").join(wanted, "row"), f"{name}_wanted")
-        texts = docs.select(F.sha2(body, 256).alias("text_key"), body.alias("text")).join(
-            wanted.select("text_key").distinct(), "text_key", "left_semi")
-        texts = texts.groupBy("text_key").agg(F.first("text").alias("text"))
-        sets = ws.write(_with_sets(texts, n, common, None).select("text_key", "shingles").join(wanted, "text_key")
-                        .select("row", "shingles"), f"{name}_sets")
+        # The summary of wanted texts keeps all others out of the shuffle.
+        place = F.xxhash64("text_key").alias("place")
+        summary = sc.broadcast(membership(wanted.select(place), "place"))
+        texts = docs.select(F.sha2(body, 256).alias("text_key"), body.alias("text")).select(place, "text_key", "text")
+        sets = _with_sets(texts, n, common, None, summary).groupBy("text_key").agg(F.first("shingles").alias("shingles"))
+        sets = ws.write(sets.join(wanted, "text_key").select("row", "shingles"), f"{name}_sets")
         left = sets.select(F.col("row").alias("a"), F.col("shingles").alias("x"))
         right = sets.select(F.col("row").alias("b"), F.col("shingles").alias("y"))
         both = pairs.join(left, "a").join(right, "b")
