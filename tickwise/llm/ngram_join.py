@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 from pyspark.sql.types import StructType
 
 from tickwise.llm.components import connected
@@ -147,16 +148,21 @@ def similar_groups(docs: DataFrame, keep: list[str], order: str = "doc_id", text
     source = docs.select(F.struct(*keep).alias("kept"), F.col(order).alias("place"), F.sha2(body, 256).alias("text_key"),
                          F.monotonically_increasing_id().alias("row"), body.alias("text"))
     common = sc.broadcast(common_cells(source, n))
-    members = ws.write(_with_sets(source, n, common, percent), "members")
-
-    alike = ws.write(members.where("n_shingles > 0").groupBy("set_key").agg(F.min("row").alias("set")), "sets")
-    rows = members.join(alike.select(F.col("set").alias("row")), "row", "left_semi")
-    postings = rows.select("row", "n_shingles", F.size("shingles").alias("n_first"), F.posexplode("shingles").alias("pos", "shingle"))
+    members = ws.write(_with_sets(source, n, common, percent).withColumn("n_first", F.size("shingles")), "members")
+
+    alike = ws.write(members.where("n_shingles > 0").groupBy("set_key")
+                     .agg(F.min("row").alias("set"), F.count("*").alias("n_rows")), "sets")
+    repeated = alike.where("n_rows > 1").select("set_key", "set")
+    # Most shingles are of one document only, so a posting carries nothing but its row until those are gone.
+    postings = (members.join(repeated, "set_key", "left").where("set is null or row = set")
+                .select("row", F.explode("shingles").alias("shingle")))
     counts = postings.groupBy("shingle").agg(F.count("*").alias("n_docs")).where("n_docs > 1").select("shingle")
     seen = ws.write(postings.join(counts, "shingle"), "seen")
+    of_row = Window.partitionBy("row")
+    seen = (seen.join(members.select("row", "n_shingles", "n_first"), "row")
+            .withColumn("strange", F.col("n_first") - F.count("*").over(of_row))
+            .withColumn("before", F.row_number().over(of_row.orderBy("shingle")) - 1).drop("n_first"))
     # The document with the fewest shingles of its own is the likeliest original, which all its copies resemble.
-    known = seen.groupBy("row").agg(F.count("*").alias("n_seen"))
-    seen = seen.join(known, "row").withColumn("strange", F.col("n_first") - F.col("n_seen")).drop("n_first", "n_seen")
     pivots = seen.groupBy("shingle").agg(F.min(F.struct("strange", "row", "n_shingles")).alias("pivot"))
     # A shingle of no other document is in no overlap, which bounds what a document can share with any other.
     shared = ws.write(seen.withColumn("most", F.col("n_shingles") - F.col("strange")).drop("strange")
@@ -202,13 +208,13 @@ def similar_groups(docs: DataFrame, keep: list[str], order: str = "doc_id", text
     placed = (shared.withColumn("pivot_row", F.col("pivot.row"))
               .join(own, "row", "left").join(of_pivot, "pivot_row", "left")
               .where(100 * F.col("most") >= percent * F.col("n_shingles"))
-              .select("shingle", "row", "n_shingles", "most", "pos", F.coalesce("own", "row").alias("own"),
+              .select("shingle", "row", "n_shingles", "most", "before", F.coalesce("own", "row").alias("own"),
                       (F.coalesce("own", "row") != F.coalesce("pivot_own", "pivot_row")).alias("outside")))
     placed = ws.write(placed, "placed")
     x, y = placed.where("outside").alias("x"), placed.alias("y")
     sizes = F.col("x.n_shingles"), F.col("y.n_shingles")
-    # Of the required shared shingles, the last has all others but one before it and only shared ones behind it.
-    behind = _required(*sizes, percent) - 1 + F.least(sizes[0] - F.col("x.pos"), sizes[1] - F.col("y.pos"))
+    # Each of the required shared shingles has fewer than that many before it; the others are among those behind it.
+    behind = _required(*sizes, percent) - 1 + F.least(F.col("x.most") - F.col("x.before"), F.col("y.most") - F.col("y.before"))
     across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.own") != F.col("y.own"))
                     & _reachable(F.least("x.most", "y.most", behind), *sizes, percent)
                     & (~F.col("y.outside") | (F.col("x.row") < F.col("y.row"))))
@@ -222,7 +228,7 @@ def similar_groups(docs: DataFrame, keep: list[str], order: str = "doc_id", text
 
     groups = alike.join(found, F.col("set") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "set").alias("group"))
-    placed_docs = ws.write(members.drop("shingles").join(groups, "set_key", "left")
+    placed_docs = ws.write(members.drop("shingles", "n_first").join(groups, "set_key", "left")
                            .withColumn("group", F.coalesce("group", "row")), "groups")
     smallest = placed_docs.groupBy("group").agg(F.min("place").alias("component_id"))
     return placed_docs.join(smallest, "group").select("kept.*", "text_key", "n_shingles", "component_id")
