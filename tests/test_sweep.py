@@ -7,7 +7,8 @@ import pytest
 
 from conftest import data_dir
 from model import backtest, series, typed
-from tickwise.plans import sweep_jobs
+from tickwise.operators.frame import StrategyParams, distinct_params
+from tickwise.plans import common, sweep_jobs
 
 CHECKED = [1, 22, 185, 197, 239, 250, 271, 282]
 
@@ -47,3 +48,20 @@ def test_sweep_matches_model(spark, setup):
             assert row.total_trades == len(pnls), (pid, s)
             cash = 10000.0 + sum(pnls) if not any(math.isnan(x) for x in pnls) else None
             assert near(cash, None if pd.isna(row.final_cash) else row.final_cash), (pid, s)
+
+
+def test_equal_sets_are_evaluated_once():
+    sets = [StrategyParams(5, (50, 20, 200)), StrategyParams(2, (20, 50, 200)), StrategyParams(3, (20, 60, 200))]
+    sets += [StrategyParams(i, (20, 50, 200)) for i in range(10, 2010)]
+    distinct, same_as = distinct_params(sets)
+    assert [p.param_id for p in distinct] == [2, 3]
+    assert same_as[5] == same_as[2009] == 2 and same_as[3] == 3 and len(same_as) == len(sets)
+
+
+def test_sets_in_groups_give_the_same_bars(spark):
+    t = common.typed(spark, data_dir("sf0.001"))
+    sets = [StrategyParams(1, (5, 10, 20)), StrategyParams(2, (3, 9, 30)), StrategyParams(3, (4, 8, 16))]
+    columns = ["param_id", "symbol", "timestamp", "position", "exit_side"]
+    whole = sweep_jobs.sweep_bars(t, sets).select(*columns)
+    parts = sweep_jobs.sweep_bars(t, sets, sets_at_once=2).select(*columns)
+    assert sorted(whole.collect(), key=str) == sorted(parts.collect(), key=str)

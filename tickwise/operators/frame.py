@@ -11,7 +11,7 @@ single scan and shuffle of the bars instead of one per set.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,19 +67,20 @@ def params_from_rows(rows: Iterable) -> list[StrategyParams]:
     return out
 
 
-# Upper bound on parameter sets gathered to build a plan: each set becomes
-# static window frames, so the set list is configuration, not data.
-MAX_PARAM_SETS = 1000
+def load_params(strategy_params: DataFrame) -> list[StrategyParams]:
+    """Collects the parameter table. It is configuration: a row for each set that somebody wants tried."""
+    return params_from_rows(strategy_params.select("param_id", "rolls", "bb_len", "bb_k", "vsa_len").collect())
 
 
-def load_params(strategy_params: DataFrame) -> list[StrategyParams]:
-    """Collects the (small, fixed) parameter table, refusing one beyond ``MAX_PARAM_SETS`` rows."""
-    rows = strategy_params.select("param_id", "rolls", "bb_len", "bb_k", "vsa_len").limit(
-        MAX_PARAM_SETS + 1
-    ).collect()
-    if len(rows) > MAX_PARAM_SETS:
-        raise ValueError(f"strategy_params holds more than {MAX_PARAM_SETS} parameter sets")
-    return params_from_rows(rows)
+def distinct_params(params: Sequence[StrategyParams]) -> tuple[list[StrategyParams], dict[int, int]]:
+    """The sets that differ in what they compute, and for every id the lowest id of an equal set."""
+    def content(p: StrategyParams) -> StrategyParams:
+        return replace(p, param_id=0, rolls=p.lengths)
+
+    first: dict[StrategyParams, StrategyParams] = {}
+    for p in sorted(params, key=lambda p: p.param_id):
+        first.setdefault(content(p), p)
+    return list(first.values()), {p.param_id: first[content(p)].param_id for p in params}
 
 
 def _pairs(params: Sequence[StrategyParams]) -> list[tuple[int, int]]:
