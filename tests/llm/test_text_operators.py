@@ -1,6 +1,7 @@
 """Text corpus operators on small tables, against plain Python versions of their rules. All texts are made up."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -103,6 +104,34 @@ def test_near_copies(docs, empty):
     assert ngram_join.similar_groups(empty, ["doc_id"]).count() == 0
 
 
+def test_near_copies_in_families_of_cut_and_extended_texts(spark):
+    draw = random.Random(5)
+
+    def fresh(n):
+        return [f"w{draw.randrange(10**9)}" for _ in range(n)]
+
+    texts = []
+    for family in range(300):
+        common, rare = fresh(64), fresh(24)
+        own = [rare + common, common + rare + fresh(8), rare + fresh(60)]
+        for _ in range(draw.randrange(6)):
+            base = draw.choice(own)
+            cut = draw.randrange(len(base) // 5)
+            own.append(draw.choice([base[cut:], base[:len(base) - cut], base + fresh(cut), fresh(cut) + base,
+                                    base[cut:] + base[:cut], common + fresh(cut)]))
+        texts += [(family, words) for words in own]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for _, w in texts]
+    group = list(range(len(texts)))
+    for a, x in enumerate(sets):
+        for b in range(max(0, a - 9), a):
+            if texts[a][0] == texts[b][0] and 100 * len(x & sets[b]) >= 80 * len(x | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = group[:max(0, a - 9)] + [new if g == old else g for g in group[max(0, a - 9):]]
+    df = spark.createDataFrame([(i, " ".join(w)) for i, (_, w) in enumerate(texts)], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["component_id"] for r in ngram_join.similar_groups(df, ["doc_id"]).collect()}
+    assert [i for i in got if got[i] != group[i]] == []
+
+
 def test_mix_reaches_targets(spark, docs, empty):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "big").alias("source"),
                                     F.repeat(F.lit("w "), (F.col("id") % 97).cast("int")).alias("text"))

@@ -153,20 +153,17 @@ def similar_groups(docs: DataFrame, keep: list[str], order: str = "doc_id", text
     alike = ws.write(members.where("n_shingles > 0").groupBy("set_key")
                      .agg(F.min("row").alias("set"), F.count("*").alias("n_rows")), "sets")
     repeated = alike.where("n_rows > 1").select("set_key", "set")
-    # Most shingles are of one document only, so a posting carries nothing but its row until those are gone.
+    # Most shingles are of one document only, so a posting carries only its row and place until those are gone.
     postings = (members.join(repeated, "set_key", "left").where("set is null or row = set")
-                .select("row", F.explode("shingles").alias("shingle")))
+                .select("row", F.posexplode("shingles").alias("before", "shingle")))
     counts = postings.groupBy("shingle").agg(F.count("*").alias("n_docs")).where("n_docs > 1").select("shingle")
     seen = ws.write(postings.join(counts, "shingle"), "seen")
     of_row = Window.partitionBy("row")
     seen = (seen.join(members.select("row", "n_shingles", "n_first"), "row")
-            .withColumn("strange", F.col("n_first") - F.count("*").over(of_row))
-            .withColumn("before", F.row_number().over(of_row.orderBy("shingle")) - 1).drop("n_first"))
+            .withColumn("strange", F.col("n_first") - F.count("*").over(of_row)).drop("n_first"))
     # The document with the fewest shingles of its own is the likeliest original, which all its copies resemble.
     pivots = seen.groupBy("shingle").agg(F.min(F.struct("strange", "row", "n_shingles")).alias("pivot"))
-    # A shingle of no other document is in no overlap, which bounds what a document can share with any other.
-    shared = ws.write(seen.withColumn("most", F.col("n_shingles") - F.col("strange")).drop("strange")
-                      .join(pivots, "shingle"), "shared")
+    shared = ws.write(seen.drop("strange").join(pivots, "shingle"), "shared")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs (a, b) of rows that are similar enough, counted on their whole sets."""
@@ -207,16 +204,16 @@ def similar_groups(docs: DataFrame, keep: list[str], order: str = "doc_id", text
     of_pivot = found.select(F.col("node").alias("pivot_row"), F.col("component").alias("pivot_own"))
     placed = (shared.withColumn("pivot_row", F.col("pivot.row"))
               .join(own, "row", "left").join(of_pivot, "pivot_row", "left")
-              .where(100 * F.col("most") >= percent * F.col("n_shingles"))
-              .select("shingle", "row", "n_shingles", "most", "before", F.coalesce("own", "row").alias("own"),
+              .select("shingle", "row", "n_shingles", "before", F.coalesce("own", "row").alias("own"),
                       (F.coalesce("own", "row") != F.coalesce("pivot_own", "pivot_row")).alias("outside")))
     placed = ws.write(placed, "placed")
     x, y = placed.where("outside").alias("x"), placed.alias("y")
     sizes = F.col("x.n_shingles"), F.col("y.n_shingles")
-    # Each of the required shared shingles has fewer than that many before it; the others are among those behind it.
-    behind = _required(*sizes, percent) - 1 + F.least(F.col("x.most") - F.col("x.before"), F.col("y.most") - F.col("y.before"))
+    # Each of the required shared shingles has fewer than that many shared ones before it; the others are among all
+    # that stand behind it. First shingles that no other document has among its first may still be shared.
+    behind = _required(*sizes, percent) - 1 + F.least(sizes[0] - F.col("x.before"), sizes[1] - F.col("y.before"))
     across = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.own") != F.col("y.own"))
-                    & _reachable(F.least("x.most", "y.most", behind), *sizes, percent)
+                    & _reachable(F.least(*sizes, behind), *sizes, percent)
                     & (~F.col("y.outside") | (F.col("x.row") < F.col("y.row"))))
     x_first = F.col("x.row") < F.col("y.row")
     rest = links(enough(across.select(
