@@ -195,6 +195,22 @@ def test_personal_data_and_revealing_terms(spark, docs, empty):
     assert sanitisation.personal_spans(empty).count() == 0
 
 
+def test_copies_hide_no_revealing_terms(spark):
+    # Invented people and addresses.
+    said = ["Ask Zorblatt at zb@example.com today", "zb@example.com is read by Zorblatt only",
+            "Letters for Zorblatt go to zb@example.com soon"] + [f"Today is day {i} only soon" for i in range(60)]
+    far = " and so on" * 10
+
+    def terms(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "text string")
+        return {r["term"] for r in sanitisation.revealing_terms(df, Workspace(spark)).collect()}
+
+    assert "zorblatt" in terms(said)
+    assert terms(said * 10) == terms(said)
+    near_copies = [f"{t}{far} {i}" for t in said[:3] for i in range(10)]
+    assert "zorblatt" in terms(near_copies + said[3:])
+
+
 def test_licences(docs, empty):
     text = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction. Something else. The above "

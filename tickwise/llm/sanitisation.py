@@ -8,8 +8,8 @@ about ``e`` is::
     1 - log(P(e | t)) / log(P(e))
 
 It is 1 if the term always points to the value, and 0 if it tells nothing. Terms at or above ``disclosure``
-are treated like personal data wherever they occur. Only different surroundings count as evidence, so copies
-of one passage reveal nothing by being copied.
+are treated like personal data wherever they occur. Only different surroundings count, for a term
+and against it, so copies of one passage neither reveal nor hide anything.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -91,45 +91,74 @@ def revealing_terms(docs: DataFrame, ws: Workspace, disclosure: float = 0.9, con
     """The terms that disclose a protected value, from all texts of the column ``text``.
 
     A term is a word of three letters or more within ``near`` characters of the value. It needs ``contexts``
-    different surroundings with that value. Occurrences elsewhere in the corpus count against it.
+    different surroundings with that value. Occurrences elsewhere in the corpus count against it, once for all
+    texts that have the term in the same surroundings.
     """
+    def digest(left: str, right: str) -> str:
+        return hashlib.md5(f"{left}\0{right}".lower().encode()).hexdigest()
+
     def surroundings(text: str) -> Iterator[tuple[str, str, str]]:
         for start, _, end in pattern_spans(text):
             left, right = text[max(0, start - near): start], text[end: end + near]
-            around = hashlib.md5(f"{left}\0{right}".lower().encode()).hexdigest()
+            around = digest(left, right)
             for term in {t.lower() for t in TERM.findall(f"{left} {right}")}:
                 yield text[start:end].lower(), term, around
 
     seen = ws.write(_texts(docs, surroundings, "value string, term string, around string").distinct(), "surroundings")
     pairs = seen.groupBy("value", "term").agg(F.count("*").alias("n_pair")).where(F.col("n_pair") >= contexts)
-    pairs = ws.write(pairs, "pairs")
-    candidates = pairs.select("term").distinct()
+    value = seen.groupBy("value").agg(F.countDistinct("around").alias("n_value"))
+    n = max(docs.select(F.xxhash64("text")).distinct().count(), 2)
+    alone = F.least(F.col("n_value") / n, F.lit(0.5))
+    pairs = ws.write(pairs.join(value, "value").withColumn("alone", alone), "pairs")
+    # In more surroundings than this, a term discloses none of its values, however many more there are.
+    most = F.max(F.ceil(F.col("n_pair") / F.pow("alone", F.lit(1 - disclosure)))) + 1
+    candidates = ws.write(pairs.groupBy("term").agg(most.alias("most")), "candidates")
     totals = None
     for terms in _groups(candidates):
-        known = docs.sparkSession.sparkContext.broadcast(terms)
-
-        def present(text: str, known=known) -> Iterator[tuple[str]]:
-            return ((t,) for t in known.value.intersection(t.lower() for t in TERM.findall(text)))
-
-        part = _texts(docs, present, "term string").groupBy("term").agg(F.count("*").alias("n_term"))
+        known = docs.sparkSession.sparkContext.broadcast(dict(terms))
+
+        def places(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
+            """The different surroundings of each term, no more than rule it out."""
+            found: dict[str, set[str]] = {}
+            open_terms = set(known.value)
+            for batch in batches:
+                rows = []
+                for text in (t.as_py() for t in batch.column(0) if t.is_valid):
+                    present = open_terms.intersection(t.lower() for t in TERM.findall(text))
+                    if not present:
+                        continue
+                    around: dict[str, str] = {}
+                    for _, term, place in surroundings(text):
+                        around[term] = min(place, around.get(term, place))
+                    for m in TERM.finditer(text) if present - around.keys() else ():
+                        if (term := m[0].lower()) in present and term not in around:
+                            around[term] = digest(text[max(0, m.start() - near): m.start()], text[m.start(): m.end() + near])
+                    for term in present:
+                        places_of = found.setdefault(term, set())
+                        if around[term] not in places_of:
+                            places_of.add(around[term])
+                            rows.append((term, around[term]))
+                            if len(places_of) > known.value[term]:
+                                open_terms.discard(term)
+                                del found[term]
+                columns = zip(*rows, strict=True) if rows else [[], []]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["term", "around"])
+
+        part = docs.select("text").mapInArrow(places, "term string, around string").distinct()
+        part = part.groupBy("term").agg(F.count("*").alias("n_term"))
         totals = part if totals is None else totals.unionByName(part)
     if totals is None:
-        return candidates
-    value = seen.groupBy("value").agg(F.countDistinct("around").alias("n_value"))
-    n = max(docs.count(), 2)
+        return candidates.select("term")
     given_term = F.least(F.col("n_pair") / F.col("n_term"), F.lit(1.0))
-    alone = F.least(F.col("n_value") / n, F.lit(0.5))
-    share = 1 - F.log(given_term) / F.log(alone)
-    return ws.write(pairs.join(totals, "term").join(value, "value").where(share >= disclosure)
-                    .select("term").distinct(), "terms")
+    share = 1 - F.log(given_term) / F.log("alone")
+    return ws.write(pairs.join(totals, "term").where(share >= disclosure).select("term").distinct(), "terms")
 
 
-def _groups(terms: DataFrame) -> Iterator[frozenset[str]]:
-    """The terms in groups of about ``TERMS_AT_ONCE``, each small enough for every task."""
+def _groups(terms: DataFrame) -> Iterator[list[Row]]:
+    """The rows of terms in groups of about ``TERMS_AT_ONCE``, each small enough for every task."""
     parts = -(-terms.count() // TERMS_AT_ONCE)
     for k in range(parts):
-        own = terms.where(F.pmod(F.xxhash64("term"), F.lit(parts)) == k)
-        yield frozenset(r[0] for r in own.collect())
+        yield terms.where(F.pmod(F.xxhash64("term"), F.lit(parts)) == k).collect()
 
 
 def mark(docs: DataFrame, terms: frozenset[str] | None, text: str = "text") -> DataFrame:
@@ -165,7 +194,7 @@ def personal_spans(docs: DataFrame, text: str = "text", disclosure: float = 0.9)
     terms = revealing_terms(docs.select(F.col(text).cast("string").alias("text")), ws, disclosure)
     out = mark(docs.drop("spans"), None, text)
     for group in _groups(terms):
-        out = mark(out, group, text)
+        out = mark(out, frozenset(r["term"] for r in group), text)
     return out
 
 
