@@ -222,6 +222,14 @@ def test_licences(docs, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_licence_lines_below_unpunctuated_lines(spark):
+    texts = [("left from from\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]), ("%%% end %%%\nAll rights reserved.\nnext", ["all-rights-reserved"]),
+             ("a title\n# Released under\n# the MIT License\nmore", ["MIT"]), ("Of all rights reserved seats. All rights. Reserved.", []),
+             ("Released under the MIT License. All rights reserved.", ["MIT", "all-rights-reserved"])]
+    df = spark.createDataFrame(texts, "text string, want array<string>")
+    assert [r["licenses"] for r in licenses.find_licenses(df).collect()] == [want for _, want in texts]
+
+
 def test_archive_round_trip(spark):
     long = "<p>ü</p>" * 200
     pages = [(1, "u1", long), (2, "u2", long), (3, None, "short"), (4, "u4", "short"), (None, "u5", long), (6, "u6", None)]

@@ -1,12 +1,14 @@
 """Recognising licence notices by their sentences.
 
-Every sentence is normalised (case, punctuation and spacing) and looked up among the known licence
-sentences. A licence is found where the identifiers of its rule follow each other in order, whatever stands
+The text is normalised (case, punctuation and spacing) and searched for the known licence sentences. One begins
+and ends where a line or a sentence does, and may be wrapped across lines. A licence is found where the identifiers of its rule follow each other in order, whatever stands
 between them. The rules are a short fixed list, so the whole lookup is a constant in the expression.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,14 +49,24 @@ RULES = (
     ("all-rights-reserved", ("reserved",)),
 )
 #: A text without any of these words holds no licence sentence.
-TRIGGER = r"(?i)licen[sc]e|copyright|redistribute|warranty|rights reserved|permission"
-#: A sentence ends at a line break with an empty line or after a mark and white space; wrapped lines are joined.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
+TRIGGER = r"(?i)licen[sc]e|copyright|redistribute|warranty|reserved|permission"
+#: No known sentence goes on across an end: a full stop or the like before white space, or an empty line.
+END, END_MARK = r"(?<=[.!?])\s+|\n\s*\n", "\x02"
+#: One may begin or end at a break, or go on across it.
+BREAK, BREAK_MARK = r"(?<=[:;])\s+|\n", "\x01"
+
+
+def normalised(text: Column) -> Column:
+    """Lower case, with ends and breaks as marks, and every run of other characters than letters and digits as one space."""
+    marked = F.regexp_replace(F.regexp_replace(F.lower(text), END, END_MARK), BREAK, BREAK_MARK)
+    words = F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}{BREAK_MARK}{END_MARK}]+", " ")
+    return F.concat(F.lit(END_MARK), words, F.lit(END_MARK))
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower case, with every run of other characters than letters and digits as one space."""
-    return F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def _any_of(sentences: Iterable[str]) -> str:
+    """A pattern for all sentences, between marks and with breaks allowed inside."""
+    wordings = "|".join(s.replace(" ", f"[ {BREAK_MARK}]+") for s in sorted(sentences, key=len, reverse=True))
+    return f"(?<=[{BREAK_MARK}{END_MARK}] ?)(?:{wordings})(?= ?[{BREAK_MARK}{END_MARK}])"
 
 
 def find_licenses(docs: DataFrame, text: str = "text", rules=RULES, sentences: dict[str, str] | None = None) -> DataFrame:
@@ -67,8 +79,8 @@ def find_licenses(docs: DataFrame, text: str = "text", rules=RULES, sentences: d
     table = F.create_map(*(F.lit(x) for name, words in known.items() for x in (words, name)))
     none = F.array().cast("array<string>")
     body = F.col(text)
-    lines = F.filter(F.split(body, SENTENCE_END), lambda s: s.rlike(TRIGGER) | (F.length(s) > 30))
-    named = F.filter(F.transform(lines, lambda s: F.element_at(table, normalised(s))), lambda x: x.isNotNull())
+    wordings = F.regexp_extract_all(normalised(body), F.lit(_any_of(known.values())), F.lit(0))
+    named = F.transform(wordings, lambda s: F.element_at(table, F.regexp_replace(s, f"[ {BREAK_MARK}]+", " ")))
     out = docs.withColumn("license_sentences", F.when(body.rlike(TRIGGER), named).otherwise(none))
     order = F.concat(F.lit(" "), F.array_join("license_sentences", " "), F.lit(" "))
     found = [F.when(order.rlike(" " + " (?:.* )?".join(ids) + " "), F.lit(name)) for name, ids in rules]
