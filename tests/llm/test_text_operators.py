@@ -222,6 +222,34 @@ def test_licences(docs, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+GPL_NOTICE = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+MIT_NOTICE = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+
+
+def test_official_licence_notices(spark):
+    texts = [(GPL_NOTICE, ["GPL-3.0"]), (MIT_NOTICE, ["MIT"]), (re.sub("(?m)^", " * ", MIT_NOTICE), ["MIT"])]
+    df = spark.createDataFrame(texts, "text string, want array<string>")
+    assert [r["licenses"] for r in licenses.find_licenses(df).collect()] == [want for _, want in texts]
+
+
 def test_licence_lines_below_unpunctuated_lines(spark):
     texts = [("left from from\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]), ("%%% end %%%\nAll rights reserved.\nnext", ["all-rights-reserved"]),
              ("a title\n# Released under\n# the MIT License\nmore", ["MIT"]), ("Of all rights reserved seats. All rights. Reserved.", []),

@@ -27,6 +27,11 @@ SENTENCES = {
     "mit-name": "released under the mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
                  "associated documentation files the software to deal in the software without restriction",
+    "mit-full-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
+                      "associated documentation files the software to deal in the software without restriction including "
+                      "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
+                      "copies of the software and to permit persons to whom the software is furnished to do so subject to "
+                      "the following conditions",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or "
                   "substantial portions of the software",
     "cc-by-nc-name": "licensed under cc by nc 4 0",
@@ -43,6 +48,7 @@ RULES = (
     ("GPL-3.0", ("gpl-grant", "gpl-warranty")),
     ("MIT", ("mit-name",)),
     ("MIT", ("mit-grant", "mit-notice")),
+    ("MIT", ("mit-full-grant", "mit-notice")),
     ("CC-BY-NC-4.0", ("cc-by-nc-name",)),
     ("CC-BY-4.0", ("cc-by-name",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-name",)),
