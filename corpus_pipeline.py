@@ -27,12 +27,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near copies."""
     groups = ngram_join.similar_groups(docs, keep=["doc_id"])
-    alone = F.col("n_shingles") == 0
-    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    # Texts without words form no group; of rows that repeat one id, the smallest text stays.
-    chosen = (groups.where(alone | first).groupBy("component_id", alone.alias("alone"), F.when(alone, F.col("text_key")).alias("k"))
-              .agg(F.min("text_key").alias("text_key"), F.first("doc_id").alias("id")))
-    chosen = Workspace(spark).write(chosen.select("text_key", "id").distinct(), "chosen")
+    # A document without an id stays only where the group has none with one; of equal ids, the smallest text stays.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), "text_key"))
+    chosen = groups.groupBy("group_key").agg(first.alias("first")).select("first.text_key", "first.id")
+    chosen = Workspace(spark).write(chosen.distinct(), "chosen")
     keyed = docs.withColumn("__key", F.sha2(F.coalesce("text", F.lit("")), 256))
     kept = keyed.join(chosen, (keyed["__key"] == chosen["text_key"]) & keyed["doc_id"].eqNullSafe(chosen["id"]))
     copy = F.row_number().over(Window.partitionBy("__key", "doc_id").orderBy(F.lit(0)))

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickwise.llm import (decontamination, language_id, language_model, licenses, mixing, ngram_join, quality_rules,
                           rule_ensemble, sanitisation, warc)
 from tickwise.session import Workspace
@@ -132,6 +133,13 @@ def test_near_copies_in_families_of_cut_and_extended_texts(spark):
     assert [i for i in got if got[i] != group[i]] == []
 
 
+def test_one_document_of_every_group_stays(spark):
+    rows_in = [(None, PROSE), (None, OTHER), (None, OTHER), (1, BASE), (1, f"{OTHER} {PROSE}"), (None, BASE), (2, BASE.upper()), (3, "")]
+    df = spark.createDataFrame(rows_in, "doc_id bigint, text string")
+    want = [(None, PROSE), (None, OTHER), (1, BASE), (1, f"{OTHER} {PROSE}"), (3, "")]
+    assert rows(corpus_pipeline.one_of_each(spark, df, ""), "doc_id", "text") == sorted(want, key=str)
+
+
 def test_mix_reaches_targets(spark, docs, empty):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "big").alias("source"),
                                     F.repeat(F.lit("w "), (F.col("id") % 97).cast("int")).alias("text"))

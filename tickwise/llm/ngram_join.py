@@ -137,8 +137,8 @@ def similar_groups(docs: DataFrame, keep: list[str], order: str = "doc_id", text
     """One row for every document: the group of documents that links of high similarity connect it with.
 
     Two documents link if their sets of ``n``-word shingles have a Jaccard similarity of ``percent`` per cent
-    or more. Returns the columns ``keep``, ``text_key`` (SHA-256 of the text), ``n_shingles`` and
-    ``component_id``: the smallest ``order`` in the group. Words are runs of characters other than white
+    or more. Returns the columns ``keep``, ``text_key`` (SHA-256 of the text), ``n_shingles``, ``component_id``:
+    the smallest ``order`` in the group, and ``group_key``, which no other group has. Words are runs of characters other than white
     space, compared without ASCII case. A text of fewer than ``n`` words is one shingle. Texts that are NULL,
     empty or blank have no shingles and are groups of their own. Repeated rows each get a row, in one group.
     """
@@ -228,4 +228,4 @@ def similar_groups(docs: DataFrame, keep: list[str], order: str = "doc_id", text
     placed_docs = ws.write(members.drop("shingles", "n_first").join(groups, "set_key", "left")
                            .withColumn("group", F.coalesce("group", "row")), "groups")
     smallest = placed_docs.groupBy("group").agg(F.min("place").alias("component_id"))
-    return placed_docs.join(smallest, "group").select("kept.*", "text_key", "n_shingles", "component_id")
+    return placed_docs.join(smallest, "group").select("kept.*", "text_key", "n_shingles", "component_id", F.col("group").alias("group_key"))
