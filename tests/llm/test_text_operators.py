@@ -1,6 +1,7 @@
 """Text corpus operators on small tables, against plain Python versions of their rules. All texts are made up."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -188,6 +189,18 @@ def test_language_model_backs_off(spark, docs, empty):
     assert language_model.backoff_scores(empty, ["doc_id"]).count() == 0
 
 
+def test_language_model_counts_every_word_exactly(spark, monkeypatch):
+    # A single frequent word and many rare ones, more than would fit into a small table of shared counts.
+    n = 60_000
+    df = spark.range(0, n, 1000).select("id", F.concat(F.lit("the "), F.array_join(F.transform(
+        F.sequence("id", F.col("id") + 999), lambda i: F.concat(F.lit("w"), i.cast("string"))), " ")).alias("text"))
+    monkeypatch.setattr(language_model, "FREQUENT", 2000, raising=False)
+    n_all, docs_n = n * 1001 // 1000, n // 1000
+    want = math.log2(docs_n / n_all) + 1000 * math.log2(0.4 / n_all)
+    scores = [r["log2_score"] for r in language_model.backoff_scores(df, ["id"]).collect()]
+    assert len(scores) == docs_n and scores == pytest.approx([want] * docs_n, abs=0.5)
+
+
 def test_personal_data_and_revealing_terms(spark, docs, empty):
     # Invented people and addresses.
     said = ["Ask Zorblatt at zb@example.com today", "zb@example.com is read by Zorblatt only",

@@ -6,7 +6,8 @@ else every pair would be known.
 
 Pairs are dealt to buckets by hash. Each bucket holds all occurrences of its pairs, so counting them and joining
 the counts with the documents happens in one place after a single shuffle. Only a sum for each document leaves
-the bucket. Word counts stand in a table of fixed size: ``2**22`` cells, which rare words may share.
+the bucket. Words are counted exactly. Every task holds the counts of frequent words, whose number is bounded; a
+bucket gets those of the rare words in its pairs by a join.
 """
 
 from __future__ import annotations
@@ -17,38 +18,80 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, FloatType, StructType
 
-from tickwise.llm.sketches import totals
 from tickwise.llm.words import Words, fold_table, mix, text_words
+from tickwise.session import Workspace
 
-CELL_BITS = 22
+#: A word is frequent if it makes up more than this share of all words, so there are fewer frequent words than this.
+FREQUENT = 1 << 22
 PAIRS_IN_BUCKET = 2_000_000
 
 
-def _cell(word: np.ndarray) -> np.ndarray:
-    return word >> np.uint64(32 - CELL_BITS)
+def _ids(words: Words) -> np.ndarray:
+    """Words as 32-bit numbers above 0, so that a pair fits into 64 bits."""
+    return np.maximum(words.hashes >> np.uint64(32), np.uint64(1))
 
 
-def _ids(words: Words) -> np.ndarray:
-    """Words as 32-bit numbers, so that a pair fits into 64 bits."""
-    return words.hashes >> np.uint64(32)
+def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each word with the one before it, 0 for the first of a text, and the text it is in."""
+    ids = _ids(words)
+    before = np.concatenate([np.zeros(1, np.uint64), ids])[:-1]
+    before[words.bounds[:-1][words.counts > 0]] = 0
+    return (before << np.uint64(32)) | ids, np.repeat(np.arange(len(words.counts), dtype=np.int32), words.counts)
+
+
+def _bucket(pairs: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(pairs) % np.uint64(buckets)).astype(np.int32)
+
 
+def _look_up(word: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each word by the sorted ``known`` words; NaN for others."""
+    if not len(known):
+        return np.full(len(word), np.nan, np.float32)
+    at = np.minimum(np.searchsorted(known, word), len(known) - 1)
+    return np.where(known[at] == word, values[at], np.float32(np.nan))
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """How often the words of each cell occur in all documents; ``docs`` has the column ``text``."""
+
+def _sorted_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The columns ``word`` and ``log_n`` in the order of words."""
+    word, log_n = table["word"].to_numpy().astype(np.uint64), table["log_n"].to_numpy()
+    order = np.argsort(word)
+    return word[order], log_n[order]
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often each ``word`` occurs in all documents, as ``n``; ``docs`` has the column ``text``."""
     table = fold_table()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            count = np.zeros(1 << CELL_BITS, dtype=np.int64)
+            ids = [_ids(words) for _, _, words in text_words(batch.column(0), table)]
+            word, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *ids]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.astype(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
+
+    return docs.select("text").mapInArrow(read, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _rare_words(docs: DataFrame, frequent, buckets: int) -> DataFrame:
+    """The different rare words (``word``) in the pairs of each ``bucket``."""
+    table = fold_table()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros(0, np.uint64)]
             for _, _, words in text_words(batch.column(0), table):
-                cells, n = np.unique(_cell(_ids(words)), return_counts=True)
-                count[cells] += n
-            cells = np.flatnonzero(count)
-            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(count[cells])], ["cell", "n"])
+                pairs, _ = _pairs(words)
+                bucket = _bucket(pairs, buckets).astype(np.uint64) << np.uint64(32)
+                for word in (pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)):
+                    rare = np.isnan(_look_up(word, *frequent.value)) & (word > 0)
+                    found.append(bucket[rare] | word[rare])
+            both = np.unique(np.concatenate(found))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((both >> np.uint64(32)).astype(np.int32)), pa.array((both & np.uint64(0xFFFFFFFF)).astype(np.int64))],
+                ["bucket", "word"])
 
-    return totals(docs.select("text").mapInArrow(read, "cell bigint, n bigint"), "cell", "n", CELL_BITS)
+    return docs.select("text").mapInArrow(read, "bucket int, word bigint").distinct()
 
 
 def _others(pairs: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -78,32 +121,29 @@ def backoff_scores(docs: DataFrame, keep: list[str], text: str = "text", backoff
     spark = docs.sparkSession
     source = docs.select(F.struct(*keep).alias("kept"), F.monotonically_increasing_id().alias("row"),
                          F.col(text).cast("string").alias("text"))
-    counts = word_counts(source)
-    n_all = max(int(counts.sum()), 1)
-    frozen = spark.sparkContext.broadcast(np.log2(np.maximum(counts, 1)).astype(np.float32))
+    counts = Workspace(spark).write(word_counts(source), "words")
+    n_all = counts.agg(F.sum("n")).first()[0] or 1
+    counts = counts.select("word", (F.col("n") > n_all / FREQUENT).alias("often"), F.log2("n").cast("float").alias("log_n"))
+    frequent = spark.sparkContext.broadcast(_sorted_counts(counts.where("often").select("word", "log_n").toArrow()))
     buckets = max(-(-n_all // PAIRS_IN_BUCKET), int(spark.conf.get("spark.sql.shuffle.partitions")))
     log_all = float(np.log2(n_all))
     kept_type = source.schema["kept"].dataType
     dealt = StructType.fromDDL("bucket int, batch bigint, n_docs int, pairs array<bigint>, owners array<int>, "
-                               "sums array<float>, n_words array<int>").add("kept", ArrayType(kept_type))
+                               "n_words array<int>").add("kept", ArrayType(kept_type))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             pairs, owners = [], []
-            first_word, n_words = np.zeros(batch.num_rows, np.float32), np.zeros(batch.num_rows, np.int32)
+            n_words = np.zeros(batch.num_rows, np.int32)
             for first, last, words in text_words(batch.column(2), table):
-                ids, size = _ids(words), words.counts
-                n_words[first:last] = size
-                some = np.flatnonzero(size)
-                first_word[first + some] = frozen.value[_cell(ids[words.bounds[some]])] - log_all
-                owner = np.repeat(np.arange(first, last, dtype=np.int32), size)
-                inner = np.flatnonzero(owner[1:] == owner[:-1]) + 1
-                pairs.append((ids[inner - 1] << np.uint64(32)) | ids[inner])
-                owners.append(owner[inner])
+                n_words[first:last] = words.counts
+                found, owner = _pairs(words)
+                pairs.append(found)
+                owners.append(owner + np.int32(first))
             pairs, owners = np.concatenate(pairs), np.concatenate(owners)
-            bucket = (mix(pairs) % np.uint64(buckets)).astype(np.int32)
+            bucket = _bucket(pairs, buckets)
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
             pairs, owners = pairs[order].view(np.int64), owners[order]
@@ -113,17 +153,25 @@ def backoff_scores(docs: DataFrame, keep: list[str], text: str = "text", backoff
                 if k and part.start == part.stop:
                     continue
                 # What belongs to the documents themselves travels with the first bucket.
-                own = (first_word, n_words, batch.column(0)) if k == 0 else (None, None, None)
+                own = (n_words, batch.column(0)) if k == 0 else (None, None)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([k], pa.int32()), pa.array([number]), pa.array([batch.num_rows], pa.int32()),
                      _one_list(pairs[part]), _one_list(owners[part]),
                      *(_one_list(x) if k == 0 else pa.nulls(1, pa.list_(t))
-                       for x, t in zip(own, (pa.float32(), pa.int32(), batch.column(0).type), strict=True))],
+                       for x, t in zip(own, (pa.int32(), batch.column(0).type), strict=True))],
                     dealt.names)
 
-    summed = StructType([f for f in dealt.fields if f.name not in ("bucket", "pairs", "owners")])
+    summed = StructType([f for f in dealt.fields if f.name not in ("bucket", "pairs", "owners")]).add("sums", ArrayType(FloatType()))
+
+    def count(group: pa.Table, rare: pa.Table) -> pa.Table:
+        rare_counts = _sorted_counts(rare.select(["word", "log_n"]))
+
+        def log_count(word: np.ndarray) -> np.ndarray:
+            out = _look_up(word, *frequent.value)
+            unknown = np.flatnonzero(np.isnan(out))
+            out[unknown] = _look_up(word[unknown], *rare_counts)
+            return out
 
-    def count(group: pa.Table) -> pa.Table:
         lists = [group[c].combine_chunks() for c in ("pairs", "owners")]
         size = lists[0].value_lengths().to_numpy()
         pairs, owner = (x.flatten().to_numpy() for x in lists)
@@ -131,15 +179,17 @@ def backoff_scores(docs: DataFrame, keep: list[str], text: str = "text", backoff
         bounds = np.concatenate([[0], np.cumsum(size)])
         home = np.repeat(np.arange(len(size), dtype=np.int64) << 32, size) + owner
         others = _others(pairs, home)
-        before, word = frozen.value[_cell(pairs >> np.uint64(32))], frozen.value[_cell(pairs & np.uint64(0xFFFFFFFF))]
-        score = np.where(others > 0, np.log2(np.maximum(others, 1)) - before, np.log2(backoff) + word - log_all)
+        first = pairs >> np.uint64(32) == 0
+        known = (others > 0) & ~first
+        score = np.empty(len(pairs))
+        score[known] = np.log2(others[known]) - log_count(pairs[known] >> np.uint64(32))
+        score[~known] = log_count(pairs[~known] & np.uint64(0xFFFFFFFF)) - log_all + np.where(first[~known], 0, np.log2(backoff))
         sums = []
-        for i, (n, own) in enumerate(zip(group["n_docs"].to_pylist(), group["sums"], strict=True)):
+        for i, n in enumerate(group["n_docs"].to_pylist()):
             part = slice(bounds[i], bounds[i + 1])
-            total = np.bincount(owner[part], score[part], n)
-            sums.append((total + own.values.to_numpy() if own.is_valid else total).astype(np.float32))
+            sums.append(np.bincount(owner[part], score[part], n).astype(np.float32))
         out = group.drop_columns(["bucket", "pairs", "owners"])
-        return out.set_column(out.schema.get_field_index("sums"), "sums", pa.array(sums, pa.list_(pa.float32())))
+        return out.append_column("sums", pa.array(sums, pa.list_(pa.float32())))
 
     result = StructType([*kept_type.fields, *StructType.fromDDL("n_words bigint, log2_score double").fields])
 
@@ -150,7 +200,8 @@ def backoff_scores(docs: DataFrame, keep: list[str], text: str = "text", backoff
         score = pa.array(total, mask=n_words.to_numpy() == 0)
         return pa.Table.from_arrays([*kept.flatten(), n_words.cast(pa.int64()), score], result.names)
 
-    scored = (source.mapInArrow(deal, dealt).groupBy("bucket").applyInArrow(count, summed)
+    rare = _rare_words(source, frequent, buckets).join(counts.where("not often"), "word").select("bucket", "word", "log_n")
+    scored = (source.mapInArrow(deal, dealt).groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInArrow(count, summed)
               .groupBy("batch").applyInArrow(gather, result))
     return scored.withColumn("perplexity", F.pow(F.lit(2.0), -F.col("log2_score") / F.col("n_words")))
 
