@@ -52,8 +52,8 @@ def sanitised(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Adds how many words to take from each document so that every source reaches its target."""
-    return mixing.mix_sources(docs, keep=docs.columns)
+    """Keeps the documents of the mix, with how many words to take from each so that every source reaches its target."""
+    return mixing.mix_sources(docs, keep=docs.columns).where("taken > 0")
 
 
 STAGES = [

@@ -155,6 +155,13 @@ def test_mix_reaches_targets(spark, docs, empty):
     assert mixing.mix_sources(empty, ["doc_id"]).count() == 0
 
 
+def test_mix_leaves_out_documents_it_takes_nothing_from(spark):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "big").alias("source"),
+                                   F.repeat(F.lit("w "), (F.col("id") % 97).cast("int")).alias("text"))
+    mix = corpus_pipeline.mixed(spark, docs, "")
+    assert not mix.isEmpty() and mix.where("taken = 0").isEmpty()
+
+
 def test_quality_rules_are_learnt(docs, empty):
     train = docs.sparkSession.createDataFrame(
         [(i, f"{PROSE} {i} {OTHER}" if i % 2 else f"#{i} ** $$ buy | now | {i} ##", i % 2) for i in range(200)],
