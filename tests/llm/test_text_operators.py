@@ -1,4 +1,4 @@
-"""Text corpus operators on small tables, against plain Python versions of their rules. All texts are made up."""
+"""Text corpus operators on small tables, against plain Python versions of their rules. All texts are made up, except for the official licence notices."""
 
 import hashlib
 import math
