@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontamination, language_id, language_model, licenses, mixing, ngram_join, quality_rules, rule_ensemble, sanitisation, warc
+from tickwise.llm import (decontamination, language_id, language_model, licenses, mixing, ngram_join, quality_rules,
+                          ranked_search, rule_ensemble, sanitisation, vector_search, warc)
 from tickwise.sources.tables import read_table
 
 
@@ -84,3 +85,13 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     counts = [count(k).alias(f"n_{name}") for k, name in enumerate(sanitisation.KINDS[:4])]
     return found.select("doc_id", *counts, F.sha2(sanitisation.span_text(by_pattern), 256).alias("base_sha256"),
                         sanitisation.span_text(F.col("spans")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors with the highest inner products for every twentieth vector."""
+    return vector_search.top_products(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that rank highest for every benchmark item."""
+    return ranked_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
