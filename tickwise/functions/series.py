@@ -6,11 +6,11 @@ and nothing fills missing bars.  Every frame is trailing.
 A rolling value is defined only when all ``n`` values of its frame exist,
 and a flat frame returns its value exactly.  Both guards come from running
 integer counts (values present, value changes) differenced ``n`` rows apart,
-and a rolling mean from a running sum in DECIMAL(38, 18) differenced the
-same way.  Decimal addition is exact, so the difference is the exact sum of
-the frame (no drift on long series, unlike running sums of doubles), and
-each costs O(1) per row where a sliding frame costs O(n).  Call
-``with_frame_counts`` on a frame before using the rolling helpers.
+and a rolling mean from a running sum in DECIMAL differenced the same way.
+Decimal addition is exact, so the difference is the exact sum of the frame (no
+drift on long series, unlike running sums of doubles), and each costs O(1) per
+row where a sliding frame costs O(n).  Call ``with_frame_counts`` on a frame
+before using the rolling helpers.
 """
 
 from __future__ import annotations
@@ -71,25 +71,27 @@ def _sum(src: str) -> str:
     return f"_sum_{src}"
 
 
-def _large(src: str) -> str:
-    return f"_large_{src}"
+def _high(src: str) -> str:
+    return f"_high_{src}"
 
 
 ROW = "_row"
 
-# Exact running sums: 20 integer and 18 fractional digits.
+# Exact running sums: one of 20 integer and 18 fractional digits for values below 1e12 and the fractions of larger
+# ones, and one of 38 integer digits for the rest.
 EXACT_SUM = "decimal(38,18)"
-
-# Larger values would overflow the exact sum, so they are summed apart, in double.
 EXACT_BELOW = 1e12
+HIGH_SUM = "decimal(38,0)"
 
 
-def with_frame_counts(df: DataFrame, sources: Sequence[str], keys: Sequence[str] = (SYMBOL,)) -> DataFrame:
-    """Adds, per source column, the running count of present values, the exact running sum
-    and a flag for a value that differs from the previous row's; and the row number.
+def with_frame_counts(df: DataFrame, sources: Sequence[str], keys: Sequence[str] = (SYMBOL,),
+                      summed: Sequence[str] | None = None) -> DataFrame:
+    """Adds, per source column, the running count of present values and a flag for a value that
+    differs from the previous row's; the exact running sums; and the row number.
 
     All of them are one window pass over raw columns, so the rolling helpers
-    that read them fit in a single second pass.
+    that read them fit in a single second pass. ``summed`` lists the sources
+    whose means are wanted (all by default).
     """
     w = series_window(keys)
     cum = cumulative(w)
@@ -97,59 +99,56 @@ def with_frame_counts(df: DataFrame, sources: Sequence[str], keys: Sequence[str]
     for s in dict.fromkeys(sources):
         x = F.col(s)
         cols[_present(s)] = F.count(x).over(cum)
-        exact = F.abs(x) < EXACT_BELOW
-        cols[_sum(s)] = F.sum(F.when(exact, x).otherwise(F.lit(0.0)).cast(EXACT_SUM)).over(cum)
-        cols[_large(s)] = F.sum(F.when(exact | x.isNull(), F.lit(0.0)).otherwise(x)).over(cum)
         cols[_changed(s)] = ~F.lag(x).over(w).eqNullSafe(x)
+    for s in dict.fromkeys(sources if summed is None else summed):
+        x = F.col(s)
+        high = F.when(F.abs(x) >= EXACT_BELOW, x).try_cast(HIGH_SUM)
+        low = x - F.coalesce(high.cast("double"), F.lit(0.0))
+        cols[_sum(s)] = F.sum(F.coalesce(low.try_cast(EXACT_SUM), F.lit(0).cast(EXACT_SUM))).over(cum)
+        cols[_high(s)] = F.try_sum(F.coalesce(high, F.lit(0).cast(HIGH_SUM))).over(cum)
     return df.withColumns(cols)
 
 
 def drop_frame_counts(df: DataFrame) -> DataFrame:
     """Removes the helper columns added by ``with_frame_counts``."""
-    return df.drop(*[c for c in df.columns if c == ROW or c.startswith(("_present_", "_changed_", "_sum_", "_large_"))])
-
-
-def _last_change(src: str, w: WindowSpec, upto: int) -> Column:
-    """Row number of the latest value change at or before ``upto`` rows back (0 if none)."""
-    f = w.rowsBetween(Window.unboundedPreceding, -upto)
-    return F.coalesce(F.max(F.when(F.col(_changed(src)), F.col(ROW))).over(f), F.lit(0))
+    return df.drop(*[c for c in df.columns if c == ROW or c.startswith(("_present_", "_changed_", "_sum_", "_high_"))])
 
 
-def frame_full(src: str, w: WindowSpec, n: int, back: int = 0) -> Column:
-    """True when the ``n`` rows ending ``back`` rows ago all hold a value of ``src``."""
+def frame_full(src: str, w: WindowSpec, n: int) -> Column:
+    """True when the last ``n`` rows all hold a value of ``src``."""
     p = F.col(_present(src))
-    end = p if back == 0 else F.lag(p, back).over(w)
-    return (end - F.lag(p, n + back, 0).over(w)) == n
+    return (p - F.lag(p, n, 0).over(w)) == n
 
 
-def frame_flat(src: str, w: WindowSpec, n: int, back: int = 0) -> Column:
-    """True when no value of ``src`` changes within the ``n`` rows ending ``back`` rows ago."""
-    return _last_change(src, w, back) <= F.col(ROW) - back - n + 1
+def frame_flat(src: str, w: WindowSpec, n: int) -> Column:
+    """True when no value of ``src`` changes within the last ``n`` rows."""
+    last_change = F.max(F.when(F.col(_changed(src)), F.col(ROW))).over(cumulative(w))
+    return F.coalesce(last_change, F.lit(0)) <= F.col(ROW) - n + 1
 
 
-def exact_mean(src: str, w: WindowSpec, n: int, back: int = 0) -> Column:
-    """Mean of the ``n`` values ending ``back`` rows ago: the exact frame sum, rounded once to double, over ``n``.
+def exact_mean(src: str, w: WindowSpec, n: int) -> Column:
+    """Mean of the last ``n`` values: the exact frame sum over ``n``, rounded to double at the end.
 
-    Dividing in double (rather than in decimal) keeps the result within one
-    unit in the last place of the true mean at a fraction of the cost.
+    The division is exact to 22 digits after the point or more, so means that are equal compare equal, whatever
+    their lengths.
     """
     def of_frame(total: str) -> Column:
-        end = F.col(total) if back == 0 else F.lag(total, back).over(w)
-        return (end - F.coalesce(F.lag(total, n + back).over(w), F.lit(0))).cast("double")
+        return F.col(total) - F.coalesce(F.lag(total, n).over(w), F.lit(0))
 
-    return (of_frame(_sum(src)) + of_frame(_large(src))) / F.lit(float(n))
+    digits = len(str(n))
+    low = of_frame(_sum(src)).try_cast(f"decimal({37 - digits},18)") / F.lit(n).cast(f"decimal({digits},0)")
+    high = of_frame(_high(src)).cast("double") / F.lit(float(n))
+    return low.cast("double") + high
 
 
-def rolling_mean(src: str, w: WindowSpec, n: int, back: int = 0) -> Column:
-    """Mean of the last ``n`` values (of the row ``back`` rows ago); NULL unless all ``n`` exist.
+def rolling_mean(src: str, w: WindowSpec, n: int) -> Column:
+    """Mean of the last ``n`` values; NULL unless all ``n`` exist.
 
     A flat frame returns its value exactly: plain summation of a constant 0.1
     would not return 0.1, so equal averages of a flat series would not
     compare equal.
     """
-    x = F.col(src) if back == 0 else F.lag(src, back).over(w)
-    return F.when(frame_full(src, w, n, back),
-                  F.when(frame_flat(src, w, n, back), x).otherwise(exact_mean(src, w, n, back)))
+    return F.when(frame_full(src, w, n), F.when(frame_flat(src, w, n), F.col(src)).otherwise(exact_mean(src, w, n)))
 
 
 def rolling_std(src: str, w: WindowSpec, n: int) -> Column:
@@ -170,7 +169,7 @@ def rolling_zscore(src: str, w: WindowSpec, n: int) -> Column:
     f = trailing(w, n)
     sd = F.stddev_samp(x).over(f)
     ok = frame_full(src, w, n) & ~frame_flat(src, w, n) & (sd != 0)
-    return F.when(ok, (x - exact_mean(src, w, n)) / sd)
+    return F.when(ok, (x - F.avg(x).over(f)) / sd)
 
 
 def flag(cond: Column) -> Column:

@@ -27,7 +27,7 @@ from tickwise.functions.series import (
     with_frame_counts,
 )
 from tickwise.operators.indicators import SQRT2, band_signal, ordered_lengths, rsi_from_averages
-from tickwise.operators.recurrence import Ewma, Wilder, smooth_series, smooth_series_blocked
+from tickwise.operators.recurrence import Ewma, Wilder, smooth_series
 from tickwise.schema import SYMBOL, TIMESTAMP
 
 
@@ -93,7 +93,7 @@ def _pairs(params: Sequence[StrategyParams]) -> list[tuple[int, int]]:
 
 
 def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEFAULT_PARAMS,),
-                       keys: Sequence[str] = (SYMBOL,), block_rows: int | None = None) -> DataFrame:
+                       keys: Sequence[str] = (SYMBOL,)) -> DataFrame:
     """Bars with the indicators of every given parameter set.
 
     Window pass (one exchange by series, one sort): row number, ``sma{L}``,
@@ -101,9 +101,6 @@ def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEF
     loss, spread, and per volume spread length the two scores and health.
     Recurrence pass: Wilder averages and RSI, ``hs{v}`` (health span v),
     ``cewm{2v}`` and ``td{2v}`` (close average and its trend sign).
-
-    With ``block_rows``, the recurrence pass runs in blocks of at most that
-    many rows (``smooth_series_blocked``), for series too long for one task.
     """
     keys = list(keys)
     w = series_window(keys)
@@ -116,13 +113,12 @@ def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEF
     # Only the columns the chain reads go through the window passes.
     narrow = typed.select(*keys, TIMESTAMP, "close", "volume", (F.col("high") - F.col("low")).alias("spread"))
     # Pass 1: lags, running counts and exact running sums of the raw columns.
-    base = with_frame_counts(narrow, ["close", "spread", "volume"], keys).withColumn(
+    base = with_frame_counts(narrow, ["close", "spread", "volume"], keys, summed=["close"]).withColumn(
         "change", F.col("close") - F.lag("close").over(w)
     )
-    # Pass 2: every rolling value, and each average as of the previous row for the crosses.
+    # Pass 2: every rolling value.
     cols = {"rn": F.col(ROW)}
     cols.update({f"sma{n}": rolling_mean("close", w, n) for n in sma_lens})
-    cols.update({f"_prev_sma{n}": rolling_mean("close", w, n, back=1) for n in sma_lens})
     cols.update({f"bbsd{n}": rolling_std("close", w, n) for n in bb_lens})
     for v in vsa_lens:
         cols[f"sz{v}"] = rolling_zscore("spread", w, v)
@@ -137,23 +133,14 @@ def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEF
     )
     pairs = _pairs(params)
     stage = stage.withColumns({f"flag_{a}_{b}": flag(F.col(f"sma{a}") > F.col(f"sma{b}")) for a, b in pairs})
-    stage = stage.withColumns(
-        {
-            f"cross_{a}_{b}": F.when(
-                F.col("rn") > 1, F.col(f"flag_{a}_{b}") - flag(F.col(f"_prev_sma{a}") > F.col(f"_prev_sma{b}"))
-            )
-            for a, b in pairs
-        }
-    ).drop(*[f"_prev_sma{n}" for n in sma_lens])
+    # Pass 3: only lags of the flags, over rows that are in order already.
+    stage = stage.withColumns({f"cross_{a}_{b}": F.col(f"flag_{a}_{b}") - F.lag(f"flag_{a}_{b}").over(w) for a, b in pairs})
     stage = stage.withColumns({f"health{v}": (F.col(f"sz{v}") + F.col(f"vz{v}")) / SQRT2 for v in vsa_lens})
     n = rsi_lens[0]
     ewmas = [Ewma(f"health{v}", f"hs{v}", v) for v in vsa_lens]
     ewmas += [Ewma("close", f"cewm{2 * v}", 2 * v, sign_target=f"td{2 * v}") for v in vsa_lens]
     wilders = [Wilder("gain", "avg_gain", n), Wilder("loss", "avg_loss", n)]
-    if block_rows:
-        smoothed = smooth_series_blocked(stage, wilders, ewmas, keys, block_rows=block_rows)
-    else:
-        smoothed = smooth_series(stage, wilders=wilders, ewmas=ewmas, keys=keys)
+    smoothed = smooth_series(stage, wilders=wilders, ewmas=ewmas, keys=keys)
     return smoothed.withColumn("rsi", rsi_from_averages())
 
 

@@ -150,7 +150,7 @@ def rolling_zscores(df: DataFrame, n: int = 20, keys: Sequence[str] = (SYMBOL,),
     Needs ``spread`` (see ``bar_geometry``).
     """
     w = series_window(keys)
-    base = with_frame_counts(df, ["spread", "volume"], keys)
+    base = with_frame_counts(df, ["spread", "volume"], keys, summed=())
     return drop_frame_counts(base.withColumns(
         {
             f"spread_z{suffix}": rolling_zscore("spread", w, n),

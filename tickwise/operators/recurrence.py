@@ -1,32 +1,32 @@
 """Ordered recurrences over a series: Wilder smoothing and exponential averages.
 
-A recurrence feeds each output into the next, which no window frame can
-express.  All recurrences of a series run in one grouped pass
-(``applyInPandas``): Spark shuffles and sorts the rows by series, and each
-Python task folds one series at a time over Arrow batches.
-
-A group is one series after deduplication, so it holds at most one row per
-bar time: its size is bounded by the history span divided by the bar
-interval (about 8,800 rows per symbol-year of hourly bars), not by the
-volume of stored rows.  Only the columns the pass needs should be selected
-before calling it.
+A recurrence feeds each output into the next, which no window frame can express. Spark shuffles and sorts the rows by
+series, and a Python task folds them batch by batch: between batches it keeps only the last values, so a series may be
+of any length. All recurrences of a series run in this one pass.
+
+The last values are also all that is needed to continue: a fold that is given them on some row goes on from there as if
+it had seen every row before (``resume``).
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tickwise.functions.series import series_window
 from tickwise.schema import SYMBOL, TIMESTAMP
 
+_ORDER = "_fold_order"
+
 
 @dataclass(frozen=True)
 class Wilder:
@@ -42,6 +42,18 @@ class Wilder:
     target: str
     n: int = 14
 
+    @property
+    def targets(self) -> list[str]:
+        return [self.target]
+
+    @property
+    def state(self) -> list[str]:
+        """The outputs that let a later fold go on after a row, once the seed is passed."""
+        return [self.target]
+
+    def fold(self) -> _WilderFold:
+        return _WilderFold(self.n)
+
 
 @dataclass(frozen=True)
 class Ewma:
@@ -51,81 +63,108 @@ class Ewma:
     it equals; a NULL input repeats the last value.  At the next input, g rows
     after the last one, the value is ``(d * previous + alpha * x) / (d + alpha)``
     with ``d = (1 - alpha) ** g``.  If ``sign_target`` is set, it receives the
-    sign of the one-row change of the average (NULL on the first row).
+    sign of the one-row change of the average (NULL on the first row), and
+    ``weight_target`` the weight ``(1 - alpha) ** (g - 1)`` that the average
+    still has after the row.
     """
 
     source: str
     target: str
     span: float
     sign_target: str | None = None
-
-
-def _wilder(x: np.ndarray, n: int) -> np.ndarray:
-    out = np.full(len(x), np.nan)
-    if len(x) <= n:
-        return out
-    seed = x[1 : n + 1]
-    valid = ~np.isnan(seed)
-    # Mean of the defined values; NaN when there are none.
-    y = float(np.where(valid, seed, 0.0).sum() / valid.sum()) if valid.any() else math.nan
-    out[n] = y
-    return _wilder_from(x, n, y, n + 1, out)
-
-
-def _wilder_from(x: np.ndarray, n: int, y: float, start: int, out: np.ndarray | None = None) -> np.ndarray:
-    """Continues Wilder smoothing from value ``y`` at row ``start`` (0-based) onward."""
-    vals = x.tolist()
-    res = (np.full(len(x), np.nan) if out is None else out).tolist()
-    for i in range(start, len(vals)):
-        y = (y * (n - 1) + vals[i]) / n
-        res[i] = y
-    return np.asarray(res, dtype=float)
-
-
-def _alpha(span: float) -> float:
-    return 1.0 / (1.0 + (span - 1.0) / 2.0)
-
-
-def _ewma(x: np.ndarray, span: float, y: float = math.nan, old: float = 1.0) -> tuple[np.ndarray, float, float]:
-    """Exponential mean of ``x`` from state (``y``, ``old``); returns the values and the end state.
-
-    ``y`` is the current average (NaN before the first input) and ``old`` the
-    weight of the average relative to a new input, (1 - alpha) ** gap.
-    """
-    alpha = _alpha(span)
-    keep = 1.0 - alpha
-    vals = x.tolist()
-    res = [math.nan] * len(vals)
-    for i, cur in enumerate(vals):
-        if y == y:
-            old *= keep
-            if cur == cur:
-                if y != cur:
-                    y = (old * y + alpha * cur) / (old + alpha)
-                old = 1.0
-        elif cur == cur:
-            y = cur
-        res[i] = y
-    return np.asarray(res, dtype=float), y, old
-
-
-def _fold(pdf: pd.DataFrame, order: str, wilders, ewmas) -> pd.DataFrame:
-    pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
-    for w in wilders:
-        pdf[w.target] = _wilder(pdf[w.source].to_numpy(dtype=float, na_value=np.nan), w.n)
-    for e in ewmas:
-        y, _, _ = _ewma(pdf[e.source].to_numpy(dtype=float, na_value=np.nan), e.span)
-        pdf[e.target] = y
-        if e.sign_target:
-            pdf[e.sign_target] = _signs(y, math.nan)
-    return pdf
-
-
-def _signs(y: np.ndarray, before: float) -> np.ndarray:
-    """Sign of each one-row change of ``y``; ``before`` is the value preceding the first row."""
-    if not len(y):
-        return np.empty(0)
-    return np.sign(np.diff(np.concatenate([[before], y])))
+    weight_target: str | None = None
+
+    @property
+    def targets(self) -> list[str]:
+        return [t for t in (self.target, self.sign_target, self.weight_target) if t]
+
+    @property
+    def state(self) -> list[str]:
+        """The outputs that let a later fold go on after a row; needs ``weight_target``."""
+        return [self.target, self.weight_target]
+
+    def fold(self) -> _EwmaFold:
+        return _EwmaFold(self.span, bool(self.sign_target), bool(self.weight_target))
+
+
+class _WilderFold:
+    def __init__(self, n: int):
+        self.n, self.seen, self.total, self.valid, self.y = n, 0, 0.0, 0, math.nan
+
+    def resume(self, state: list[float]) -> None:
+        (self.y,), self.seen = state, self.n + 1
+
+    def run(self, x: list[float]) -> list[list[float]]:
+        out = [math.nan] * len(x)
+        n, y = self.n, self.y
+        seeding = min(max(n + 1 - self.seen, 0), len(x))
+        for i in range(seeding):
+            if self.seen > 0 and x[i] == x[i]:
+                self.total += x[i]
+                self.valid += 1
+            self.seen += 1
+            if self.seen == n + 1:
+                # Mean of the defined values; NaN when there are none.
+                out[i] = y = self.total / self.valid if self.valid else math.nan
+        for i in range(seeding, len(x)):
+            out[i] = y = (y * (n - 1) + x[i]) / n
+        self.y = y
+        return [out]
+
+
+class _EwmaFold:
+    def __init__(self, span: float, with_sign: bool, with_weight: bool):
+        self.alpha = 1.0 / (1.0 + (span - 1.0) / 2.0)
+        self.with_sign, self.with_weight = with_sign, with_weight
+        self.y, self.old = math.nan, 1.0
+
+    def resume(self, state: list[float]) -> None:
+        self.y, self.old = state
+
+    def run(self, x: list[float]) -> list[list[float]]:
+        alpha, keep = self.alpha, 1.0 - self.alpha
+        before, y, old = self.y, self.y, self.old
+        out, weights = [math.nan] * len(x), []
+        for i, cur in enumerate(x):
+            if y == y:
+                old *= keep
+                if cur == cur:
+                    if y != cur:
+                        y = (old * y + alpha * cur) / (old + alpha)
+                    old = 1.0
+            elif cur == cur:
+                y = cur
+            out[i] = y
+            if self.with_weight:
+                weights.append(old)
+        self.y, self.old = y, old
+        found = [out]
+        if self.with_sign:
+            found.append(np.sign(np.diff(np.array([before, *out]))).tolist())
+        return found + ([weights] if self.with_weight else [])
+
+
+def _numbers(column: pa.Array) -> list[float]:
+    return column.cast(pa.float64()).to_numpy(zero_copy_only=False).tolist()
+
+
+def _folded(batch: pa.RecordBatch, sources: Sequence[str], folds: Sequence, widths: Sequence[int],
+            resume: str | None) -> list[list[float]]:
+    """The outputs of all recurrences on a batch, in order; the folds move on."""
+    states = batch.column(resume) if resume else None
+    at = [i for i, given in enumerate(states.is_valid().to_pylist()) if given] if resume else []
+    out: list[list[float]] = []
+    for k, (source, fold) in enumerate(zip(sources, folds, strict=True)):
+        x = _numbers(batch.column(source))
+        parts, first = [], 0
+        for i in at:
+            parts.append(fold.run(x[first: i + 1]))
+            state = [math.nan if v is None else v for v in states[i].as_py()]
+            fold.resume(state[sum(widths[:k]): sum(widths[: k + 1])])
+            first = i + 1
+        parts.append(fold.run(x[first:]))
+        out += [[v for part in column for v in part] for column in zip(*parts, strict=True)]
+    return out
 
 
 def smooth_series(
@@ -134,204 +173,38 @@ def smooth_series(
     ewmas: Sequence[Ewma] = (),
     keys: Sequence[str] = (SYMBOL,),
     order: str = TIMESTAMP,
+    resume: str | None = None,
 ) -> DataFrame:
     """Adds the outputs of the given recurrences, computed per series.
 
     ``keys`` name a series and ``order`` sorts it.  All input columns pass
     through; outputs are nullable doubles, NULL where undefined.
+
+    ``resume`` may name an array column that is NULL except on rows whose state is known from an earlier pass (see
+    ``resume_state``). Rows after such a row are computed from that state; outputs up to it are to be ignored.
     """
-    wilders, ewmas = tuple(wilders), tuple(ewmas)
-    added = [w.target for w in wilders]
-    for e in ewmas:
-        added.append(e.target)
-        if e.sign_target:
-            added.append(e.sign_target)
-    schema = StructType(
-        list(df.schema.fields) + [StructField(c, DoubleType(), True) for c in added]
-    )
+    specs = [*wilders, *ewmas]
+    sources, widths = [s.source for s in specs], [len(s.state) for s in specs]
+    added = [t for s in specs for t in s.targets]
+    schema = StructType(list(df.schema.fields) + [StructField(c, DoubleType(), True) for c in added])
 
     # Python workers need not have this package installed: the fold and its
     # helpers travel with the task, pickled by value.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _fold(pdf, order, wilders, ewmas)
-
-    return df.groupBy(*keys).applyInPandas(fold, schema)
-
-
-# Long series: blocks of rows, an affine summary per block, a scan of the
-# summaries for each block's starting state, then an exact fold per block.
-BLOCK = "_block"
-
-
-def _block_summary(pdf: pd.DataFrame, order: str, wilders, ewmas) -> dict:
-    pdf = pdf.sort_values(order, kind="stable")
-    first = int(pdf[BLOCK].iloc[0]) == 0
-    out = {}
-    for k, w in enumerate(wilders):
-        x = pdf[w.source].to_numpy(dtype=float, na_value=np.nan)
-        if first:
-            y = _wilder(x, w.n)
-            out[f"w{k}_p"], out[f"w{k}_q"] = 0.0, float(y[-1]) if len(y) else math.nan
-        else:
-            out[f"w{k}_p"] = ((w.n - 1) / w.n) ** len(x)
-            out[f"w{k}_q"] = float(_wilder_from(x, w.n, 0.0, 0)[-1])
-    for k, e in enumerate(ewmas):
-        x = pdf[e.source].to_numpy(dtype=float, na_value=np.nan)
-        alpha = _alpha(e.span)
-        keep = 1.0 - alpha
-        if first:
-            _, y, old = _ewma(x, e.span)
-            out.update({f"e{k}_abs": True, f"e{k}_j": 0, f"e{k}_x": y, f"e{k}_p": 0.0, f"e{k}_q": y,
-                        f"e{k}_old": old})
-            continue
-        defined = np.flatnonzero(~np.isnan(x))
-        if not len(defined):
-            out.update({f"e{k}_abs": False, f"e{k}_j": -1, f"e{k}_x": math.nan, f"e{k}_p": 1.0,
-                        f"e{k}_q": 0.0, f"e{k}_old": keep ** len(x)})
-            continue
-        j = int(defined[0])
-        p, q, o = 1.0, 0.0, 1.0
-        for cur in x[j + 1 :].tolist():
-            o *= keep
-            if cur == cur:
-                a = o / (o + alpha)
-                p, q, o = a * p, a * q + alpha * cur / (o + alpha), 1.0
-        out.update({f"e{k}_abs": False, f"e{k}_j": j, f"e{k}_x": float(x[j]), f"e{k}_p": p, f"e{k}_q": q,
-                    f"e{k}_old": o})
-    return out
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folds = [s.fold() for s in specs]
+        for batch in batches:
+            found = _folded(batch, sources, folds, widths, resume)
+            kept = batch.drop_columns([_ORDER])
+            yield pa.RecordBatch.from_arrays(
+                [*kept.columns, *(pa.array(v, pa.float64(), from_pandas=True) for v in found)], [*kept.schema.names, *added])
 
+    # The window sorts every series by time; the grouping keeps its partitioning and order.
+    in_order = df.withColumn(_ORDER, F.row_number().over(series_window(keys, order)))
+    return in_order.groupBy(*keys).applyInArrow(fold, schema)
 
-def _scan_blocks(pdf: pd.DataFrame, wilders, ewmas) -> pd.DataFrame:
-    pdf = pdf.sort_values(BLOCK, kind="stable").reset_index(drop=True)
-    states = {f"w{k}_in": [] for k in range(len(wilders))}
-    for k in range(len(ewmas)):
-        states[f"e{k}_y_in"], states[f"e{k}_old_in"] = [], []
-    wy = [math.nan] * len(wilders)
-    ey, eo = [math.nan] * len(ewmas), [1.0] * len(ewmas)
-    for r in pdf.itertuples(index=False):
-        r = r._asdict()
-        for k in range(len(wilders)):
-            states[f"w{k}_in"].append(wy[k])
-            p, q = r[f"w{k}_p"], r[f"w{k}_q"]
-            wy[k] = q if p == 0 else p * wy[k] + q
-        for k, e in enumerate(ewmas):
-            states[f"e{k}_y_in"].append(ey[k])
-            states[f"e{k}_old_in"].append(eo[k])
-            keep = 1.0 - _alpha(e.span)
-            if r[f"e{k}_abs"]:
-                ey[k], eo[k] = r[f"e{k}_q"], r[f"e{k}_old"]
-                continue
-            j = int(r[f"e{k}_j"])
-            if j < 0:
-                if ey[k] == ey[k]:
-                    eo[k] *= r[f"e{k}_old"]
-                continue
-            x = r[f"e{k}_x"]
-            if ey[k] == ey[k]:
-                o = eo[k] * keep ** (j + 1)
-                y1 = ey[k] if ey[k] == x else (o * ey[k] + _alpha(e.span) * x) / (o + _alpha(e.span))
-            else:
-                y1 = x
-            ey[k], eo[k] = r[f"e{k}_p"] * y1 + r[f"e{k}_q"], r[f"e{k}_old"]
-    keys = [c for c in pdf.columns if not c.startswith(("w", "e")) or c == BLOCK]
-    return pd.concat([pdf[keys].reset_index(drop=True), pd.DataFrame(states)], axis=1)
-
-
-def _fold_from(pdf: pd.DataFrame, order: str, wilders, ewmas, state_cols) -> pd.DataFrame:
-    pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
-    if int(pdf[BLOCK].iloc[0]) == 0:
-        return _fold(pdf, order, wilders, ewmas).drop(columns=state_cols)
-    for k, w in enumerate(wilders):
-        x = pdf[w.source].to_numpy(dtype=float, na_value=np.nan)
-        pdf[w.target] = _wilder_from(x, w.n, float(pdf[f"w{k}_in"].iloc[0]), 0)
-    for k, e in enumerate(ewmas):
-        x = pdf[e.source].to_numpy(dtype=float, na_value=np.nan)
-        y0, o0 = float(pdf[f"e{k}_y_in"].iloc[0]), float(pdf[f"e{k}_old_in"].iloc[0])
-        y, _, _ = _ewma(x, e.span, y0, o0)
-        pdf[e.target] = y
-        if e.sign_target:
-            pdf[e.sign_target] = _signs(y, y0)
-    return pdf.drop(columns=state_cols)
-
-
-def smooth_series_blocked(
-    df: DataFrame,
-    wilders: Sequence[Wilder] = (),
-    ewmas: Sequence[Ewma] = (),
-    keys: Sequence[str] = (SYMBOL,),
-    order: str = TIMESTAMP,
-    row_number: str = "rn",
-    block_rows: int = 1_000_000,
-) -> DataFrame:
-    """``smooth_series`` for series of any length: no Python group exceeds ``block_rows`` rows.
-
-    Needs the 1-based row number of each bar in its series (``row_number``).
-    Each block of ``block_rows`` rows is summarised as an affine map of its
-    starting state; a scan over the (small) table of block summaries gives
-    every block's starting state; each block is then folded exactly from it.
-    The first block starts from the true initial state, so series no longer
-    than one block get exactly the grouped result; later blocks start from a
-    state composed of the summaries, equal to the sequential value up to
-    rounding.  Blocks of one series go to different tasks.
-    """
-    from pyspark.sql import functions as F
-
-    from tickwise.functions.series import by_series
 
-    wilders, ewmas = tuple(wilders), tuple(ewmas)
-    if wilders and block_rows <= max(w.n for w in wilders):
-        raise ValueError("block_rows must exceed the Wilder length")
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    keys = list(keys)
-    blocked = by_series(df.withColumn(BLOCK, F.floor((F.col(row_number) - 1) / block_rows)), [*keys, BLOCK])
-    # Both the summary and the final pass read the blocks: checkpoint them once.
-    blocked = blocked.checkpoint()
-
-    fields = [StructField(c, df.schema[c].dataType, True) for c in keys] + [
-        StructField(BLOCK, blocked.schema[BLOCK].dataType, True)
-    ]
-    summ = []
-    for k in range(len(wilders)):
-        summ += [StructField(f"w{k}_p", DoubleType()), StructField(f"w{k}_q", DoubleType())]
-    from pyspark.sql.types import BooleanType, LongType
-
-    for k in range(len(ewmas)):
-        summ += [StructField(f"e{k}_abs", BooleanType()), StructField(f"e{k}_j", LongType()),
-                 StructField(f"e{k}_x", DoubleType()), StructField(f"e{k}_p", DoubleType()),
-                 StructField(f"e{k}_q", DoubleType()), StructField(f"e{k}_old", DoubleType())]
-    summary_schema = StructType(fields + summ)
-    inputs = sorted({w.source for w in wilders} | {e.source for e in ewmas})
-
-    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = {c: pdf[c].iloc[0] for c in [*keys, BLOCK]}
-        row.update(_block_summary(pdf, order, wilders, ewmas))
-        return pd.DataFrame([row])
-
-    summaries = blocked.select(*keys, BLOCK, order, *inputs).groupBy(*keys, BLOCK).applyInPandas(
-        summarize, summary_schema
-    )
-    state_fields = [StructField(f"w{k}_in", DoubleType()) for k in range(len(wilders))]
-    for k in range(len(ewmas)):
-        state_fields += [StructField(f"e{k}_y_in", DoubleType()), StructField(f"e{k}_old_in", DoubleType())]
-    state_schema = StructType(fields + state_fields)
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _scan_blocks(pdf, wilders, ewmas)[[f.name for f in state_schema.fields]]
-
-    starts = summaries.groupBy(*keys).applyInPandas(scan, state_schema)
-    state_cols = [f.name for f in state_fields]
-    added = [w.target for w in wilders]
-    for e in ewmas:
-        added += [e.target] + ([e.sign_target] if e.sign_target else [])
-    joined = blocked.join(starts, [*keys, BLOCK])
-    out_schema = StructType(
-        [f for f in joined.schema.fields if f.name not in state_cols]
-        + [StructField(c, DoubleType(), True) for c in added]
-    )
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _fold_from(pdf, order, wilders, ewmas, state_cols)
-
-    return joined.groupBy(*keys, BLOCK).applyInPandas(fold, out_schema).drop(BLOCK)
+def resume_state(wilders: Sequence[Wilder], ewmas: Sequence[Ewma]) -> Column:
+    """The array by which ``smooth_series`` can go on after a row of its own output (more than ``n`` rows into the series)."""
+    return F.array(*(F.col(c) for s in (*wilders, *ewmas) for c in s.state))
