@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tickwise.functions.numeric import parse_decimal
+from tickwise.operators.frame import indicator_superset
 from tickwise.schema import PRICE_COLUMNS
 from tickwise.sources.candles import typed_candles
 from tickwise.sources.tables import read_table, table_path
@@ -20,8 +21,8 @@ def test_alerts_match_page_by_page_replay(spark):
     stored = read_table(spark, root, "bronze_candles")
     typed = typed_candles(stored)
     added_path, alerts_path = os.path.join(work, "added"), os.path.join(work, "alerts")
-    sa.entry_alert_stream(spark, table_path(root, "landed_pages"), stored, typed, added_path, alerts_path,
-                          os.path.join(work, "ck"))
+    sa.entry_alert_stream(spark, table_path(root, "landed_pages"), stored, added_path, alerts_path,
+                          os.path.join(work, "states"), os.path.join(work, "ck"))
     got = sorted(tuple(r) for r in spark.read.parquet(alerts_path).drop(si.BATCH).collect())
 
     added = spark.read.parquet(added_path).drop(si.BATCH)
@@ -29,7 +30,7 @@ def test_alerts_match_page_by_page_replay(spark):
     want = []
     for (p,) in added.select("page_id").distinct().orderBy("page_id").collect():
         series = typed.unionByName(parsed.where(F.col("page_id") <= p).drop("page_id"))
-        cand = sa.candidates(series, ["symbol"])
+        cand = sa.candidates(indicator_superset(series), ["symbol"])
         mine = parsed.where(F.col("page_id") == p).select("symbol", "timestamp")
         rows = cand.join(mine, ["symbol", "timestamp"]).where(F.col("candidate") != 0).collect()
         want += [(r.symbol, r.timestamp, p, r.close, r.candidate) for r in rows]

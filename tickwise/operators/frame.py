@@ -92,8 +92,20 @@ def _pairs(params: Sequence[StrategyParams]) -> list[tuple[int, int]]:
     return list(pairs)
 
 
+def superset_recurrences(params: Sequence[StrategyParams], resumable: bool = False) -> tuple[list[Wilder], list[Ewma]]:
+    """The recurrences of the indicator superset; ``resumable`` ones also put out what a later fold goes on from."""
+    n = params[0].rsi_len
+    lens = sorted({p.vsa_len for p in params})
+
+    def ewma(source: str, target: str, span: int, sign: str | None = None) -> Ewma:
+        return Ewma(source, target, span, sign, f"{target}_weight" if resumable else None)
+
+    return ([Wilder("gain", "avg_gain", n), Wilder("loss", "avg_loss", n)],
+            [ewma(f"health{v}", f"hs{v}", v) for v in lens] + [ewma("close", f"cewm{2 * v}", 2 * v, f"td{2 * v}") for v in lens])
+
+
 def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEFAULT_PARAMS,),
-                       keys: Sequence[str] = (SYMBOL,)) -> DataFrame:
+                       keys: Sequence[str] = (SYMBOL,), resume: str | None = None) -> DataFrame:
     """Bars with the indicators of every given parameter set.
 
     Window pass (one exchange by series, one sort): row number, ``sma{L}``,
@@ -101,6 +113,9 @@ def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEF
     loss, spread, and per volume spread length the two scores and health.
     Recurrence pass: Wilder averages and RSI, ``hs{v}`` (health span v),
     ``cewm{2v}`` and ``td{2v}`` (close average and its trend sign).
+
+    Series may go on from an earlier pass: ``resume`` names a column with the recurrences' state on the last bar that
+    pass saw (see ``smooth_series``). Such a series starts early enough before that bar for the windows to be full.
     """
     keys = list(keys)
     w = series_window(keys)
@@ -111,7 +126,8 @@ def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEF
     if len(rsi_lens) != 1:
         raise ValueError("all parameter sets must share one RSI length")
     # Only the columns the chain reads go through the window passes.
-    narrow = typed.select(*keys, TIMESTAMP, "close", "volume", (F.col("high") - F.col("low")).alias("spread"))
+    narrow = typed.select(*keys, TIMESTAMP, "close", "volume", (F.col("high") - F.col("low")).alias("spread"),
+                          *([resume] if resume else []))
     # Pass 1: lags, running counts and exact running sums of the raw columns.
     base = with_frame_counts(narrow, ["close", "spread", "volume"], keys, summed=["close"]).withColumn(
         "change", F.col("close") - F.lag("close").over(w)
@@ -136,11 +152,8 @@ def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEF
     # Pass 3: only lags of the flags, over rows that are in order already.
     stage = stage.withColumns({f"cross_{a}_{b}": F.col(f"flag_{a}_{b}") - F.lag(f"flag_{a}_{b}").over(w) for a, b in pairs})
     stage = stage.withColumns({f"health{v}": (F.col(f"sz{v}") + F.col(f"vz{v}")) / SQRT2 for v in vsa_lens})
-    n = rsi_lens[0]
-    ewmas = [Ewma(f"health{v}", f"hs{v}", v) for v in vsa_lens]
-    ewmas += [Ewma("close", f"cewm{2 * v}", 2 * v, sign_target=f"td{2 * v}") for v in vsa_lens]
-    wilders = [Wilder("gain", "avg_gain", n), Wilder("loss", "avg_loss", n)]
-    smoothed = smooth_series(stage, wilders=wilders, ewmas=ewmas, keys=keys)
+    wilders, ewmas = superset_recurrences(params, resumable=resume is not None)
+    smoothed = smooth_series(stage, wilders, ewmas, keys, resume=resume)
     return smoothed.withColumn("rsi", rsi_from_averages())
 
 

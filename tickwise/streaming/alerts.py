@@ -8,79 +8,94 @@ later page of the batch inserted an earlier bar of the symbol, so:
 
 * most bars are judged once, on the batch's final series;
 * a bar followed by such a late insert is judged on the series version of
-  its page (stored rows plus rows of pages up to it, up to its time), one
-  version per (symbol, page) that needs it.
+  its page (rows of pages up to it, up to its time), one version per
+  (symbol, page) that needs it.
 
-Alerts of a batch are written to its own ``batch_id=`` folder, so a replayed
+Both kinds of series go on from the symbol's state (``tickwise.streaming.state``), so they start shortly before the
+batch's first bar. Alerts of a batch are written to its own ``batch_id=`` folder, so a replayed
 batch rewrites the same alerts and a restart emits none twice.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.frame import DEFAULT_PARAMS, indicator_superset, strategy_frame
+from tickwise.functions.numeric import parse_decimal
+from tickwise.operators.frame import strategy_frame
 from tickwise.operators.strategy import entry_signals
 from tickwise.schema import PRICE_COLUMNS, SYMBOL, TIMESTAMP
-from tickwise.functions.numeric import parse_decimal
+from tickwise.sources.candles import typed_candles
 from tickwise.streaming import ingest as si
+from tickwise.streaming import state as st
+
+
+def typed_bars(added: DataFrame) -> DataFrame:
+    """Added rows with their numbers parsed, and the page that added them."""
+    return added.select(SYMBOL, TIMESTAMP, *[parse_decimal(c).alias(c) for c in PRICE_COLUMNS], "page_id")
+
 
-STORED_PAGE = -1
+def stored_bars(stored: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The typed candles of some symbols, without a page."""
+    return typed_candles(stored.join(symbols, SYMBOL, "left_semi")).withColumn("page_id", F.lit(None).cast("bigint"))
 
 
-def candidates(series: DataFrame, keys: list[str]) -> DataFrame:
-    """Default-strategy candidate of every bar of each series (``keys``)."""
-    frame = strategy_frame(indicator_superset(series, (DEFAULT_PARAMS,), keys), (DEFAULT_PARAMS,), keys)
-    return entry_signals(frame).select(*keys, TIMESTAMP, "close", "candidate")
+def added_until(spark: SparkSession, added_path: str, batch_id: int) -> DataFrame:
+    """All rows that the stream added up to a batch."""
+    return si.read_added(spark, added_path).where(F.col(si.BATCH) <= batch_id).drop(si.BATCH)
 
 
-def alerts_of_batch(stored_typed: DataFrame, added_all: DataFrame, new: DataFrame) -> DataFrame:
-    """Alerts for ``new`` bars (with ``page_id``) given every added row so far (with ``page_id``)."""
-    touched = new.select(SYMBOL).distinct()
-    cols = [SYMBOL, TIMESTAMP, *PRICE_COLUMNS]
-    added_typed = added_all.select(SYMBOL, TIMESTAMP, *[parse_decimal(c).alias(c) for c in PRICE_COLUMNS], "page_id")
-    series = stored_typed.join(touched, SYMBOL, "left_semi").select(*cols).withColumn(
-        "page_id", F.lit(STORED_PAGE).cast("bigint")
-    ).unionByName(added_typed.join(touched, SYMBOL, "left_semi"))
+def candidates(bars: DataFrame, keys: list[str]) -> DataFrame:
+    """Default-strategy candidate of every bar with indicators."""
+    return entry_signals(strategy_frame(bars, keys=keys)).select(*keys, TIMESTAMP, "close", "candidate")
 
+
+def page_versions(series: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new bars to judge on the final series, and a series of its own for every page whose bars come too late for that.
+
+    Versions have the page as ``version``, and hold the rows of pages up to it, up to its last bar.
+    """
     # Earliest bar time inserted by any later page, per (symbol, page) of the batch.
     per_page = new.groupBy(SYMBOL, "page_id").agg(F.min(TIMESTAMP).alias("_page_min"))
     later = Window.partitionBy(SYMBOL).orderBy(F.col("page_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    per_page = per_page.withColumn("_later_min", F.min("_page_min").over(later))
-    judged = new.select(SYMBOL, TIMESTAMP, "page_id").join(per_page.select(SYMBOL, "page_id", "_later_min"),
-                                                          [SYMBOL, "page_id"])
-    affected = F.col("_later_min").isNotNull() & (F.col("_later_min") < F.col(TIMESTAMP))
-
-    plain = judged.where(~affected).select(SYMBOL, TIMESTAMP, "page_id")
-    final = candidates(series.drop("page_id"), [SYMBOL])
-    out_plain = final.join(plain, [SYMBOL, TIMESTAMP])
-
-    late = judged.where(affected).select(SYMBOL, TIMESTAMP, F.col("page_id").alias("_v"))
-    versions = late.groupBy(SYMBOL, "_v").agg(F.max(TIMESTAMP).alias("_upto"))
+    per_page = per_page.withColumn("_later_min", F.min("_page_min").over(later)).drop("_page_min")
+    judged = new.select(SYMBOL, TIMESTAMP, "page_id").join(per_page, [SYMBOL, "page_id"])
+    late = F.coalesce(F.col("_later_min") < F.col(TIMESTAMP), F.lit(False))
+    plain = judged.where(~late).select(SYMBOL, TIMESTAMP, "page_id")
+    versions = judged.where(late).groupBy(SYMBOL, F.col("page_id").alias("version")).agg(F.max(TIMESTAMP).alias("_upto"))
     rows = series.join(versions, SYMBOL).where(
-        (F.col("page_id") <= F.col("_v")) & (F.col(TIMESTAMP) <= F.col("_upto"))
-    ).drop("page_id", "_upto")
-    out_late = candidates(rows, [SYMBOL, "_v"]).join(late, [SYMBOL, "_v", TIMESTAMP]).withColumnRenamed(
-        "_v", "page_id"
-    )
-    both = out_plain.select(SYMBOL, TIMESTAMP, "page_id", "close", "candidate").unionByName(
-        out_late.select(SYMBOL, TIMESTAMP, "page_id", "close", "candidate")
-    )
+        (F.col("page_id").isNull() | (F.col("page_id") <= F.col("version"))) & (F.col(TIMESTAMP) <= F.col("_upto")))
+    return plain, rows.drop("_upto")
+
+
+def alerts_of_batch(bars: DataFrame, series: DataFrame, new: DataFrame) -> DataFrame:
+    """Alerts for ``new`` bars, given the batch's live ``series`` and their indicators, ``bars``."""
+    plain, versions = page_versions(series, new)
+    final = candidates(bars, st.SERIES).join(plain, [SYMBOL, TIMESTAMP])
+    keys = [*st.SERIES, "version"]
+    own = new.select(SYMBOL, TIMESTAMP, F.col("page_id").alias("version"))
+    early = candidates(st.live_indicators(versions, keys), keys).join(own, [SYMBOL, TIMESTAMP, "version"])
+    columns = [SYMBOL, TIMESTAMP, "page_id", "close", "candidate"]
+    both = final.select(*columns).unionByName(early.withColumnRenamed("version", "page_id").select(*columns))
     return both.where(F.col("candidate") != 0).select(
         SYMBOL, TIMESTAMP, F.col("page_id").alias("alert_page_id"), "close", F.col("candidate").cast("int")
     )
 
 
-def entry_alert_stream(spark: SparkSession, pages_path: str, stored: DataFrame, stored_typed: DataFrame,
-                       added_path: str, alerts_path: str, checkpoint: str, max_files: int | None = None) -> None:
+def entry_alert_stream(spark: SparkSession, pages_path: str, stored: DataFrame, added_path: str, alerts_path: str,
+                       states_path: str, checkpoint: str, max_files: int | None = None) -> None:
     """Streams pages into ``added_path`` and writes each batch's alerts under ``alerts_path``."""
 
-    def on_batch(new: DataFrame, batch_id: int) -> None:
-        added_all = spark.read.parquet(added_path).where(F.col(si.BATCH) <= batch_id).drop(si.BATCH)
-        alerts = alerts_of_batch(stored_typed, added_all, new)
-        alerts.write.mode("overwrite").parquet(os.path.join(alerts_path, f"{si.BATCH}={batch_id}"))
+    def on_batch(added_now: DataFrame, batch_id: int) -> None:
+        def history(symbols: DataFrame) -> DataFrame:
+            added = added_until(spark, added_path, batch_id).join(symbols, SYMBOL, "left_semi")
+            return stored_bars(stored, symbols).unionByName(typed_bars(added))
+
+        new = typed_bars(added_now)
+        known = st.known_states(spark, states_path, new, batch_id)
+        series = st.live_series(known, new, history)
+        bars = st.live_indicators(series, st.SERIES).checkpoint()
+        st.write_batch(alerts_of_batch(bars, series, new), alerts_path, batch_id)
+        st.write_batch(st.states_after(bars), states_path, batch_id)
 
     si.stream_ingest(spark, pages_path, stored, added_path, checkpoint, max_files=max_files, on_batch=on_batch)

@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickwise.schema import BRONZE_CANDLES, LANDED_PAGES, SYMBOL, TIMESTAMP
 from tickwise.session import path_exists
@@ -22,6 +23,12 @@ from tickwise.sources.loading import as_bronze
 from tickwise.sources.pages import earliest_page, landed_bars
 
 BATCH = "batch_id"
+ADDED_ROWS = StructType([*BRONZE_CANDLES.fields, StructField("page_id", LongType())])
+
+
+def read_added(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that a stream added under ``path``, with their page and batch."""
+    return spark.read.schema(StructType([*ADDED_ROWS.fields, StructField(BATCH, LongType())])).parquet(path)
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -47,7 +54,7 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     """Rows written by batches before ``batch_id`` (partition-pruned), or None if there are none."""
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).where(F.col(BATCH) < batch_id)
+    return read_added(spark, path).where(F.col(BATCH) < batch_id)
 
 
 def _stored_keys_in_range(stored: DataFrame, bars: DataFrame) -> DataFrame:
@@ -59,13 +66,8 @@ def _stored_keys_in_range(stored: DataFrame, bars: DataFrame) -> DataFrame:
     return keys.where((F.col(TIMESTAMP) >= F.lit(lo)) & (F.col(TIMESTAMP) <= F.lit(hi)))
 
 
-def new_bars_of_batch(spark: SparkSession, batch: DataFrame, stored: DataFrame, out_path: str,
-                      batch_id: int, interval: str = "1h") -> DataFrame:
-    """Bars of this batch's pages whose key is neither stored nor added by an earlier batch.
-
-    Within the batch, the first arrival (lowest page_id) of a key wins.
-    """
-    bars = earliest_page(landed_bars(batch, interval)).persist()
+def new_bars_of_batch(spark: SparkSession, bars: DataFrame, stored: DataFrame, out_path: str, batch_id: int) -> DataFrame:
+    """Those of a batch's bars whose key is neither stored nor added by an earlier batch."""
     known = _stored_keys_in_range(stored, bars)
     prev = earlier_batches(spark, out_path, batch_id)
     if prev is not None:
@@ -90,12 +92,15 @@ def stream_ingest(spark: SparkSession, pages_path: str, stored: DataFrame, out_p
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = new_bars_of_batch(spark, batch, stored, out_path, batch_id)
-        rows = new.select(*[F.col(f.name).cast(f.dataType) for f in BRONZE_CANDLES.fields], "page_id")
+        # Of a key that the batch brings several times, the first arrival (lowest page_id) counts.
+        bars = earliest_page(landed_bars(batch)).persist()
+        new = new_bars_of_batch(spark, bars, stored, out_path, batch_id)
         target = os.path.join(out_path, f"{BATCH}={batch_id}")
-        rows.write.mode("overwrite").parquet(target)
-        if on_batch is not None:
-            on_batch(spark.read.parquet(target), batch_id)
+        new.select(*[F.col(f.name).cast(f.dataType) for f in ADDED_ROWS.fields]).write.mode("overwrite").parquet(target)
+        bars.unpersist()
+        added = spark.read.schema(ADDED_ROWS).parquet(target)
+        if on_batch is not None and not added.isEmpty():
+            on_batch(added, batch_id)
 
     run_stream(spark, page_stream(spark, pages_path, max_files), checkpoint, handle)
 
@@ -104,7 +109,7 @@ def added_rows(spark: SparkSession, out_path: str) -> DataFrame:
     """All rows added by the stream so far, in the bronze schema."""
     if not path_exists(spark, out_path):
         return spark.createDataFrame([], BRONZE_CANDLES)
-    return as_bronze(spark.read.parquet(out_path))
+    return as_bronze(read_added(spark, out_path))
 
 
 def page_facts(batch: DataFrame, interval: str = "1h") -> tuple[DataFrame, DataFrame]:

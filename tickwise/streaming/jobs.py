@@ -8,17 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickwise.plans.backtest import backtest_bars
+from tickwise.operators.frame import strategy_frame
+from tickwise.operators.ledger import DEFAULT_CAPITAL, positions
+from tickwise.operators.strategy import entry_signals
 from tickwise.plans.common import bronze
 from tickwise.schema import SYMBOL, TIMESTAMP
-from tickwise.session import Workspace, path_exists
-from tickwise.sources.candles import coerce_types, typed_candles
+from tickwise.session import Workspace
 from tickwise.sources.tables import table_path
 from tickwise.streaming import alerts as sa
 from tickwise.streaming import ingest as si
-
-CAPITAL = 10000.0
+from tickwise.streaming import state as st
 
 
 def stream_ingest(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
@@ -37,50 +38,59 @@ def stream_load_summary(spark: SparkSession, root: str, run: str | None = None)
     return si.load_summary_of_state(spark, state)
 
 
-def signals_of_series(series: DataFrame) -> DataFrame:
-    """Regime, candidate and position of every bar of the given typed series."""
-    return backtest_bars(series, capital=CAPITAL).bars.select(
-        SYMBOL, TIMESTAMP, "close", "regime", "candidate", "position"
-    )
+LIVE_SIGNALS = (StructType().add(SYMBOL, "string").add(TIMESTAMP, "timestamp").add("close", "double").add("regime", "integer")
+                .add("candidate", "integer").add("position", "integer"))
+ENTRY_ALERTS = (StructType().add(SYMBOL, "string").add(TIMESTAMP, "timestamp").add("alert_page_id", "long").add("close", "double")
+                .add("candidate", "integer"))
 
 
-def live_signals(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+def live_signals(spark: SparkSession, root: str, run: str | None = None, capital: float = DEFAULT_CAPITAL) -> DataFrame:
     """Signals and positions kept current for every bar the stream adds.
 
-    After each micro-batch, the symbols it touched are recomputed over their
-    whole stored series (typed candles plus added bars) and their partition
-    of the signal table is replaced, so the table always reflects the latest
-    series of each symbol, late bars in their time place.
+    Each micro-batch continues the symbols it touches from their stored state (see ``tickwise.streaming.state``). A bar
+    that arrives late has its symbol rebuilt from all of its bars, and the signals of all its added bars are replaced.
     """
     ws = Workspace(spark, run=run)
-    out, signals = ws.path("stream_added"), ws.path("live_signals")
+    out, states, signals = ws.path("stream_added"), ws.path("states"), ws.path("live_signals")
     stored = bronze(spark, root)
-    base = typed_candles(stored)
 
     def refresh(added_now: DataFrame, batch_id: int) -> None:
-        touched = added_now.select(SYMBOL).distinct()
-        added = coerce_types(si.added_rows(spark, out)).select(*base.columns)
-        series = base.unionByName(added).join(touched, SYMBOL, "left_semi")
-        sig = signals_of_series(series).join(added.select(SYMBOL, TIMESTAMP), [SYMBOL, TIMESTAMP], "left_semi")
-        (sig.withColumn("_part", F.col(SYMBOL)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_part").parquet(signals))
+        def added(symbols: DataFrame) -> DataFrame:
+            return sa.typed_bars(sa.added_until(spark, out, batch_id).join(symbols, SYMBOL, "left_semi"))
+
+        new = sa.typed_bars(added_now)
+        known = st.known_states(spark, states, new, batch_id)
+        series = st.live_series(known, new, lambda symbols: sa.stored_bars(stored, symbols).unionByName(added(symbols)))
+        bars = st.live_indicators(series, st.SERIES).checkpoint()
+        judged = live_positions(bars, known, capital).checkpoint()
+        # A symbol that goes on has signals for its new bars; a rebuilt one for all bars ever added.
+        rebuilt = known.where(F.col(st.SINCE).isNull()).select(SYMBOL)
+        keys = new.select(SYMBOL, TIMESTAMP).unionByName(added(rebuilt).select(SYMBOL, TIMESTAMP)).distinct()
+        st.write_batch(judged.join(keys, [SYMBOL, TIMESTAMP], "left_semi").select(*LIVE_SIGNALS.names), signals, batch_id)
+        held = judged.groupBy(SYMBOL).agg(F.max_by(F.struct("position", "entry_price", "entry_ts"), TIMESTAMP).alias("_held"))
+        st.write_batch(st.states_after(bars, held.select(SYMBOL, "_held.*")), states, batch_id)
+
+    si.stream_ingest(spark, table_path(root, "landed_pages"), stored, out, ws.path("_checkpoint"), on_batch=refresh)
+    return st.latest_versions(spark, signals, LIVE_SIGNALS, [SYMBOL, TIMESTAMP])
 
-    si.stream_ingest(spark, table_path(root, "landed_pages"), stored, out, ws.path("_checkpoint"),
-                     on_batch=refresh)
-    if not path_exists(spark, signals):
-        return signals_of_series(base.limit(0))
-    return spark.read.parquet(signals).drop("_part")
 
+def live_positions(bars: DataFrame, known: DataFrame, capital: float) -> DataFrame:
+    """Regime, candidate and position of the bars that no earlier batch judged.
+
+    An open position is carried on as one bar that opens it again, at its own time and price.
+    """
+    signals = entry_signals(strategy_frame(bars, keys=st.SERIES)).select(*st.SERIES, TIMESTAMP, "close", "regime", "candidate")
+    is_new = F.col(st.SINCE).isNull() | (F.col(TIMESTAMP) > F.col(st.SINCE))
+    side = F.col("position")
+    opened = known.where(side != 0).select(*st.SERIES, F.col("entry_ts").alias(TIMESTAMP), F.col("entry_price").alias("close"),
+                                           side.alias("regime"), side.alias("candidate"))
+    return positions(signals.where(is_new).unionByName(opened), capital, st.SERIES).where(is_new)
 
 
 def entry_alerts(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Alerts for streamed bars that are entry candidates when their page arrives."""
     ws = Workspace(spark, run=run)
-    stored = bronze(spark, root)
-    added, alerts = ws.path("stream_added"), ws.path("entry_alerts")
-    sa.entry_alert_stream(spark, table_path(root, "landed_pages"), stored, typed_candles(stored), added, alerts,
-                          ws.path("_checkpoint"))
-    if not path_exists(spark, alerts):
-        return spark.createDataFrame([], "symbol string, timestamp timestamp, alert_page_id bigint, close double, "
-                                         "candidate int")
-    return spark.read.parquet(alerts).drop(si.BATCH)
+    alerts = ws.path("entry_alerts")
+    sa.entry_alert_stream(spark, table_path(root, "landed_pages"), bronze(spark, root), ws.path("stream_added"), alerts,
+                          ws.path("states"), ws.path("_checkpoint"))
+    return st.latest_versions(spark, alerts, ENTRY_ALERTS, [SYMBOL, TIMESTAMP])
