@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tickwise.schema import SYMBOL, TIMESTAMP, TYPED_CANDLES
 from tickwise.session import Workspace, path_exists
@@ -15,6 +15,7 @@ from tickwise.sources import pages as pg
 from tickwise.sources.candles import candle_scan as scan_symbols
 from tickwise.sources.candles import candle_validation as validate
 from tickwise.sources.candles import coerce_types as coerce
+from tickwise.sources.candles import resample_candles as resample
 from tickwise.sources.candles import typed_candles as build_typed
 from tickwise.sources.tables import read_table
 from tickwise.plans.common import bronze, typed
@@ -76,22 +77,61 @@ def incremental_rows(stored: DataFrame, pages: DataFrame, end: dt.datetime | Non
     return pg.freshest(bars)
 
 
-def incremental_load(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
-    """Appends landed bars newer than each symbol's mark; returns exactly the rows appended now.
+def candle_table(spark: SparkSession, root: str, table: str | None) -> str:
+    """The path of the candle table to load into: ``table``, or one for this run. An absent one starts with the stored candles."""
+    table = table or Workspace(spark).path("bronze_candles")
+    if not path_exists(spark, table):
+        ld.append_candles(bronze(spark, root), table)
+    return table
 
-    The stored table is the source candle table plus the rows that earlier calls with the same ``run``
-    appended, so a second call appends nothing. Without ``run``, each call starts a load of its own.
+
+def incremental_load(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Appends landed bars newer than each symbol's last stored one to the candle table; returns exactly the rows appended now.
+
+    A later call on the same ``table`` goes on from what it holds (see ``candle_table``), so a second one adds nothing.
     """
-    ws = Workspace(spark, run=run)
-    appended = ws.path("appended")
-    stored = bronze(spark, root)
-    if ws.exists("appended"):
-        stored = stored.unionByName(ld.read_candles(spark, appended))
-    new = ws.write(incremental_rows(stored, _pages(spark, root)), f"batch_{uuid.uuid4().hex}")
-    ld.append_candles(new, appended)
+    table = candle_table(spark, root, table)
+    # Written first, because the rows are computed from the table they are appended to.
+    new = Workspace(spark).write(incremental_rows(ld.read_candles(spark, table), _pages(spark, root)), "appended")
+    ld.append_candles(new, table)
     return new
 
 
+def catch_up_load(spark: SparkSession, root: str, table: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Brings every requested symbol up to its end, and reports what the candle table then holds of it.
+
+    A symbol goes on after its last stored bar; one without bars starts at its earliest request. Later calls on the same
+    ``table`` go on from what it holds (see ``candle_table``). Malformed pages and bars are written to ``quarantine``.
+    """
+    ws = Workspace(spark)
+    table = candle_table(spark, root, table)
+    pages = _pages(spark, root).where(F.col("interval") == INTERVAL)
+    pg.page_faults(pages).write.mode("overwrite").parquet(quarantine or ws.path("quarantine"))
+    ranges = ld.wanted_ranges(read_table(spark, root, "load_requests"), INTERVAL)
+    marks = ld.high_water_mark(ld.read_candles(spark, table))
+    new = ws.write(pg.freshest(ld.bars_to_catch_up(pg.landed_bars(pages, INTERVAL), ranges, marks)), "appended")
+    ld.append_candles(new, table)
+    return ld.range_report(ranges, ld.read_candles(spark, table))
+
+
+def page_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every malformed landed page and bar with the reason; the written table also has their payload and fields."""
+    return Workspace(spark).write(pg.page_faults(_pages(spark, root)), "quarantine").select("page_id", "pos", "symbol", "reason")
+
+
+def candle_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Finished landed bars that the candle table lacks, or holds half-formed or since restated."""
+    landed = pg.landed_bars(_pages(spark, root), INTERVAL)
+    finished = landed.where(F.col("fetched_at") >= F.col(TIMESTAMP) + F.expr("INTERVAL 1 HOUR"))
+    return ld.reconcile(ld.landed_as_typed(pg.freshest(finished)), bronze(spark, root))
+
+
+def resample_candles(spark: SparkSession, root: str, intervals: tuple[str, ...] = ("4h", "1d")) -> DataFrame:
+    """4-hour and daily candles of every symbol."""
+    return resample(build_typed(bronze(spark, root)), intervals).select(
+        SYMBOL, "interval", TIMESTAMP, "open", "high", "low", "close", "volume", "bar_count")
+
+
 def candle_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merges landed 1h bars into the typed candle table; landed versions replace stored ones.
 
@@ -104,7 +144,12 @@ def candle_upsert(spark: SparkSession, root: str) -> DataFrame:
     path = ws.path("typed_candles")
     write_typed(typed(spark, root), path)
     merge_landed(spark, _pages(spark, root), path)
-    return spark.read.parquet(path).select(*[f.name for f in TYPED_CANDLES.fields])
+    return read_typed(spark, path).select(*TYPED_CANDLES.names)
+
+
+def read_typed(spark: SparkSession, path: str) -> DataFrame:
+    """Typed candles with their ``bar_month``; none if nothing was written yet."""
+    return spark.read.schema(StructType([*TYPED_CANDLES.fields, StructField("bar_month", DateType())])).parquet(path)
 
 
 def bar_month(ts: str = TIMESTAMP):
@@ -114,17 +159,18 @@ def bar_month(ts: str = TIMESTAMP):
 
 def write_typed(t: DataFrame, path: str) -> None:
     """Writes typed candles partitioned by bar month."""
-    t.withColumn("bar_month", bar_month()).write.mode("overwrite").partitionBy("bar_month").parquet(path)
+    (t.withColumn("bar_month", bar_month()).hint("rebalance", "bar_month").write.mode("overwrite")
+     .partitionBy("bar_month").parquet(path))
 
 
 def merge_landed(spark: SparkSession, pages: DataFrame, path: str) -> None:
     """Upserts the freshest landed bars into the typed table at ``path``; idempotent."""
     landed = ld.landed_as_typed(pg.freshest(pg.landed_bars(pages, INTERVAL))).withColumn("bar_month", bar_month())
-    stored = spark.read.parquet(path)
+    stored = read_typed(spark, path)
     touched = landed.select("bar_month").distinct()
     affected = stored.join(touched, "bar_month", "left_semi")
     merged = ld.upsert_typed(affected, landed).withColumn("bar_month", bar_month()).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", "bar_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bar_month").parquet(path))
 
 

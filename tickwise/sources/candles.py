@@ -50,6 +50,29 @@ def typed_candles(bronze: DataFrame) -> DataFrame:
     return dedupe_bars(coerce_types(bronze))
 
 
+# Bar intervals and their length in seconds; periods are aligned to midnight UTC.
+INTERVAL_SECONDS = {"1h": 3600, "4h": 4 * 3600, "1d": 24 * 3600}
+
+
+def resample_candles(typed: DataFrame, intervals: Sequence[str] = ("4h", "1d")) -> DataFrame:
+    """Candles of longer intervals: one row per symbol, ``interval`` and period with at least one bar.
+
+    The open is the period's first one and the close its last, skipping NULLs; ``bar_count`` tells incomplete periods.
+    Every bar is sent to all intervals at once, and partial aggregates are all that is shuffled.
+    """
+    time = F.unix_seconds(TIMESTAMP)
+    periods = F.array(*[F.struct(F.lit(i).alias("interval"), F.timestamp_seconds(time - F.pmod(time, F.lit(INTERVAL_SECONDS[i]))).alias("period"))
+                        for i in intervals])
+    bars = typed.select("*", F.inline(periods))
+
+    def at_value(pick, column: str) -> F.Column:
+        return pick(column, F.when(F.col(column).isNotNull(), F.col(TIMESTAMP))).alias(column)
+
+    return bars.groupBy(SYMBOL, "interval", F.col("period").alias(TIMESTAMP)).agg(
+        at_value(F.min_by, "open"), F.max("high").alias("high"), F.min("low").alias("low"), at_value(F.max_by, "close"),
+        F.sum("volume").alias("volume"), F.count("*").alias("bar_count"))
+
+
 # Reasons a stored row is quarantined, checked in this order.
 BAD_NUMBER = "bad_number"
 HIGH_BELOW_LOW = "high_below_low"

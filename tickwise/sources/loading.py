@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.schema import BRONZE_CANDLES, PRICE_COLUMNS, SYMBOL, TIMESTAMP
-from tickwise.sources.candles import coerce_types
+from tickwise.sources.candles import coerce_types, dedupe_bars
 
 BRONZE_COLUMNS = [f.name for f in BRONZE_CANDLES.fields]
 PAGE_LIMIT = 1000
@@ -61,6 +61,33 @@ def in_requests(bars: DataFrame, requests: DataFrame, interval: str = "1h") -> D
     return bars.join(r, cond, "left_semi")
 
 
+def wanted_ranges(requests: DataFrame, interval: str = "1h") -> DataFrame:
+    """One row for every requested symbol: its earliest ``start_at`` and latest ``end_at``, NULL if one is open."""
+    def bound(column: str, pick) -> F.Column:
+        return F.when(F.count(column) == F.count("*"), pick(column)).alias(column)
+
+    return requests.where(F.col("interval") == interval).groupBy(SYMBOL).agg(bound("start_at", F.min), bound("end_at", F.max))
+
+
+def bars_to_catch_up(bars: DataFrame, ranges: DataFrame, marks: DataFrame) -> DataFrame:
+    """Landed bars that a symbol lacks up to its end: those after its last stored bar, or from its start if none is stored."""
+    bounds = ranges.join(marks.select(SYMBOL, "last_timestamp"), SYMBOL, "left")
+    time = F.col(TIMESTAMP)
+    after = F.when(F.col("last_timestamp").isNotNull(), time > F.col("last_timestamp")).otherwise(
+        F.col("start_at").isNull() | (time >= F.col("start_at")))
+    wanted = bars.join(bounds, SYMBOL).where(after & (F.col("end_at").isNull() | (time <= F.col("end_at"))))
+    return wanted.drop("start_at", "end_at", "last_timestamp")
+
+
+def range_report(ranges: DataFrame, stored: DataFrame) -> DataFrame:
+    """What the candle table holds of every requested symbol, and whether it has reached the wanted end."""
+    held = load_summary(stored.join(ranges.select(SYMBOL), SYMBOL, "left_semi"))
+    last, end = F.col("last_timestamp"), F.col("end_at")
+    return ranges.join(held, SYMBOL, "left").select(
+        SYMBOL, "end_at", F.coalesce("bar_count", F.lit(0)).cast("bigint").alias("bar_count"), "first_timestamp", "last_timestamp",
+        F.when(end.isNotNull(), F.coalesce(last >= end, F.lit(False))).alias("reached_end"))
+
+
 def newer_than_marks(bars: DataFrame, marks: DataFrame, end: dt.datetime | None) -> DataFrame:
     """Bars later than their symbol's mark (any time without one) and at or before ``end``.
 
@@ -123,6 +150,23 @@ def candle_range_page(requests: DataFrame, typed: DataFrame, limit: int = PAGE_L
     )
 
 
+def reconcile(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Landed bars that the candle table lacks or holds with other values, with the landed values.
+
+    ``landed`` has finished bars, ``stored`` stored rows. Bars later than their symbol's last stored one are no finding:
+    they are still to be loaded. ``status`` is 'missing', or 'differs' with the differing ``fields``; a value that is NULL
+    in the landed bar never differs.
+    """
+    marks = high_water_mark(stored).select(SYMBOL, F.col("last_timestamp").alias("_last"))
+    due = landed.join(marks, SYMBOL).where(F.col(TIMESTAMP) <= F.col("_last"))
+    candles = dedupe_bars(coerce_types(stored)).select(
+        SYMBOL, TIMESTAMP, F.lit(True).alias("_stored"), *[F.col(c).alias(f"_{c}") for c in PRICE_COLUMNS])
+    both = due.join(candles, [SYMBOL, TIMESTAMP], "left")
+    differing = F.array(*[F.when(F.col("_stored") & F.col(c).isNotNull() & ~F.col(c).eqNullSafe(F.col(f"_{c}")), c) for c in PRICE_COLUMNS])
+    found = both.withColumn("fields", F.array_compact(differing)).where(F.col("_stored").isNull() | (F.size("fields") > 0))
+    return found.select(SYMBOL, TIMESTAMP, F.when(F.col("_stored"), "differs").otherwise("missing").alias("status"), "fields", *PRICE_COLUMNS)
+
+
 def load_summary(bronze: DataFrame) -> DataFrame:
     """Per symbol: rows, distinct bar times, first and last bar time.
 
