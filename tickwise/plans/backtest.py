@@ -38,6 +38,11 @@ def event_bars(signals: DataFrame) -> DataFrame:
     return signals.where(c.isNull() | (c != 0) | (F.col("candidate") != 0))
 
 
+def default_signals(typed: DataFrame) -> DataFrame:
+    """Every bar with the default strategy's indicators, layers and candidate."""
+    return entry_signals(strategy_frame(indicator_superset(typed)))
+
+
 def backtest_bars(typed: DataFrame, params: Sequence[StrategyParams] = (DEFAULT_PARAMS,),
                   capital: float = DEFAULT_CAPITAL, explode: bool | None = None,
                   events_only: bool = False) -> BacktestBars:

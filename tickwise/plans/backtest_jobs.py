@@ -47,7 +47,8 @@ def equity_curve(spark: SparkSession, root: str) -> DataFrame:
 def _stats(spark, root) -> DataFrame:
     t = typed(spark, root)
     bars = backtest_bars(t, capital=CAPITAL, events_only=True).bars
-    return m.per_series_statistics(t, closed_trade_rows(bars, ["symbol"]), CAPITAL)
+    # Every stored symbol has typed bars, so listing symbols needs no typing.
+    return m.per_series_statistics(bronze(spark, root), closed_trade_rows(bars, ["symbol"]), CAPITAL)
 
 
 def final_cash(spark: SparkSession, root: str) -> DataFrame:

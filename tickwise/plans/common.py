@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.functions.series import by_series
+from tickwise.schema import SYMBOL
 from tickwise.sources.candles import typed_candles
 from tickwise.sources.tables import read_table
 
@@ -14,6 +18,12 @@ def bronze(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bronze_candles")
 
 
-def typed(spark: SparkSession, root: str) -> DataFrame:
-    """Typed, deduplicated candles built from the stored table, partitioned by symbol."""
-    return by_series(typed_candles(bronze(spark, root)))
+def typed(spark: SparkSession, root: str, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Typed, deduplicated candles built from the stored table, partitioned by symbol.
+
+    ``symbols`` keeps those symbols only, all by default; the filter reaches the scan.
+    """
+    stored = bronze(spark, root)
+    if symbols is not None:
+        stored = stored.where(F.col(SYMBOL).isin(list(symbols)))
+    return by_series(typed_candles(stored))

@@ -16,8 +16,9 @@ from tickwise.operators.strategy import entry_signals as entry_layers
 from tickwise.operators.strategy import regime as regime_layer
 from tickwise.operators.strategy import timing_filter as timing_layer
 from tickwise.operators.strategy import trigger as trigger_layer
-from tickwise.plans.common import typed
+from tickwise.plans.common import bronze, typed
 from tickwise.session import Workspace
+from tickwise.sources.candles import typed_candles
 
 KEY = ["symbol", "timestamp"]
 DEFAULT_ROLLS = (20, 50, 200)
@@ -120,7 +121,7 @@ def _scores(spark, root) -> DataFrame:
 
 def bar_geometry(spark: SparkSession, root: str) -> DataFrame:
     """Bar range, close location in the range, and that location on a -1..+1 scale."""
-    return ind.bar_geometry(typed(spark, root)).select(*KEY, "spread", "close_loc", "direction")
+    return ind.bar_geometry(typed_candles(bronze(spark, root))).select(*KEY, "spread", "close_loc", "direction")
 
 
 def rolling_zscore(spark: SparkSession, root: str) -> DataFrame:

@@ -142,7 +142,7 @@ def candle_upsert(spark: SparkSession, root: str) -> DataFrame:
     """
     ws = Workspace(spark)
     path = ws.path("typed_candles")
-    write_typed(typed(spark, root), path)
+    write_typed(build_typed(bronze(spark, root)), path)
     merge_landed(spark, _pages(spark, root), path)
     return read_typed(spark, path).select(*TYPED_CANDLES.names)
 
@@ -186,7 +186,9 @@ def backfill_status(spark: SparkSession, root: str) -> DataFrame:
 
 def candle_range_page(spark: SparkSession, root: str) -> DataFrame:
     """Per 1h request, the first 1000 typed bars of its symbol within its bounds."""
-    return ld.candle_range_page(read_table(spark, root, "load_requests"), typed(spark, root))
+    requests = read_table(spark, root, "load_requests")
+    wanted = bronze(spark, root).join(ld.wanted_ranges(requests, INTERVAL), SYMBOL, "left_semi")
+    return ld.candle_range_page(requests, build_typed(wanted))
 
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +241,7 @@ def approx_distinct_bars(spark: SparkSession, root: str) -> DataFrame:
 def approx_volume_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile hourly volume per symbol."""
     q = F.percentile_approx("volume", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    agg = typed(spark, root).groupBy(SYMBOL).agg(F.count("volume").alias("n"), q.alias("_q"))
+    agg = build_typed(bronze(spark, root)).groupBy(SYMBOL).agg(F.count("volume").alias("n"), q.alias("_q"))
     return agg.select(SYMBOL, "n", *[F.col("_q")[i].alias(c) for i, c in enumerate(["p50", "p90", "p99"])])
 
 
