@@ -187,8 +187,8 @@ def test_languages(spark, docs, empty):
 
 def test_language_model_backs_off(spark, docs, empty):
     df = spark.createDataFrame([(1, "a b c"), (2, "a b d"), (3, None)], "doc_id int, text string")
-    # Of six words two are a and two are b; only the pair a b is known from the other text.
-    known = (2 / 6) * (1 / 2) * 0.4 * (1 / 6)
+    # Of six words two are a; only the pair a b is known from the other text, where b always follows a.
+    known = (2 / 6) * (1 / 1) * 0.4 * (1 / 6)
     got = {r["doc_id"]: r["log2_score"] for r in language_model.backoff_scores(df, ["doc_id"]).collect()}
     assert 2 ** got[1] == pytest.approx(known, rel=1e-4) and 2 ** got[2] == pytest.approx(known, rel=1e-4)
     assert got[3] is None
@@ -300,3 +300,53 @@ def test_archive_round_trip(spark):
         head, body = bytes(r["record"]).split(b"\r\n\r\n", 1)
         size = int(re.search(rb"Content-Length: (\d+)", head)[1])
         assert head + b"\r\n\r\n" == r["header"].encode() and len(body) == size + 4 and body[size:] == b"\r\n\r\n"
+
+
+def test_common_licences_are_recognised(spark):
+    # Official notices, and short forms as projects write them.
+    texts = [
+        ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+         "conditions are met:", ["BSD"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed "
+         "with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.", ["MPL-2.0"]),
+        ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as "
+         "published by\nthe Free Software Foundation; either version 2 of the License, or\n(at your option) any later version.\n\nThis "
+         "program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY; without even the implied warranty of\n"
+         "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.", ["GPL-2.0"]),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("# SPDX-License-Identifier: MIT\nimport os", ["MIT"]), ("// SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+        ("Licensed under the MIT license.", ["MIT"]), ("The committee talked about the MIT license for an hour.", []),
+        ("This project is released under the terms of the\nApache License 2.0.", ["Apache-2.0"])]
+    found = licenses.find_licenses(spark.createDataFrame([(t,) for t, _ in texts], "text string")).collect()
+    assert [r["licenses"] for r in found] == [want for _, want in texts]
+
+
+def test_backoff_scores_equal_a_plain_version(spark):
+    rng = random.Random(11)
+    texts = [" ".join(rng.choices("abcdefgh", [9, 5, 3, 2, 1, 1, 1, 1], k=rng.randrange(1, 30))) for _ in range(80)]
+    texts += ["a b a c a d a e", "x y", "x y x z x w", texts[0], "", None]
+    count = [Counter(words(t)) for t in texts]
+    pairs = [Counter(zip(words(t), words(t)[1:])) for t in texts]
+    all_words, all_pairs = sum(count, Counter()), sum(pairs, Counter())
+    total = sum(all_words.values())
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r["doc_id"]: r["log2_score"] for r in language_model.backoff_scores(df.repartition(3), ["doc_id"]).collect()}
+    for k, text in enumerate(texts):
+        w = words(text)
+        want = [math.log2(all_words[w[0]] / total)] if w else None
+        for a, b in zip(w, w[1:]):
+            others = all_pairs[a, b] - pairs[k][a, b]
+            want.append(math.log2(others / (all_words[a] - count[k][a]) if others else 0.4 * all_words[b] / total))
+        assert got[k] == (None if want is None else pytest.approx(sum(want), rel=1e-4))
+
+
+def test_prose_of_all_scripts_stays(spark):
+    # Made-up paragraphs: one mentions a phrase that notices use, one ends its sentences with a danda.
+    paragraph = " ".join(f"{PROSE} {OTHER} Number {i}." for i in range(3)) + " Readers subscribe to such stories."
+    hindi = "यह एक लंबा वाक्य है जो किसी पुराने शहर की कहानी कहता है। " * 8
+    hindi = " ".join(f"{w}{i % 9}" if i % 13 == 5 else w for i, w in enumerate(hindi.split()))
+    notice = "Subscribe to our newsletter today. " + "Click here to read more now.\n" * 12
+    df = spark.createDataFrame([(1, paragraph), (2, hindi), (3, notice)], "doc_id int, text string")
+    found = {r["doc_id"]: r for r in quality_rules.clean_lines(df, max_repeat_percent=100).collect()}
+    assert [found[k]["n_clean_words"] for k in (1, 2, 3)] == [len(words(paragraph)), len(words(hindi)), 0]
+    assert [found[k]["kept"] for k in (1, 2, 3)] == [True, True, False]

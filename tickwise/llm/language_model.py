@@ -1,8 +1,8 @@
 """Scoring documents by stupid backoff with counts of word pairs from the whole corpus.
 
 A word costs the share of its pair among what follows the word before it; a pair that no other document has
-backs off to ``backoff`` times the word's share of all words. A document's own pairs don't count for itself,
-else every pair would be known.
+backs off to ``backoff`` times the word's share of all words. What a document itself holds of a pair and of the word
+before doesn't count for it, else every pair would be known.
 
 Pairs are dealt to buckets by hash. Each bucket holds all occurrences of its pairs, so counting them and joining
 the counts with the documents happens in one place after a single shuffle. Only a sum for each document leaves
@@ -46,18 +46,26 @@ def _bucket(pairs: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _look_up(word: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The value of each word by the sorted ``known`` words; NaN for others."""
+    """The value of each word by the sorted ``known`` words; 0 for others."""
     if not len(known):
-        return np.full(len(word), np.nan, np.float32)
+        return np.zeros(len(word), np.int64)
     at = np.minimum(np.searchsorted(known, word), len(known) - 1)
-    return np.where(known[at] == word, values[at], np.float32(np.nan))
+    return np.where(known[at] == word, values[at], 0)
 
 
 def _sorted_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The columns ``word`` and ``log_n`` in the order of words."""
-    word, log_n = table["word"].to_numpy().astype(np.uint64), table["log_n"].to_numpy()
+    """The columns ``word`` and ``n`` in the order of words."""
+    word, n = table["word"].to_numpy().astype(np.uint64), table["n"].to_numpy()
     order = np.argsort(word)
-    return word[order], log_n[order]
+    return word[order], n[order]
+
+
+def _own_before(words: Words, owner: np.ndarray) -> np.ndarray:
+    """How often the word before each word stands in its text; 0 for the first of a text."""
+    _, at, n = np.unique((owner.astype(np.uint64) << np.uint64(32)) | _ids(words), return_inverse=True, return_counts=True)
+    before = np.concatenate([np.zeros(1, np.int32), n[at].astype(np.int32)])[:-1]
+    before[words.bounds[:-1][words.counts > 0]] = 0
+    return before
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -84,7 +92,7 @@ def _rare_words(docs: DataFrame, frequent, buckets: int) -> DataFrame:
                 pairs, _ = _pairs(words)
                 bucket = _bucket(pairs, buckets).astype(np.uint64) << np.uint64(32)
                 for word in (pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)):
-                    rare = np.isnan(_look_up(word, *frequent.value)) & (word > 0)
+                    rare = (_look_up(word, *frequent.value) == 0) & (word > 0)
                     found.append(bucket[rare] | word[rare])
             both = np.unique(np.concatenate(found))
             yield pa.RecordBatch.from_arrays(
@@ -123,58 +131,59 @@ def backoff_scores(docs: DataFrame, keep: list[str], text: str = "text", backoff
                          F.col(text).cast("string").alias("text"))
     counts = Workspace(spark).write(word_counts(source), "words")
     n_all = counts.agg(F.sum("n")).first()[0] or 1
-    counts = counts.select("word", (F.col("n") > n_all / FREQUENT).alias("often"), F.log2("n").cast("float").alias("log_n"))
-    frequent = spark.sparkContext.broadcast(_sorted_counts(counts.where("often").select("word", "log_n").toArrow()))
+    counts = counts.select("word", "n", (F.col("n") > n_all / FREQUENT).alias("often"))
+    frequent = spark.sparkContext.broadcast(_sorted_counts(counts.where("often").select("word", "n").toArrow()))
     buckets = max(-(-n_all // PAIRS_IN_BUCKET), int(spark.conf.get("spark.sql.shuffle.partitions")))
     log_all = float(np.log2(n_all))
     kept_type = source.schema["kept"].dataType
     dealt = StructType.fromDDL("bucket int, batch bigint, n_docs int, pairs array<bigint>, owners array<int>, "
-                               "n_words array<int>").add("kept", ArrayType(kept_type))
+                               "own array<int>, n_words array<int>").add("kept", ArrayType(kept_type))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            pairs, owners = [], []
+            pairs, owners, own = [], [], []
             n_words = np.zeros(batch.num_rows, np.int32)
             for first, last, words in text_words(batch.column(2), table):
                 n_words[first:last] = words.counts
                 found, owner = _pairs(words)
                 pairs.append(found)
                 owners.append(owner + np.int32(first))
-            pairs, owners = np.concatenate(pairs), np.concatenate(owners)
+                own.append(_own_before(words, owner))
+            pairs, owners, own = np.concatenate(pairs), np.concatenate(owners), np.concatenate(own)
             bucket = _bucket(pairs, buckets)
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            pairs, owners = pairs[order].view(np.int64), owners[order]
+            pairs, owners, own = pairs[order].view(np.int64), owners[order], own[order]
             number = batch.column(1)[0].as_py()
             for k in range(buckets):
                 part = slice(ends[k], ends[k + 1])
                 if k and part.start == part.stop:
                     continue
                 # What belongs to the documents themselves travels with the first bucket.
-                own = (n_words, batch.column(0)) if k == 0 else (None, None)
+                documents = (n_words, batch.column(0)) if k == 0 else (None, None)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([k], pa.int32()), pa.array([number]), pa.array([batch.num_rows], pa.int32()),
-                     _one_list(pairs[part]), _one_list(owners[part]),
+                     _one_list(pairs[part]), _one_list(owners[part]), _one_list(own[part]),
                      *(_one_list(x) if k == 0 else pa.nulls(1, pa.list_(t))
-                       for x, t in zip(own, (pa.int32(), batch.column(0).type), strict=True))],
+                       for x, t in zip(documents, (pa.int32(), batch.column(0).type), strict=True))],
                     dealt.names)
 
-    summed = StructType([f for f in dealt.fields if f.name not in ("bucket", "pairs", "owners")]).add("sums", ArrayType(FloatType()))
+    summed = StructType([f for f in dealt.fields if f.name not in ("bucket", "pairs", "owners", "own")]).add("sums", ArrayType(FloatType()))
 
     def count(group: pa.Table, rare: pa.Table) -> pa.Table:
-        rare_counts = _sorted_counts(rare.select(["word", "log_n"]))
+        rare_counts = _sorted_counts(rare.select(["word", "n"]))
 
-        def log_count(word: np.ndarray) -> np.ndarray:
+        def total(word: np.ndarray) -> np.ndarray:
             out = _look_up(word, *frequent.value)
-            unknown = np.flatnonzero(np.isnan(out))
+            unknown = np.flatnonzero(out == 0)
             out[unknown] = _look_up(word[unknown], *rare_counts)
             return out
 
-        lists = [group[c].combine_chunks() for c in ("pairs", "owners")]
+        lists = [group[c].combine_chunks() for c in ("pairs", "owners", "own")]
         size = lists[0].value_lengths().to_numpy()
-        pairs, owner = (x.flatten().to_numpy() for x in lists)
+        pairs, owner, own = (x.flatten().to_numpy() for x in lists)
         pairs = pairs.view(np.uint64)
         bounds = np.concatenate([[0], np.cumsum(size)])
         home = np.repeat(np.arange(len(size), dtype=np.int64) << 32, size) + owner
@@ -182,25 +191,25 @@ def backoff_scores(docs: DataFrame, keep: list[str], text: str = "text", backoff
         first = pairs >> np.uint64(32) == 0
         known = (others > 0) & ~first
         score = np.empty(len(pairs))
-        score[known] = np.log2(others[known]) - log_count(pairs[known] >> np.uint64(32))
-        score[~known] = log_count(pairs[~known] & np.uint64(0xFFFFFFFF)) - log_all + np.where(first[~known], 0, np.log2(backoff))
+        score[known] = np.log2(others[known] / (total(pairs[known] >> np.uint64(32)) - own[known]))
+        score[~known] = np.log2(total(pairs[~known] & np.uint64(0xFFFFFFFF))) - log_all + np.where(first[~known], 0, np.log2(backoff))
         sums = []
         for i, n in enumerate(group["n_docs"].to_pylist()):
             part = slice(bounds[i], bounds[i + 1])
             sums.append(np.bincount(owner[part], score[part], n).astype(np.float32))
-        out = group.drop_columns(["bucket", "pairs", "owners"])
+        out = group.drop_columns(["bucket", "pairs", "owners", "own"])
         return out.append_column("sums", pa.array(sums, pa.list_(pa.float32())))
 
     result = StructType([*kept_type.fields, *StructType.fromDDL("n_words bigint, log2_score double").fields])
 
     def gather(group: pa.Table) -> pa.Table:
-        total = np.sum([s.values.to_numpy() for s in group["sums"]], axis=0, dtype=np.float64)
+        score = np.sum([s.values.to_numpy() for s in group["sums"]], axis=0, dtype=np.float64)
         head = next(i for i, k in enumerate(group["kept"]) if k.is_valid)
         kept, n_words = group["kept"][head].values, group["n_words"][head].values
-        score = pa.array(total, mask=n_words.to_numpy() == 0)
+        score = pa.array(score, mask=n_words.to_numpy() == 0)
         return pa.Table.from_arrays([*kept.flatten(), n_words.cast(pa.int64()), score], result.names)
 
-    rare = _rare_words(source, frequent, buckets).join(counts.where("not often"), "word").select("bucket", "word", "log_n")
+    rare = _rare_words(source, frequent, buckets).join(counts.where("not often"), "word").select("bucket", "word", "n")
     scored = (source.mapInArrow(deal, dealt).groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInArrow(count, summed)
               .groupBy("batch").applyInArrow(gather, result))
     return scored.withColumn("perplexity", F.pow(F.lit(2.0), -F.col("log2_score") / F.col("n_words")))

@@ -6,7 +6,7 @@ lose the prose around it, so each line is judged alone:
 * punctuation: prose has a sentence mark somewhere, and its words aren't decorated with symbols or with
   runs of exclamation marks;
 * navigation: menus and tables separate their entries by bars, arrows or bullets;
-* boilerplate: notices such as cookie banners and copyright lines.
+* boilerplate: notices such as cookie banners and copyright lines, which have a typical phrase in every 20 words or more.
 
 A text stays if the lines that pass hold at least ``min_kept_percent`` of its words. Two rules on the
 whole text come first: it needs ``min_words`` words, and at most ``max_repeat_percent`` of them may lie
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tickwise.llm import text_stats as ts
 
-SENTENCE_MARK = r"[.!?…。！？]"
+#: Marks that end a sentence, in Latin, Chinese, Indic, Arabic, Armenian, Ethiopic, Khmer, Burmese and Tibetan script.
+SENTENCE_MARK = r"[.!?…。！？｡।॥؟۔։።፧។။།]"
 SEPARATORS = "|»•·›→"
 #: Phrases of notices and page furniture.
 BOILERPLATE = (
@@ -37,7 +38,8 @@ def line_passes(line: Column) -> Column:
     prose = line.rlike(SENTENCE_MARK) & (ts.count_of(line, ts.SYMBOLS) * 10 <= n) & (
         (F.size(F.split(line, "!!")) - 1) * 10 <= n)
     menu = ts.count_of(line, SEPARATORS) * 5 > n
-    return prose & ~menu & ~line.rlike(BOILERPLATE)
+    notice = F.regexp_count(line, F.lit(BOILERPLATE)) * 20 >= n
+    return prose & ~menu & ~(line.rlike(BOILERPLATE) & notice)
 
 
 def clean_lines(docs: DataFrame, text: str = "text", min_words: int = 50, max_repeat_percent: int = 50,
