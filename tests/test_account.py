@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tickwise.operators import account
-from tickwise.plans import account_jobs, backtest_jobs
+from tickwise.plans import account_jobs, backtest_jobs, indicator_jobs
 from tickwise.plans.backtest import default_signals
 from tickwise.plans.common import typed
 
@@ -130,3 +130,49 @@ def test_jobs_take_symbols_and_capital(spark):
     assert {r["symbol"] for r in found.collect()} <= set(chosen)
     assert found.orderBy("entry_timestamp").first()["stake"] == 500.0
     assert found.where(F.col("stake") > 5000).count() == 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_outcomes_of_signals(spark, sf):
+    series = {}
+    for r in default_signals(typed(spark, data_dir(sf))).orderBy("timestamp").collect():
+        series.setdefault(r["symbol"], []).append(r)
+    want = {}
+    for bars in series.values():
+        for i in range(1, len(bars)):
+            r = bars[i]
+            if any(b[c] is None for b in bars[i - 1: i + 1] for c in ("sma_fast", "sma_medium", "sma_slow")):
+                continue
+            kinds = ["any", *{1: ["golden"], -1: ["death"]}.get(r["cross_medium_slow"], []),
+                     *{1: ["trigger_long"], -1: ["trigger_short"]}.get(r["cross_fast_medium"], []),
+                     *{1: ["below_band"], -1: ["above_band"]}.get(r["signal_bb"], []), *{1: ["entry_long"], -1: ["entry_short"]}.get(r["candidate"], [])]
+            if r["rsi"] is not None:
+                kinds += ["overbought"] * (r["rsi"] >= 70) + ["oversold"] * (r["rsi"] <= 30)
+            for h in account_jobs.HORIZONS:
+                later = bars[i + h]["close"] if i + h < len(bars) else None
+                if r["close"] is not None and r["close"] > 0 and later is not None:
+                    for kind in kinds:
+                        want.setdefault((kind, h), []).append(later / r["close"] - 1)
+    found = account_jobs.signal_outcomes(spark, data_dir(sf)).collect()
+    assert len({(r["signal"], r["horizon"]) for r in found}) == len(found) == 33
+    for r in found:
+        outcomes = want.get((r["signal"], r["horizon"]), [])
+        assert r["events"] == len(outcomes)
+        if outcomes:
+            assert r["mean_return"] == pytest.approx(statistics.fmean(outcomes), abs=1e-9)
+            assert r["up_share"] == pytest.approx(sum(x > 0 for x in outcomes) / len(outcomes))
+        else:
+            assert r["mean_return"] is None and r["up_share"] is None
+
+
+def test_screens_and_backtest_take_parameters(spark):
+    root = data_dir("sf0.01")
+    symbol = backtest_jobs.backtest_run(spark, root).orderBy(F.desc("total_trades")).first()["symbol"]
+    screen = indicator_jobs.sma_screen(spark, root, symbols=[symbol], rolls=(5, 10, 30), interval="1d")
+    assert screen.columns[3:6] == ["sma5", "sma10", "sma30"]
+    assert {r[0] for r in screen.select("symbol").distinct().collect()} == {symbol}
+    assert screen.where("hour(timestamp) <> 0").isEmpty() and not screen.where("sma30 IS NOT NULL").isEmpty()
+    small = backtest_jobs.backtest_run(spark, root, symbols=[symbol], capital=100.0).first()
+    whole = backtest_jobs.backtest_run(spark, root).where(F.col("symbol") == symbol).first()
+    assert small["total_trades"] == whole["total_trades"] > 0
+    assert small["final_cash"] == pytest.approx(whole["final_cash"] / 100)

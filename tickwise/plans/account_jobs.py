@@ -1,4 +1,4 @@
-"""Jobs that judge the strategy as a whole: one shared account, its luck, its layers, and simply holding instead.
+"""Jobs that judge the strategy as a whole: one shared account, its luck, its layers, its signals, and simply holding instead.
 
 All take the symbols to trade (every stored one by default) and the starting capital.
 """
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tickwise.functions.series import by_series, series_window
 from tickwise.operators import account
 from tickwise.operators import metrics as m
+from tickwise.operators.frame import DEFAULT_PARAMS, StrategyParams, indicator_superset, strategy_frame
 from tickwise.operators.ledger import DEFAULT_CAPITAL, ledger_events, positions
+from tickwise.operators.strategy import RSI_OVERBOUGHT, RSI_OVERSOLD, entry_signals
 from tickwise.plans.backtest import backtest_bars, closed_trade_rows, default_signals
 from tickwise.plans.common import typed
 from tickwise.schema import SYMBOL, TIMESTAMP
@@ -75,3 +77,36 @@ def strategy_vs_holding(spark: SparkSession, root: str, symbols: Sequence[str] |
     return bars.groupBy(SYMBOL).agg(
         F.count("hold").alias("bars"), F.sum("strategy").alias("strategy_return"), F.sum("hold").alias("hold_return"),
         sharpe("strategy"), sharpe("hold"))
+
+
+HORIZONS = (1, 24, 168)
+
+
+def signal_kinds() -> dict[str, F.Column]:
+    """When a bar of the strategy frame carries each kind of signal."""
+    cross, trigger, rsi, band, entry = (F.col(c) for c in ("cross_medium_slow", "cross_fast_medium", "rsi", "signal_bb", "candidate"))
+    return {"any": F.lit(True), "golden": cross == 1, "death": cross == -1, "trigger_long": trigger == 1, "trigger_short": trigger == -1,
+            "overbought": rsi >= RSI_OVERBOUGHT, "oversold": rsi <= RSI_OVERSOLD, "below_band": band == 1, "above_band": band == -1,
+            "entry_long": entry == 1, "entry_short": entry == -1}
+
+
+def signal_outcomes(spark: SparkSession, root: str, symbols: Sequence[str] | None = None, params: StrategyParams = DEFAULT_PARAMS,
+                    horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """What prices did after each kind of signal, some bars later, beside the average bar; over all symbols together.
+
+    Bars count once all averages are defined on them and on the bar before, so that no cross comes from warm-up.
+    """
+    w = series_window()
+    frame = by_series(entry_signals(strategy_frame(indicator_superset(typed(spark, root, symbols), [params]), [params])))
+    warm = F.col("sma_fast").isNotNull() & F.col("sma_medium").isNotNull() & F.col("sma_slow").isNotNull()
+    outcome = {f"_{h}": F.when(F.col("close") > 0, F.lead("close", h).over(w) / F.col("close") - 1) for h in horizons}
+    bars = frame.withColumns(outcome | {"_warm": warm, "_was_warm": F.lag(warm, 1, False).over(w)}).where("_warm AND _was_warm")
+    kinds = signal_kinds()
+    carried = F.array_compact(F.array(*[F.when(is_one, name) for name, is_one in kinds.items()]))
+    figures = [F.struct(F.lit(h).alias("horizon"), F.count(f"_{h}").alias("events"), F.avg(f"_{h}").alias("mean_return"),
+                        F.avg((F.col(f"_{h}") > 0).cast("double")).alias("up_share")) for h in horizons]
+    found = bars.select(F.explode(carried).alias("signal"), *outcome).groupBy("signal").agg(F.array(*figures).alias("_found"))
+    none = F.array(*[F.struct(F.lit(h).alias("horizon"), F.lit(0).cast("bigint").alias("events"), F.lit(None).cast("double").alias("mean_return"),
+                              F.lit(None).cast("double").alias("up_share")) for h in horizons])
+    names = spark.createDataFrame([(name,) for name in kinds], "signal string")
+    return names.join(found, "signal", "left").select("signal", F.inline(F.coalesce("_found", none)))

@@ -6,11 +6,14 @@ between symbols.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators import ledger
 from tickwise.operators import metrics as m
+from tickwise.operators.frame import DEFAULT_PARAMS, StrategyParams
 from tickwise.plans.backtest import backtest_bars, closed_trade_rows
 from tickwise.plans.common import bronze, typed
 from tickwise.session import Workspace
@@ -80,20 +83,23 @@ def backtest_report(spark: SparkSession, root: str) -> DataFrame:
 STAT_COLUMNS = ["final_cash", "total_trades", "win_rate", "avg_win", "avg_loss", "risk_reward", "expectancy"]
 
 
-def backtest_run(spark: SparkSession, root: str) -> DataFrame:
+def backtest_run(spark: SparkSession, root: str, symbols: Sequence[str] | None = None, params: StrategyParams = DEFAULT_PARAMS,
+                 capital: float = CAPITAL, interval: str = "1h") -> DataFrame:
     """The full backtest: writes the trade log, closed trades and equity curve, returns per-symbol statistics.
 
+    ``symbols`` (all stored ones by default) trade alone with ``capital`` each, on candles of ``interval``.
+
     The bar table is written once and every output is derived from it, so
     the indicator chain runs a single time.
     """
     ws = Workspace(spark)
-    t = typed(spark, root)
-    bars = ws.write(backtest_bars(t, capital=CAPITAL).bars, "backtest_bars")
+    t = typed(spark, root, symbols, interval)
+    bars = ws.write(backtest_bars(t, [params], capital).bars, "backtest_bars")
     ws.write(ledger.trade_log(bars), "trade_log")
-    trades = ws.write(ledger.closed_trades(bars, CAPITAL), "closed_trades")
+    trades = ws.write(ledger.closed_trades(bars, capital), "closed_trades")
     ws.write(bars.select(*KEY, "value"), "equity_curve")
-    symbols = bars.select("symbol").distinct()
-    return m.statistics(symbols.join(m.trade_aggregates(trades), ["symbol"], "left"), CAPITAL).select(
+    traded = bars.select("symbol").distinct()
+    return m.statistics(traded.join(m.trade_aggregates(trades), ["symbol"], "left"), capital).select(
         "symbol", *STAT_COLUMNS
     )
 

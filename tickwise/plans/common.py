@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.series import by_series
 from tickwise.schema import SYMBOL
-from tickwise.sources.candles import typed_candles
+from tickwise.sources.candles import resample_candles, typed_candles
 from tickwise.sources.tables import read_table
 
 
@@ -18,12 +18,16 @@ def bronze(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bronze_candles")
 
 
-def typed(spark: SparkSession, root: str, symbols: Sequence[str] | None = None) -> DataFrame:
+def typed(spark: SparkSession, root: str, symbols: Sequence[str] | None = None, interval: str = "1h") -> DataFrame:
     """Typed, deduplicated candles built from the stored table, partitioned by symbol.
 
-    ``symbols`` keeps those symbols only, all by default; the filter reaches the scan.
+    ``symbols`` keeps those symbols only, all by default; the filter reaches the scan. A longer ``interval`` than the
+    stored one, '4h' or '1d', resamples the candles.
     """
     stored = bronze(spark, root)
     if symbols is not None:
         stored = stored.where(F.col(SYMBOL).isin(list(symbols)))
-    return by_series(typed_candles(stored))
+    bars = typed_candles(stored)
+    if interval != "1h":
+        bars = resample_candles(bars, [interval]).select(bars.columns)
+    return by_series(bars)

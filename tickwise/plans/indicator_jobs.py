@@ -2,10 +2,15 @@
 
 Indicators run over each symbol's whole series; time filters, if any, belong
 after them, because filtering first would change warm-up and seeds.
+
+The screens take ``symbols`` (all stored ones by default), the ``interval`` of their candles ('1h', '4h' or '1d') and the
+lengths and widths of their indicators.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,13 +53,12 @@ def sma_crossovers(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-SMA_SCREEN_COLUMNS = ["close", "sma20", "sma50", "sma200", "signal_fast_medium", "cross_fast_medium",
-                      "signal_medium_slow", "cross_medium_slow"]
-
-
-def sma_screen(spark: SparkSession, root: str) -> DataFrame:
-    """Moving-average screen of every symbol, written as a table."""
-    out = _sma_signals_frame(typed(spark, root)).select(*KEY, *SMA_SCREEN_COLUMNS)
+def sma_screen(spark: SparkSession, root: str, symbols: Sequence[str] | None = None, rolls: Sequence[int] = DEFAULT_ROLLS,
+               interval: str = "1h") -> DataFrame:
+    """Moving-average screen of every symbol, written as a table, with the averages of lengths ``rolls``."""
+    bars = ind.sma_crossovers(ind.sma_signals(typed(spark, root, symbols, interval), rolls))
+    out = bars.select(*KEY, "close", *[f"sma{n}" for n in sorted(set(rolls))], "signal_fast_medium", "cross_fast_medium",
+                      "signal_medium_slow", "cross_medium_slow")
     return Workspace(spark).write(out, "sma_screen")
 
 
@@ -77,9 +81,10 @@ def rsi(spark: SparkSession, root: str) -> DataFrame:
     return _rsi_frame(spark, root).select(*KEY, "close", "rsi")
 
 
-def rsi_screen(spark: SparkSession, root: str) -> DataFrame:
+def rsi_screen(spark: SparkSession, root: str, symbols: Sequence[str] | None = None, length: int = 14, interval: str = "1h") -> DataFrame:
     """RSI screen of every symbol, written as a table."""
-    out = _rsi_frame(spark, root).select(*KEY, "close", "change", "gain", "loss", "avg_gain", "avg_loss", "rsi")
+    bars = ind.rsi(typed(spark, root, symbols, interval).select(*KEY, "close"), length)
+    out = bars.select(*KEY, "close", "change", "gain", "loss", "avg_gain", "avg_loss", "rsi")
     return Workspace(spark).write(out, "rsi_screen")
 
 
@@ -109,9 +114,11 @@ def bollinger_signal(spark: SparkSession, root: str) -> DataFrame:
     return _bands(spark, root).select(*KEY, "close", "signal_bb")
 
 
-def bollinger_screen(spark: SparkSession, root: str) -> DataFrame:
-    """Bollinger screen of every symbol, written as a table."""
-    out = _bands(spark, root).select(*KEY, "close", "bb_mid", "bb_std", "bb_upper", "bb_lower", "signal_bb")
+def bollinger_screen(spark: SparkSession, root: str, symbols: Sequence[str] | None = None, length: int = 20, width: float = 2.0,
+                     interval: str = "1h") -> DataFrame:
+    """Bollinger screen of every symbol, written as a table; the bands are ``width`` deviations wide on each side."""
+    bars = ind.bollinger_signal(ind.bollinger_bands(typed(spark, root, symbols, interval).select(*KEY, "close"), length, width))
+    out = bars.select(*KEY, "close", "bb_mid", "bb_std", "bb_upper", "bb_lower", "signal_bb")
     return Workspace(spark).write(out, "bollinger_screen")
 
 
@@ -160,9 +167,9 @@ VSA_SCREEN_COLUMNS = ["open", "high", "low", "close", "volume", "spread", "close
                       "vsa_momentum"]
 
 
-def vsa_screen(spark: SparkSession, root: str) -> DataFrame:
+def vsa_screen(spark: SparkSession, root: str, symbols: Sequence[str] | None = None, length: int = 20, interval: str = "1h") -> DataFrame:
     """Volume spread screen of every symbol with all candle columns, written as a table."""
-    out = _vsa(spark, root).select(*KEY, *VSA_SCREEN_COLUMNS)
+    out = ind.volume_spread(typed(spark, root, symbols, interval), length).select(*KEY, *VSA_SCREEN_COLUMNS)
     return Workspace(spark).write(out, "vsa_screen")
 
 

@@ -85,14 +85,14 @@ def candle_table(spark: SparkSession, root: str, table: str | None) -> str:
     return table
 
 
-def incremental_load(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Appends landed bars newer than each symbol's last stored one to the candle table; returns exactly the rows appended now.
+def incremental_load(spark: SparkSession, root: str, table: str | None = None, end: dt.datetime | None = LOAD_END) -> DataFrame:
+    """Appends landed bars newer than each symbol's last stored one, up to ``end``; returns exactly the rows appended now.
 
     A later call on the same ``table`` goes on from what it holds (see ``candle_table``), so a second one adds nothing.
     """
     table = candle_table(spark, root, table)
     # Written first, because the rows are computed from the table they are appended to.
-    new = Workspace(spark).write(incremental_rows(ld.read_candles(spark, table), _pages(spark, root)), "appended")
+    new = Workspace(spark).write(incremental_rows(ld.read_candles(spark, table), _pages(spark, root), end), "appended")
     ld.append_candles(new, table)
     return new
 
