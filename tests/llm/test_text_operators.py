@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tickwise.llm import (decontamination, language_id, language_model, licenses, mixing, ngram_join, quality_rules,
+from conftest import data_dir
+from tickwise.llm import (decontamination, jobs, language_id, language_model, licenses, mixing, ngram_join, quality_rules,
                           rule_ensemble, sanitisation, warc)
 from tickwise.session import Workspace
+from tickwise.sources.tables import read_table
 
 PROSE = "The quick brown fox jumps over the lazy dog near the old stone bridge while seven grey geese fly home."
 OTHER = "Many small boats left the quiet harbour early, because the fishers had heard of a storm from the north."
@@ -350,3 +352,17 @@ def test_prose_of_all_scripts_stays(spark):
     found = {r["doc_id"]: r for r in quality_rules.clean_lines(df, max_repeat_percent=100).collect()}
     assert [found[k]["n_clean_words"] for k in (1, 2, 3)] == [len(words(paragraph)), len(words(hindi)), 0]
     assert [found[k]["kept"] for k in (1, 2, 3)] == [True, True, False]
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_archive_job_over_the_tables(spark, sf):
+    root = data_dir(sf)
+    pages = {r["page_id"]: (r["html"] or "").encode() for r in read_table(spark, root, "pages").collect()}
+    last = {}
+    for page, payload in pages.items():
+        last[payload] = max(page, last.get(payload, page))
+    want = []
+    for page, payload in pages.items():
+        revisit = len(payload) >= 1000 and last[payload] != page
+        want.append((page, len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if revisit else "response", last[payload] if revisit else None))
+    assert sorted(map(tuple, jobs.page_archive(spark, root).collect())) == sorted(want)

@@ -67,33 +67,39 @@ def header_field(name: str) -> F.Column:
     return F.when(found != "", found)
 
 
+def restore(ws: Workspace) -> DataFrame:
+    """Every WARC record, rebuilt by joining its header with the payload at its ``address``.
+
+    Returns ``address``, ``header``, ``record`` (its full bytes) and ``payload``. The record of a revisit has no payload of
+    its own; ``payload`` is that of the response it refers to.
+    """
+    body = F.when(header_field("WARC-Type") == "response", F.col("payload")).otherwise(F.lit(b""))
+    end = F.encode(F.lit(CRLF * 2), "UTF-8")
+    return ws.read("records").join(ws.read("payloads").select("address", "payload"), "address").select(
+        "address", "header", F.concat(F.encode("header", "UTF-8"), body, end).alias("record"), "payload")
+
+
 def read_records(ws: Workspace) -> DataFrame:
-    """What the archive says about every record, checked against the payload it points to.
+    """What the rebuilt records say of every page.
 
     Returns ``page_id``, ``payload_bytes``, ``payload_digest`` (SHA-1 in hexadecimal), ``record_type`` and
-    ``refers_to``. The job stops if a stored payload no longer has its address or a header's digest.
+    ``refers_to``. Responses are measured by the bytes between header and end of their record. The job stops if a payload
+    no longer has its address or its header's digest.
     """
-    body = ws.read("payloads").select(
-        "address", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("digest"),
-        (F.sha2("payload", 256) == F.col("address")).alias("sound"))
     page = r"<urn:page:(-?\d+)>"
     number = lambda name: F.regexp_extract(header_field(name), page, 1).try_cast("bigint")
-    sound = F.col("sound") & (header_field("WARC-Payload-Digest") == F.concat(F.lit("sha1:"), "digest"))
-    return ws.read("records").join(body, "address").select(
-        number("WARC-Record-ID").alias("page_id"), "payload_bytes",
-        F.when(sound, F.col("digest")).otherwise(F.raise_error(F.concat(F.lit("damaged payload "), "address")))
-        .alias("payload_digest"),
+    start = F.octet_length("header")
+    block = F.substring("record", start + 1, F.octet_length("record") - start - len(CRLF * 2))
+    records = restore(ws).select(
+        "address", "header", F.when(header_field("WARC-Type") == "response", block).otherwise(F.col("payload")).alias("payload"))
+    digest = F.sha1("payload")
+    sound = (F.sha2("payload", 256) == F.col("address")) & (header_field("WARC-Payload-Digest") == F.concat(F.lit("sha1:"), digest))
+    return records.select(
+        number("WARC-Record-ID").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.when(sound, digest).otherwise(F.raise_error(F.concat(F.lit("damaged payload "), "address"))).alias("payload_digest"),
         header_field("WARC-Type").alias("record_type"), number("WARC-Refers-To").alias("refers_to"))
 
 
-def restore(ws: Workspace) -> DataFrame:
-    """The full bytes of every WARC record: ``header`` and ``record``. A revisit has no payload of its own."""
-    body = F.when(header_field("WARC-Type") == "response", F.col("payload")).otherwise(F.lit(b""))
-    end = F.encode(F.lit(CRLF * 2), "UTF-8")
-    return ws.read("records").join(ws.read("payloads").select("address", "payload"), "address").select(
-        "header", F.concat(F.encode("header", "UTF-8"), body, end).alias("record"))
-
-
 def archive_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """Archives the pages in a new folder and reads every record back."""
     ws = Workspace(spark)
