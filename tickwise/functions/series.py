@@ -75,13 +75,18 @@ def _high(src: str) -> str:
     return f"_high_{src}"
 
 
+def _huge(src: str) -> str:
+    return f"_huge_{src}"
+
+
 ROW = "_row"
 
 # Exact running sums: one of 20 integer and 18 fractional digits for values below 1e12 and the fractions of larger
-# ones, and one of 38 integer digits for the rest.
+# ones, and one of 38 integer digits for the rest. Values from 1e34 on are summed in double, apart from all others.
 EXACT_SUM = "decimal(38,18)"
 EXACT_BELOW = 1e12
 HIGH_SUM = "decimal(38,0)"
+HIGH_BELOW = 1e34
 
 
 def with_frame_counts(df: DataFrame, sources: Sequence[str], keys: Sequence[str] = (SYMBOL,),
@@ -102,16 +107,17 @@ def with_frame_counts(df: DataFrame, sources: Sequence[str], keys: Sequence[str]
         cols[_changed(s)] = ~F.lag(x).over(w).eqNullSafe(x)
     for s in dict.fromkeys(sources if summed is None else summed):
         x = F.col(s)
-        high = F.when(F.abs(x) >= EXACT_BELOW, x).try_cast(HIGH_SUM)
-        low = x - F.coalesce(high.cast("double"), F.lit(0.0))
-        cols[_sum(s)] = F.sum(F.coalesce(low.try_cast(EXACT_SUM), F.lit(0).cast(EXACT_SUM))).over(cum)
-        cols[_high(s)] = F.try_sum(F.coalesce(high, F.lit(0).cast(HIGH_SUM))).over(cum)
+        high = F.when((F.abs(x) >= EXACT_BELOW) & (F.abs(x) < HIGH_BELOW), x).cast(HIGH_SUM)
+        low = F.when(F.abs(x) < HIGH_BELOW, x - F.coalesce(high.cast("double"), F.lit(0.0))).cast(EXACT_SUM)
+        cols[_sum(s)] = F.sum(F.coalesce(low, F.lit(0).cast(EXACT_SUM))).over(cum)
+        cols[_high(s)] = F.sum(F.coalesce(high, F.lit(0).cast(HIGH_SUM))).over(cum)
+        cols[_huge(s)] = F.sum(F.when(F.abs(x) >= HIGH_BELOW, x).otherwise(F.lit(0.0))).over(cum)
     return df.withColumns(cols)
 
 
 def drop_frame_counts(df: DataFrame) -> DataFrame:
     """Removes the helper columns added by ``with_frame_counts``."""
-    return df.drop(*[c for c in df.columns if c == ROW or c.startswith(("_present_", "_changed_", "_sum_", "_high_"))])
+    return df.drop(*[c for c in df.columns if c == ROW or c.startswith(("_present_", "_changed_", "_sum_", "_high_", "_huge_"))])
 
 
 def frame_full(src: str, w: WindowSpec, n: int) -> Column:
@@ -137,7 +143,8 @@ def exact_mean(src: str, w: WindowSpec, n: int) -> Column:
 
     digits = len(str(n))
     low = of_frame(_sum(src)).try_cast(f"decimal({37 - digits},18)") / F.lit(n).cast(f"decimal({digits},0)")
-    high = of_frame(_high(src)).cast("double") / F.lit(float(n))
+    # Without a huge value in the frame, both running sums are the same double, and nothing is added.
+    high = (of_frame(_high(src)).cast("double") + of_frame(_huge(src))) / F.lit(float(n))
     return low.cast("double") + high
 
 
