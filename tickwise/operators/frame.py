@@ -105,7 +105,7 @@ def superset_recurrences(params: Sequence[StrategyParams], resumable: bool = Fal
 
 
 def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEFAULT_PARAMS,),
-                       keys: Sequence[str] = (SYMBOL,), resume: str | None = None) -> DataFrame:
+                       keys: Sequence[str] = (SYMBOL,), resume: str | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Bars with the indicators of every given parameter set.
 
     Window pass (one exchange by series, one sort): row number, ``sma{L}``,
@@ -116,6 +116,8 @@ def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEF
 
     Series may go on from an earlier pass: ``resume`` names a column with the recurrences' state on the last bar that
     pass saw (see ``smooth_series``). Such a series starts early enough before that bar for the windows to be full.
+
+    ``carry`` names further columns of ``typed`` to keep.
     """
     keys = list(keys)
     w = series_window(keys)
@@ -127,7 +129,7 @@ def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEF
         raise ValueError("all parameter sets must share one RSI length")
     # Only the columns the chain reads go through the window passes.
     narrow = typed.select(*keys, TIMESTAMP, "close", "volume", (F.col("high") - F.col("low")).alias("spread"),
-                          *([resume] if resume else []))
+                          *([resume] if resume else []), *carry)
     # Pass 1: lags, running counts and exact running sums of the raw columns.
     base = with_frame_counts(narrow, ["close", "spread", "volume"], keys, summed=["close"]).withColumn(
         "change", F.col("close") - F.lag("close").over(w)
@@ -179,17 +181,17 @@ def _param_struct(p: StrategyParams, with_id: bool):
 
 
 def strategy_frame(superset: DataFrame, params: Sequence[StrategyParams] = (DEFAULT_PARAMS,),
-                   keys: Sequence[str] = (SYMBOL,), explode: bool | None = None) -> DataFrame:
+                   keys: Sequence[str] = (SYMBOL,), explode: bool | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """The strategy input of each parameter set.
 
     Columns: keys, ``timestamp``, ``close``, ``rsi``, the set's averages
     (``sma_fast``, ``sma_medium``, ``sma_slow``), both flags and crosses,
     ``signal_bb``, ``vsa_momentum`` and ``is_warm``.  With several sets (or
     ``explode=True``) a ``param_id`` column leads and each bar appears once
-    per set.
+    per set.  ``carry`` names further columns of the superset to keep.
     """
     explode = len(params) > 1 if explode is None else explode
-    base = [*keys, TIMESTAMP, "close", "rsi"]
+    base = [*keys, TIMESTAMP, "close", "rsi", *carry]
     if not explode:
         return superset.select(*base, *_param_struct(params[0], False))
     sets = F.explode(F.array(*[F.struct(*_param_struct(p, True)) for p in params])).alias("_p")

@@ -1,4 +1,4 @@
-"""Jobs that judge the strategy as a whole: one shared account, its luck, its layers, its signals, and simply holding instead.
+"""Jobs that judge the strategy as a whole: one shared account, its luck, its layers, its signals, stops, and simply holding instead.
 
 All take the symbols to trade (every stored one by default) and the starting capital.
 """
@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from tickwise.functions.series import by_series, series_window
 from tickwise.operators import account
 from tickwise.operators import metrics as m
+from tickwise.operators.confirmation import ALIGNMENTS, trend_alignment, trends
 from tickwise.operators.frame import DEFAULT_PARAMS, StrategyParams, indicator_superset, strategy_frame
-from tickwise.operators.ledger import DEFAULT_CAPITAL, ledger_events, positions
+from tickwise.operators.ledger import DEFAULT_CAPITAL, closed_trades, ledger_events, positions
+from tickwise.operators.stops import STOP, STOP_PERCENTS, stopped_trade_log
 from tickwise.operators.strategy import RSI_OVERBOUGHT, RSI_OVERSOLD, entry_signals
 from tickwise.plans.backtest import backtest_bars, closed_trade_rows, default_signals
-from tickwise.plans.common import typed
+from tickwise.plans.common import stored, typed
 from tickwise.schema import SYMBOL, TIMESTAMP
 from tickwise.session import Workspace
+from tickwise.sources.candles import resample_candles
 
 HOURS_A_YEAR = 8760
 
@@ -110,3 +113,34 @@ def signal_outcomes(spark: SparkSession, root: str, symbols: Sequence[str] | Non
                               F.lit(None).cast("double").alias("up_share")) for h in horizons])
     names = spark.createDataFrame([(name,) for name in kinds], "signal string")
     return names.join(found, "signal", "left").select("signal", F.inline(F.coalesce("_found", none)))
+
+
+def stop_loss_backtest(spark: SparkSession, root: str, symbols: Sequence[str] | None = None, capital: float = DEFAULT_CAPITAL,
+                       percents: Sequence[int] = STOP_PERCENTS) -> DataFrame:
+    """What a protective stop does to the strategy: each symbol's statistics under every stop level, 0 being no stop.
+
+    Also writes the trade log of all levels, in which ``reason`` tells stops from regime exits.
+    """
+    signals = default_signals(typed(spark, root, symbols), carry=["open", "high", "low"])
+    log = Workspace(spark).write(stopped_trade_log(signals, percents, capital), "stopped_trade_log")
+    keys = [SYMBOL, "stop_pct"]
+    exits = log.where(F.col("reason").isNotNull())
+    stops = exits.groupBy(*keys).agg(F.count_if(F.col("reason") == STOP).alias("stopped_trades"), F.min("pnl").alias("worst_pnl"))
+    levels = F.explode(F.array(*map(F.lit, percents))).alias("stop_pct")
+    series = stored(spark, root, symbols).select(SYMBOL).distinct().select(SYMBOL, levels)
+    found = series.join(m.trade_aggregates(exits, keys), keys, "left").join(stops, keys, "left")
+    return m.statistics(found, capital).select(
+        *keys, "total_trades", F.coalesce("stopped_trades", F.lit(0)).cast("bigint").alias("stopped_trades"),
+        "win_rate", "avg_win", "avg_loss", "expectancy", "worst_pnl")
+
+
+def trend_confirmation(spark: SparkSession, root: str, symbols: Sequence[str] | None = None, capital: float = DEFAULT_CAPITAL,
+                       intervals: Sequence[str] = ("4h", "1d")) -> DataFrame:
+    """Whether trades do better when the trend of a longer interval pointed the same way at entry; over all symbols."""
+    bars = typed(spark, root, symbols)
+    trades = closed_trades(backtest_bars(bars, capital=capital, events_only=True).bars, capital)
+    aligned = trend_alignment(trades, trends(resample_candles(bars, intervals)), intervals)
+    keys = ["interval", "alignment"]
+    every = spark.createDataFrame([(i, a) for i in intervals for a in ALIGNMENTS], "interval string, alignment string")
+    found = every.join(m.trade_aggregates(aligned, keys), keys, "left")
+    return m.statistics(found, capital).select(*keys, "total_trades", "win_rate", "avg_win", "avg_loss", "expectancy")

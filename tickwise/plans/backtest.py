@@ -38,9 +38,9 @@ def event_bars(signals: DataFrame) -> DataFrame:
     return signals.where(c.isNull() | (c != 0) | (F.col("candidate") != 0))
 
 
-def default_signals(typed: DataFrame) -> DataFrame:
-    """Every bar with the default strategy's indicators, layers and candidate."""
-    return entry_signals(strategy_frame(indicator_superset(typed)))
+def default_signals(typed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Every bar with the default strategy's indicators, layers and candidate, and the columns ``carry`` of ``typed``."""
+    return entry_signals(strategy_frame(indicator_superset(typed, carry=carry), carry=carry))
 
 
 def backtest_bars(typed: DataFrame, params: Sequence[StrategyParams] = (DEFAULT_PARAMS,),

@@ -18,16 +18,19 @@ def bronze(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bronze_candles")
 
 
+def stored(spark: SparkSession, root: str, symbols: Sequence[str] | None = None) -> DataFrame:
+    """The stored candles of the given symbols, all by default; the filter reaches the scan."""
+    rows = bronze(spark, root)
+    return rows if symbols is None else rows.where(F.col(SYMBOL).isin(list(symbols)))
+
+
 def typed(spark: SparkSession, root: str, symbols: Sequence[str] | None = None, interval: str = "1h") -> DataFrame:
     """Typed, deduplicated candles built from the stored table, partitioned by symbol.
 
-    ``symbols`` keeps those symbols only, all by default; the filter reaches the scan. A longer ``interval`` than the
-    stored one, '4h' or '1d', resamples the candles.
+    ``symbols`` keeps those symbols only, all by default. A longer ``interval`` than the stored one, '4h' or '1d',
+    resamples the candles.
     """
-    stored = bronze(spark, root)
-    if symbols is not None:
-        stored = stored.where(F.col(SYMBOL).isin(list(symbols)))
-    bars = typed_candles(stored)
+    bars = typed_candles(stored(spark, root, symbols))
     if interval != "1h":
         bars = resample_candles(bars, [interval]).select(bars.columns)
     return by_series(bars)

@@ -17,6 +17,7 @@ from tickwise.sources.candles import candle_validation as validate
 from tickwise.sources.candles import coerce_types as coerce
 from tickwise.sources.candles import resample_candles as resample
 from tickwise.sources.candles import typed_candles as build_typed
+from tickwise.sources.downloads import download_plan as plan_downloads
 from tickwise.sources.tables import read_table
 from tickwise.plans.common import bronze, typed
 
@@ -184,6 +185,11 @@ def backfill_status(spark: SparkSession, root: str) -> DataFrame:
     return ld.backfill_status(read_table(spark, root, "load_requests"), bronze(spark, root))
 
 
+def download_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The downloads that fill every gap in what 1h requests want, at most 1000 bars each."""
+    return plan_downloads(read_table(spark, root, "load_requests"), bronze(spark, root))
+
+
 def candle_range_page(spark: SparkSession, root: str) -> DataFrame:
     """Per 1h request, the first 1000 typed bars of its symbol within its bounds."""
     requests = read_table(spark, root, "load_requests")
