@@ -100,6 +100,8 @@ def mix_sources(docs: DataFrame, keep: list[str], text: str = "text", source: st
                 block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The columns ``keep`` of every document with ``size``, ``source_size``, ``target`` and ``taken``.
 
+    Columns of these four names in ``keep`` are replaced.
+
     ``taken`` is the number of words that the mix takes from the document: its size times 0, 1 or 2. A
     NULL source is a source of its own; NULL, empty and blank texts have size 0 and take nothing. Blocks
     are drawn by a hash of ``order`` and the size, so the same rows give the same mix in any file layout;
@@ -143,4 +145,6 @@ def mix_sources(docs: DataFrame, keep: list[str], text: str = "text", source: st
     for more in done[1:]:
         out = out.unionByName(more)
     taken = (F.col("size") * (F.col("whole") + F.round("chance").cast("long"))).cast("long")
-    return out.select("kept.*", "size", "source_size", "target", taken.alias("taken"))
+    added = ["size", "source_size", "target", "taken"]
+    kept = [F.col("kept")[name].alias(name) for name in keep if name.lower() not in added]
+    return out.select(*kept, *added[:3], taken.alias("taken"))

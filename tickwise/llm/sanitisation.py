@@ -87,10 +87,26 @@ def _texts(docs: DataFrame, read: Callable[[str], Iterator[tuple]], schema: str)
     return docs.select("text").mapInArrow(scan, schema)
 
 
+def _letter(c: str) -> bool:
+    """Whether a character can be part of a ``TERM``."""
+    return c.isalnum() and not c.isdecimal()
+
+
+def surrounding(text: str, start: int, end: int, near: int) -> tuple[str, str]:
+    """The text up to ``near`` characters before and after a span, without words that this distance would cut."""
+    first, last = max(0, start - near), min(len(text), end + near)
+    while 0 < first < start and _letter(text[first - 1]) and _letter(text[first]):
+        first += 1
+    while end < last < len(text) and _letter(text[last - 1]) and _letter(text[last]):
+        last -= 1
+    return text[first:start], text[end:last]
+
+
 def revealing_terms(docs: DataFrame, ws: Workspace, disclosure: float = 0.9, contexts: int = 3, near: int = 60) -> DataFrame:
     """The terms that disclose a protected value, from all texts of the column ``text``.
 
-    A term is a word of three letters or more within ``near`` characters of the value. It needs ``contexts``
+    A term is a whole word of three letters or more within ``near`` characters of the value. NULL and empty texts have none.
+    It needs ``contexts``
     different surroundings with that value. Occurrences elsewhere in the corpus count against it, once for all
     texts that have the term in the same surroundings.
     """
@@ -99,7 +115,7 @@ def revealing_terms(docs: DataFrame, ws: Workspace, disclosure: float = 0.9, con
 
     def surroundings(text: str) -> Iterator[tuple[str, str, str]]:
         for start, _, end in pattern_spans(text):
-            left, right = text[max(0, start - near): start], text[end: end + near]
+            left, right = surrounding(text, start, end, near)
             around = digest(left, right)
             for term in {t.lower() for t in TERM.findall(f"{left} {right}")}:
                 yield text[start:end].lower(), term, around
