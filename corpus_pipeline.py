@@ -47,12 +47,17 @@ def decontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def sanitised(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replaces personal data, and the terms that reveal it, by its kind."""
-    found = sanitisation.personal_spans(docs).withColumn("text", sanitisation.redacted(F.col("text"), F.col("spans")))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    own = {c: f"__own_{c}" for c in docs.columns if c.lower() == "spans"}  # a column of the documents, not the spans found here
+    found = sanitisation.personal_spans(docs.withColumnsRenamed(own))
+    clean = found.withColumn("text", sanitisation.redacted(F.col("text"), F.col("spans"))).drop("spans")
+    return clean.withColumn("n_chars", F.length("text").cast("long")).withColumnsRenamed({v: k for k, v in own.items()}).select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the documents of the mix, with how many words to take from each so that every source reaches its target."""
+    """Keeps the documents of the mix, with how many words to take from each so that every source reaches its target.
+
+    Columns named ``size``, ``source_size``, ``target`` or ``taken`` are replaced by those of the mix.
+    """
     return mixing.mix_sources(docs, keep=docs.columns).where("taken > 0")
 
 
