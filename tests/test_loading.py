@@ -5,6 +5,7 @@ import json
 import os
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tickwise.plans.load_jobs import incremental_rows, load_requested, merge_landed, write_typed
@@ -117,3 +118,11 @@ def test_stream_restart_gives_the_uninterrupted_result(spark):
     assert b.groupBy("symbol", "timestamp").count().where(F.col("count") > 1).count() == 0
     assert ("A", NAIVE0, "1.00") not in key(b)
     assert len(key(b)) == 5 + 3
+
+
+def test_pages_are_decoded_a_few_at_a_time():
+    payloads = pa.array(['[[1,"2"]]', None, "[]"] * 100)
+    decoded = list(pg._decode_batches(iter([payloads])))
+    assert max(len(part) for part in decoded) <= pg.PAGES_AT_ONCE
+    found = [page for part in decoded for page in part.to_pylist()]
+    assert found == [{"reason": None, "bars": [["1", "2"]]}, {"reason": "not_json", "bars": None}, {"reason": None, "bars": []}] * 100

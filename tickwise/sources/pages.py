@@ -13,9 +13,9 @@ from __future__ import annotations
 import json
 import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,10 @@ from tickwise.functions.numeric import parse_decimal
 from tickwise.schema import PRICE_COLUMNS
 
 PAGE_TYPE = StructType().add("reason", StringType()).add("bars", ArrayType(ArrayType(StringType())))
+DECODED_PAGE = pa.struct([("reason", pa.string()), ("bars", pa.list_(pa.list_(pa.string())))])
+
+# Pages decoded at once. A decoded page takes many times its text, so this bounds a task's memory.
+PAGES_AT_ONCE = 16
 
 # Why a page is rejected.
 NOT_JSON = "not_json"
@@ -67,19 +71,22 @@ def _decode(payload):
     return None, [[_as_text(v) for v in bar] for bar in bars]
 
 
-def _decode_batch(payloads: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_decode(p) for p in payloads], columns=PAGE_TYPE.names)
+def _decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for payloads in batches:
+        for first in range(0, len(payloads), PAGES_AT_ONCE):
+            pages = [_decode(p) for p in payloads.slice(first, PAGES_AT_ONCE).to_pylist()]
+            yield pa.array([dict(zip(DECODED_PAGE.names, page, strict=True)) for page in pages], DECODED_PAGE)
 
 
 def decode_payload(payload: Column) -> Column:
     """JSON payload to its ``bars``, every field as its literal text, or the ``reason`` to reject it.
 
     ``from_json`` would rewrite number literals (``1.50`` as ``1.5``), so the
-    decoding is a vectorized pandas UDF over Arrow batches. A payload is rejected if it is no JSON (``not_json``; half a
-    surrogate pair is no text) or no array of arrays (``not_bars``).
+    decoding is an Arrow UDF. It hands over a few pages at a time, however many a batch holds. A payload is rejected if it
+    is no JSON (``not_json``; half a surrogate pair is no text) or no array of arrays (``not_bars``).
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return F.pandas_udf(_decode_batch, PAGE_TYPE)(payload)
+    return F.arrow_udf(_decode_batches, PAGE_TYPE)(payload)
 
 
 def payload_parse(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
