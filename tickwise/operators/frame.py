@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +23,11 @@ from tickwise.functions.series import (
     drop_frame_counts,
     flag,
     rolling_mean,
-    rolling_std,
-    rolling_zscore,
     series_window,
     with_frame_counts,
 )
-from tickwise.operators.indicators import SQRT2, band_signal, ordered_lengths, rsi_from_averages
-from tickwise.operators.recurrence import Ewma, Wilder, smooth_series
+from tickwise.operators.indicators import band_signal, ordered_lengths, rsi_from_averages
+from tickwise.operators.recurrence import Deviation, Ewma, Health, Wilder, smooth_series
 from tickwise.schema import SYMBOL, TIMESTAMP
 
 
@@ -109,10 +109,10 @@ def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEF
     """Bars with the indicators of every given parameter set.
 
     Window pass (one exchange by series, one sort): row number, ``sma{L}``,
-    ``bbsd{L}``, trend flags and crosses per length pair, change, gain and
-    loss, spread, and per volume spread length the two scores and health.
-    Recurrence pass: Wilder averages and RSI, ``hs{v}`` (health span v),
-    ``cewm{2v}`` and ``td{2v}`` (close average and its trend sign).
+    trend flags and crosses per length pair, change, gain and loss, spread.
+    Recurrence pass: ``bbsd{L}``, Wilder averages and RSI, and per volume
+    spread length ``health{v}``, ``hs{v}`` (health span v), ``cewm{2v}`` and
+    ``td{2v}`` (close average and its trend sign).
 
     Series may go on from an earlier pass: ``resume`` names a column with the recurrences' state on the last bar that
     pass saw (see ``smooth_series``). Such a series starts early enough before that bar for the windows to be full.
@@ -131,16 +131,12 @@ def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEF
     narrow = typed.select(*keys, TIMESTAMP, "close", "volume", (F.col("high") - F.col("low")).alias("spread"),
                           *([resume] if resume else []), *carry)
     # Pass 1: lags, running counts and exact running sums of the raw columns.
-    base = with_frame_counts(narrow, ["close", "spread", "volume"], keys, summed=["close"]).withColumn(
+    base = with_frame_counts(narrow, ["close"], keys).withColumn(
         "change", F.col("close") - F.lag("close").over(w)
     )
-    # Pass 2: every rolling value.
+    # Pass 2: every average.
     cols = {"rn": F.col(ROW)}
     cols.update({f"sma{n}": rolling_mean("close", w, n) for n in sma_lens})
-    cols.update({f"bbsd{n}": rolling_std("close", w, n) for n in bb_lens})
-    for v in vsa_lens:
-        cols[f"sz{v}"] = rolling_zscore("spread", w, v)
-        cols[f"vz{v}"] = rolling_zscore("volume", w, v)
     stage = drop_frame_counts(base.withColumns(cols))
     change = F.col("change")
     stage = stage.withColumns(
@@ -153,9 +149,9 @@ def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEF
     stage = stage.withColumns({f"flag_{a}_{b}": flag(F.col(f"sma{a}") > F.col(f"sma{b}")) for a, b in pairs})
     # Pass 3: only lags of the flags, over rows that are in order already.
     stage = stage.withColumns({f"cross_{a}_{b}": F.col(f"flag_{a}_{b}") - F.lag(f"flag_{a}_{b}").over(w) for a, b in pairs})
-    stage = stage.withColumns({f"health{v}": (F.col(f"sz{v}") + F.col(f"vz{v}")) / SQRT2 for v in vsa_lens})
+    frames = [*(Deviation("close", f"bbsd{n}", n) for n in bb_lens), *(Health("spread", "volume", f"health{v}", v) for v in vsa_lens)]
     wilders, ewmas = superset_recurrences(params, resumable=resume is not None)
-    smoothed = smooth_series(stage, wilders, ewmas, keys, resume=resume)
+    smoothed = smooth_series(stage, wilders, ewmas, keys, resume=resume, frames=frames)
     return smoothed.withColumn("rsi", rsi_from_averages())
 
 
@@ -180,8 +176,16 @@ def _param_struct(p: StrategyParams, with_id: bool):
     return fields
 
 
+def may_trade(p: StrategyParams) -> F.Column:
+    """Whether a position may open or close on a bar of the superset: a pair of averages crossed, or the series starts."""
+    fast, medium, slow = p.lengths
+    turn = F.col(f"cross_{medium}_{slow}")
+    return turn.isNull() | (turn != 0) | (F.col(f"cross_{fast}_{medium}") != 0)
+
+
 def strategy_frame(superset: DataFrame, params: Sequence[StrategyParams] = (DEFAULT_PARAMS,),
-                   keys: Sequence[str] = (SYMBOL,), explode: bool | None = None, carry: Sequence[str] = ()) -> DataFrame:
+                   keys: Sequence[str] = (SYMBOL,), explode: bool | None = None, carry: Sequence[str] = (),
+                   events_only: bool = False) -> DataFrame:
     """The strategy input of each parameter set.
 
     Columns: keys, ``timestamp``, ``close``, ``rsi``, the set's averages
@@ -189,11 +193,18 @@ def strategy_frame(superset: DataFrame, params: Sequence[StrategyParams] = (DEFA
     ``signal_bb``, ``vsa_momentum`` and ``is_warm``.  With several sets (or
     ``explode=True``) a ``param_id`` column leads and each bar appears once
     per set.  ``carry`` names further columns of the superset to keep.
+    ``events_only`` leaves out a set's bars on which it can't trade (see
+    ``may_trade``), before any row is repeated.
     """
     explode = len(params) > 1 if explode is None else explode
     base = [*keys, TIMESTAMP, "close", "rsi", *carry]
+    if events_only:
+        superset = superset.where(reduce(or_, [may_trade(p) for p in params]))
     if not explode:
         return superset.select(*base, *_param_struct(params[0], False))
-    sets = F.explode(F.array(*[F.struct(*_param_struct(p, True)) for p in params])).alias("_p")
+    rows = [F.struct(*_param_struct(p, True)) for p in params]
+    if events_only:
+        rows = [F.when(may_trade(p), row) for p, row in zip(params, rows, strict=True)]
+    sets = F.explode(F.array_compact(F.array(*rows)) if events_only else F.array(*rows)).alias("_p")
     exploded = superset.select(*base, sets).select(*base, "_p.*")
     return exploded.select("param_id", *[c for c in exploded.columns if c != "param_id"])

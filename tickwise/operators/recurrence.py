@@ -1,8 +1,9 @@
-"""Ordered recurrences over a series: Wilder smoothing and exponential averages.
+"""Ordered recurrences over a series: Wilder smoothing and exponential averages, and deviations of its last values.
 
 A recurrence feeds each output into the next, which no window frame can express. Spark shuffles and sorts the rows by
 series, and a Python task folds them batch by batch: between batches it keeps only the last values, so a series may be
-of any length. All recurrences of a series run in this one pass.
+of any length. All recurrences of a series run in this one pass. Deviations of the last n values need those values
+only, and numpy finds them for a whole batch at once, where a window frame would visit n rows for every bar.
 
 The last values are also all that is needed to continue: a fold that is given them on some row goes on from there as if
 it had seen every row before (``resume``).
@@ -26,6 +27,67 @@ from tickwise.functions.series import series_window
 from tickwise.schema import SYMBOL, TIMESTAMP
 
 _ORDER = "_fold_order"
+# Frame values held at once while deviations are computed, however long the frames are.
+FRAME_VALUES = 1_000_000
+SQRT2 = math.sqrt(2.0)
+
+
+@dataclass(frozen=True)
+class Deviation:
+    """Sample standard deviation (divisor n - 1) of the last ``n`` values of ``source`` into ``target``.
+
+    NULL unless all ``n`` exist; exactly 0 when they are equal.
+    """
+
+    source: str
+    target: str
+    n: int
+
+    @property
+    def sources(self) -> list[str]:
+        return [self.source]
+
+    @property
+    def targets(self) -> list[str]:
+        return [self.target]
+
+    @property
+    def state(self) -> list[str]:
+        """Nothing: a later fold is given the last rows again."""
+        return []
+
+    def fold(self) -> _DeviationFold:
+        return _DeviationFold(self.n)
+
+
+@dataclass(frozen=True)
+class Health:
+    """Bar health into ``target``: the scores of ``spread`` and ``volume`` together, over the square root of 2.
+
+    A score is the distance from the mean of the last ``n`` values, in sample standard deviations. Health is NULL unless
+    all ``n`` values of both exist, and when those of one are all equal.
+    """
+
+    spread: str
+    volume: str
+    target: str
+    n: int
+
+    @property
+    def sources(self) -> list[str]:
+        return [self.spread, self.volume]
+
+    @property
+    def targets(self) -> list[str]:
+        return [self.target]
+
+    @property
+    def state(self) -> list[str]:
+        """Nothing: a later fold is given the last rows again."""
+        return []
+
+    def fold(self) -> _HealthFold:
+        return _HealthFold(self.n)
 
 
 @dataclass(frozen=True)
@@ -42,6 +104,10 @@ class Wilder:
     target: str
     n: int = 14
 
+    @property
+    def sources(self) -> list[str]:
+        return [self.source]
+
     @property
     def targets(self) -> list[str]:
         return [self.target]
@@ -74,6 +140,10 @@ class Ewma:
     sign_target: str | None = None
     weight_target: str | None = None
 
+    @property
+    def sources(self) -> list[str]:
+        return [self.source]
+
     @property
     def targets(self) -> list[str]:
         return [t for t in (self.target, self.sign_target, self.weight_target) if t]
@@ -87,6 +157,54 @@ class Ewma:
         return _EwmaFold(self.span, bool(self.sign_target), bool(self.weight_target))
 
 
+class _Frames:
+    """The last ``n`` values at every row of a series that arrives in parts."""
+
+    def __init__(self, n: int):
+        self.n, self.tail = n, np.full(n - 1, math.nan)
+
+    def moments(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Mean and sample deviation of every row's frame; NaN where a value is missing."""
+        n = self.n
+        values = np.concatenate([self.tail, x])
+        self.tail = values[len(x):]
+        mean, deviation = np.empty(len(x)), np.empty(len(x))
+        step = max(FRAME_VALUES // n, 1)
+        with np.errstate(all="ignore"):
+            for a in range(0, len(x), step):
+                frames = np.lib.stride_tricks.sliding_window_view(values[a: a + step + n - 1], n).T
+                mean[a: a + step] = center = frames.mean(axis=0)
+                spread = np.sqrt(((frames - center) ** 2).sum(axis=0) / (n - 1))
+                deviation[a: a + step] = np.where((frames == frames[0]).all(axis=0), 0.0, spread)
+        return mean, deviation
+
+
+class _DeviationFold:
+    def __init__(self, n: int):
+        self.frames = _Frames(n)
+
+    def resume(self, state: list[float]) -> None:
+        pass
+
+    def run(self, x: np.ndarray) -> list[np.ndarray]:
+        return [self.frames.moments(x)[1]]
+
+
+class _HealthFold:
+    def __init__(self, n: int):
+        self.frames = [_Frames(n), _Frames(n)]
+
+    def resume(self, state: list[float]) -> None:
+        pass
+
+    def run(self, *sources: np.ndarray) -> list[np.ndarray]:
+        scores = []
+        for x, frames in zip(sources, self.frames, strict=True):
+            mean, deviation = frames.moments(x)
+            scores.append((x - mean) / np.where(deviation == 0, math.nan, deviation))
+        return [(scores[0] + scores[1]) / SQRT2]
+
+
 class _WilderFold:
     def __init__(self, n: int):
         self.n, self.seen, self.total, self.valid, self.y = n, 0, 0.0, 0, math.nan
@@ -94,7 +212,8 @@ class _WilderFold:
     def resume(self, state: list[float]) -> None:
         (self.y,), self.seen = state, self.n + 1
 
-    def run(self, x: list[float]) -> list[list[float]]:
+    def run(self, values: np.ndarray) -> list[list[float]]:
+        x = values.tolist()
         out = [math.nan] * len(x)
         n, y = self.n, self.y
         seeding = min(max(n + 1 - self.seen, 0), len(x))
@@ -121,7 +240,8 @@ class _EwmaFold:
     def resume(self, state: list[float]) -> None:
         self.y, self.old = state
 
-    def run(self, x: list[float]) -> list[list[float]]:
+    def run(self, values: np.ndarray) -> list[list[float]]:
+        x = values.tolist()
         alpha, keep = self.alpha, 1.0 - self.alpha
         before, y, old = self.y, self.y, self.old
         out, weights = [math.nan] * len(x), []
@@ -140,30 +260,31 @@ class _EwmaFold:
         self.y, self.old = y, old
         found = [out]
         if self.with_sign:
-            found.append(np.sign(np.diff(np.array([before, *out]))).tolist())
+            found.append(np.sign(np.diff(np.array([before, *out]))))
         return found + ([weights] if self.with_weight else [])
 
 
-def _numbers(column: pa.Array) -> list[float]:
-    return column.cast(pa.float64()).to_numpy(zero_copy_only=False).tolist()
+def _numbers(column: pa.Array) -> np.ndarray:
+    return column.cast(pa.float64()).to_numpy(zero_copy_only=False)
 
 
-def _folded(batch: pa.RecordBatch, sources: Sequence[str], folds: Sequence, widths: Sequence[int],
-            resume: str | None) -> list[list[float]]:
-    """The outputs of all recurrences on a batch, in order; the folds move on."""
+def _folded(batch: pa.RecordBatch, specs: Sequence, folds: Sequence, resume: str | None) -> dict[str, np.ndarray]:
+    """The outputs of all recurrences on a batch, by target; the folds move on. A source may be an earlier target."""
     states = batch.column(resume) if resume else None
     at = [i for i, given in enumerate(states.is_valid().to_pylist()) if given] if resume else []
-    out: list[list[float]] = []
-    for k, (source, fold) in enumerate(zip(sources, folds, strict=True)):
-        x = _numbers(batch.column(source))
+    out: dict[str, np.ndarray] = {}
+    used = 0
+    for spec, fold in zip(specs, folds, strict=True):
+        inputs = [out[c] if c in out else _numbers(batch.column(c)) for c in spec.sources]
         parts, first = [], 0
         for i in at:
-            parts.append(fold.run(x[first: i + 1]))
+            parts.append(fold.run(*(x[first: i + 1] for x in inputs)))
             state = [math.nan if v is None else v for v in states[i].as_py()]
-            fold.resume(state[sum(widths[:k]): sum(widths[: k + 1])])
+            fold.resume(state[used: used + len(spec.state)])
             first = i + 1
-        parts.append(fold.run(x[first:]))
-        out += [[v for part in column for v in part] for column in zip(*parts, strict=True)]
+        parts.append(fold.run(*(x[first:] for x in inputs)))
+        used += len(spec.state)
+        out.update(zip(spec.targets, (np.concatenate(column) for column in zip(*parts, strict=True)), strict=True))
     return out
 
 
@@ -174,17 +295,18 @@ def smooth_series(
     keys: Sequence[str] = (SYMBOL,),
     order: str = TIMESTAMP,
     resume: str | None = None,
+    frames: Sequence[Deviation | Health] = (),
 ) -> DataFrame:
     """Adds the outputs of the given recurrences, computed per series.
 
     ``keys`` name a series and ``order`` sorts it.  All input columns pass
-    through; outputs are nullable doubles, NULL where undefined.
+    through; outputs are nullable doubles, NULL where undefined.  ``frames`` are computed first, so the recurrences may
+    read them.
 
     ``resume`` may name an array column that is NULL except on rows whose state is known from an earlier pass (see
     ``resume_state``). Rows after such a row are computed from that state; outputs up to it are to be ignored.
     """
-    specs = [*wilders, *ewmas]
-    sources, widths = [s.source for s in specs], [len(s.state) for s in specs]
+    specs = [*frames, *wilders, *ewmas]
     added = [t for s in specs for t in s.targets]
     schema = StructType(list(df.schema.fields) + [StructField(c, DoubleType(), True) for c in added])
 
@@ -195,10 +317,10 @@ def smooth_series(
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folds = [s.fold() for s in specs]
         for batch in batches:
-            found = _folded(batch, sources, folds, widths, resume)
+            found = _folded(batch, specs, folds, resume)
             kept = batch.drop_columns([_ORDER])
             yield pa.RecordBatch.from_arrays(
-                [*kept.columns, *(pa.array(v, pa.float64(), from_pandas=True) for v in found)], [*kept.schema.names, *added])
+                [*kept.columns, *(pa.array(found[c], pa.float64(), from_pandas=True) for c in added)], [*kept.schema.names, *added])
 
     # The window sorts every series by time; the grouping keeps its partitioning and order.
     in_order = df.withColumn(_ORDER, F.row_number().over(series_window(keys, order)))

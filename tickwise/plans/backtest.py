@@ -45,7 +45,7 @@ def default_signals(typed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def backtest_bars(typed: DataFrame, params: Sequence[StrategyParams] = (DEFAULT_PARAMS,),
                   capital: float = DEFAULT_CAPITAL, explode: bool | None = None,
-                  events_only: bool = False) -> BacktestBars:
+                  events_only: bool = False, series: DataFrame | None = None) -> BacktestBars:
     """Runs the whole chain for each symbol (and parameter set) alone.
 
     Exchanges: one by series for the windows and recurrences, one after the
@@ -53,15 +53,18 @@ def backtest_bars(typed: DataFrame, params: Sequence[StrategyParams] = (DEFAULT_
     indicators are computed once per bar for all sets.  With ``events_only``
     the ledger runs on ``event_bars`` alone: trades are unchanged, but only
     those bars are shuffled and the per-bar equity covers only them.
+    ``series`` may list the series to trade (their keys), all by default.
     """
     params = list(params)
     explode = len(params) > 1 if explode is None else explode
     superset = indicator_superset(typed, params, (SYMBOL,))
-    frame = strategy_frame(superset, params, (SYMBOL,), explode)
+    frame = strategy_frame(superset, params, (SYMBOL,), explode, events_only=events_only)
     keys = ["param_id", SYMBOL] if explode else [SYMBOL]
     signals = entry_signals(frame)
     if events_only:
         signals = event_bars(signals)
+    if series is not None:
+        signals = signals.join(series, keys, "left_semi")
     # The recurrence pass hides the symbol partitioning from the planner;
     # the ledger windows need it again.
     signals = by_series(signals, [SYMBOL])
