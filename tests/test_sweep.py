@@ -1,5 +1,6 @@
 """Sweep and walk-forward results equal the sequential model run under each parameter set."""
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -9,6 +10,7 @@ from conftest import data_dir
 from model import backtest, series, typed
 from tickwise.operators.frame import StrategyParams, distinct_params
 from tickwise.plans import common, sweep_jobs
+from tickwise.schema import TABLE_SCHEMAS
 
 CHECKED = [1, 22, 185, 197, 239, 250, 271, 282]
 
@@ -65,3 +67,13 @@ def test_sets_in_groups_give_the_same_bars(spark):
     whole = sweep_jobs.sweep_bars(t, sets).select(*columns)
     parts = sweep_jobs.sweep_bars(t, sets, sets_at_once=2).select(*columns)
     assert sorted(whole.collect(), key=str) == sorted(parts.collect(), key=str)
+
+
+def test_runs_read_only_the_symbols_they_name(spark, tmp_path):
+    stored = [(dt.datetime(2026, 1, 1, hour), *["1"] * 5, symbol) for hour in range(3) for symbol in ("NAMED", "OTHER", "INVALID")]
+    runs = [(1, 1, ["NAMED", "ABSENT"], 100.0, None, None), (2, 9, ["INVALID"], 100.0, None, None)]
+    for name, rows in {"bronze_candles": stored, "backtest_runs": runs, "strategy_params": [(1, [2, 3, 4], 3, 2.0, 3)]}.items():
+        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    _, _, bars, symbols, _ = sweep_jobs._runs_setup(spark, str(tmp_path))
+    assert [r["symbol"] for r in bars.collect()] == ["NAMED"] * 3
+    assert [(r["run_id"], r["symbol"], r["seq"]) for r in symbols.collect()] == [(1, "NAMED", 1)]
