@@ -77,3 +77,4 @@ def test_runs_read_only_the_symbols_they_name(spark, tmp_path):
     _, _, bars, symbols, _ = sweep_jobs._runs_setup(spark, str(tmp_path))
     assert [r["symbol"] for r in bars.collect()] == ["NAMED"] * 3
     assert [(r["run_id"], r["symbol"], r["seq"]) for r in symbols.collect()] == [(1, "NAMED", 1)]
+    assert sweep_jobs._runs_setup(spark, str(tmp_path), split_only=True)[2].isEmpty()
