@@ -18,16 +18,9 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.series import (
-    ROW,
-    drop_frame_counts,
-    flag,
-    rolling_mean,
-    series_window,
-    with_frame_counts,
-)
+from tickwise.functions.series import series_window
 from tickwise.operators.indicators import band_signal, ordered_lengths, rsi_from_averages
-from tickwise.operators.recurrence import Deviation, Ewma, Health, Wilder, smooth_series
+from tickwise.operators.recurrence import Cross, Deviation, Ewma, Health, Means, Wilder, smooth_series
 from tickwise.schema import SYMBOL, TIMESTAMP
 
 
@@ -108,9 +101,9 @@ def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEF
                        keys: Sequence[str] = (SYMBOL,), resume: str | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Bars with the indicators of every given parameter set.
 
-    Window pass (one exchange by series, one sort): row number, ``sma{L}``,
-    trend flags and crosses per length pair, change, gain and loss, spread.
-    Recurrence pass: ``bbsd{L}``, Wilder averages and RSI, and per volume
+    Window pass (one exchange by series, one sort): row number, change, gain
+    and loss, spread.  Recurrence pass: ``sma{L}``, trend flags and crosses
+    per length pair, ``bbsd{L}``, Wilder averages and RSI, and per volume
     spread length ``health{v}``, ``hs{v}`` (health span v), ``cewm{2v}`` and
     ``td{2v}`` (close average and its trend sign).
 
@@ -130,29 +123,19 @@ def indicator_superset(typed: DataFrame, params: Sequence[StrategyParams] = (DEF
     # Only the columns the chain reads go through the window passes.
     narrow = typed.select(*keys, TIMESTAMP, "close", "volume", (F.col("high") - F.col("low")).alias("spread"),
                           *([resume] if resume else []), *carry)
-    # Pass 1: lags, running counts and exact running sums of the raw columns.
-    base = with_frame_counts(narrow, ["close"], keys).withColumn(
-        "change", F.col("close") - F.lag("close").over(w)
-    )
-    # Pass 2: every average.
-    cols = {"rn": F.col(ROW)}
-    cols.update({f"sma{n}": rolling_mean("close", w, n) for n in sma_lens})
-    stage = drop_frame_counts(base.withColumns(cols))
     change = F.col("change")
-    stage = stage.withColumns(
+    stage = narrow.withColumns({"rn": F.row_number().over(w), "change": F.col("close") - F.lag("close").over(w)}).withColumns(
         {
             "gain": F.when(change.isNotNull(), F.greatest(change, F.lit(0.0))),
             "loss": F.when(change.isNotNull(), -F.least(change, F.lit(0.0))),
         }
     )
-    pairs = _pairs(params)
-    stage = stage.withColumns({f"flag_{a}_{b}": flag(F.col(f"sma{a}") > F.col(f"sma{b}")) for a, b in pairs})
-    # Pass 3: only lags of the flags, over rows that are in order already.
-    stage = stage.withColumns({f"cross_{a}_{b}": F.col(f"flag_{a}_{b}") - F.lag(f"flag_{a}_{b}").over(w) for a, b in pairs})
-    frames = [*(Deviation("close", f"bbsd{n}", n) for n in bb_lens), *(Health("spread", "volume", f"health{v}", v) for v in vsa_lens)]
+    crosses = [Cross(f"sma{a}", f"sma{b}", f"flag_{a}_{b}", f"cross_{a}_{b}") for a, b in _pairs(params)]
+    frames = [Means("close", "sma", tuple(sma_lens)), *crosses, *(Deviation("close", f"bbsd{n}", n) for n in bb_lens),
+              *(Health("spread", "volume", f"health{v}", v) for v in vsa_lens)]
     wilders, ewmas = superset_recurrences(params, resumable=resume is not None)
     smoothed = smooth_series(stage, wilders, ewmas, keys, resume=resume, frames=frames)
-    return smoothed.withColumn("rsi", rsi_from_averages())
+    return smoothed.withColumns({"rsi": rsi_from_averages()} | {c: F.col(c).cast("int") for x in crosses for c in x.targets})
 
 
 def _param_struct(p: StrategyParams, with_id: bool):

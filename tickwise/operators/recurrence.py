@@ -1,8 +1,8 @@
-"""Ordered recurrences over a series: Wilder smoothing and exponential averages, and deviations of its last values.
+"""Ordered recurrences over a series: Wilder smoothing and exponential averages, and means and deviations of its last values.
 
 A recurrence feeds each output into the next, which no window frame can express. Spark shuffles and sorts the rows by
 series, and a Python task folds them batch by batch: between batches it keeps only the last values, so a series may be
-of any length. All recurrences of a series run in this one pass. Deviations of the last n values need those values
+of any length. All recurrences of a series run in this one pass. Means and deviations of the last n values need those values
 only, and numpy finds them for a whole batch at once, where a window frame would visit n rows for every bar.
 
 The last values are also all that is needed to continue: a fold that is given them on some row goes on from there as if
@@ -15,6 +15,7 @@ import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,70 @@ _ORDER = "_fold_order"
 # Frame values held at once while deviations are computed, however long the frames are.
 FRAME_VALUES = 1_000_000
 SQRT2 = math.sqrt(2.0)
+# Units in which values may be whole numbers, as parts of 1; the last one serves for all values.
+UNITS = (1, 10**2, 10**4, 10**6, 10**8, 10**10)
+LAST_UNIT = 10**18
+# Whole numbers up to the first are exact in a double; decimals of up to 15 digits are told apart by it.
+EXACT_WHOLE = 2**53
+FIFTEEN_DIGITS = 10**15
+
+
+@dataclass(frozen=True)
+class Means:
+    """Mean of the last ``n`` values of ``source`` into ``{prefix}{n}``, for every ``n`` in ``lengths``.
+
+    NULL unless all ``n`` exist. Values are summed exactly, as decimals, and a mean is rounded once, so means that are equal
+    compare equal, whatever their lengths. The mean of equal values is that value.
+    """
+
+    source: str
+    prefix: str
+    lengths: tuple[int, ...]
+
+    @property
+    def sources(self) -> list[str]:
+        return [self.source]
+
+    @property
+    def targets(self) -> list[str]:
+        return [f"{self.prefix}{n}" for n in self.lengths]
+
+    @property
+    def state(self) -> list[str]:
+        """Nothing: a later fold is given the last rows again."""
+        return []
+
+    def fold(self) -> _MeansFold:
+        return _MeansFold(self.lengths)
+
+
+@dataclass(frozen=True)
+class Cross:
+    """Whether ``fast`` is above ``slow``, 1 or 0, into ``flag``, and its change since the row before into ``cross``.
+
+    An undefined value is above nothing. The first row has no change.
+    """
+
+    fast: str
+    slow: str
+    flag: str
+    cross: str
+
+    @property
+    def sources(self) -> list[str]:
+        return [self.fast, self.slow]
+
+    @property
+    def targets(self) -> list[str]:
+        return [self.flag, self.cross]
+
+    @property
+    def state(self) -> list[str]:
+        """Nothing: a later fold is given the last rows again."""
+        return []
+
+    def fold(self) -> _CrossFold:
+        return _CrossFold()
 
 
 @dataclass(frozen=True)
@@ -157,6 +222,58 @@ class Ewma:
         return _EwmaFold(self.span, bool(self.sign_target), bool(self.weight_target))
 
 
+def _as_whole(values: np.ndarray, longest: int) -> tuple[np.ndarray, int]:
+    """Values as whole numbers of some unit, in which ``longest`` of them add up exactly."""
+    limit = min(EXACT_WHOLE // longest, FIFTEEN_DIGITS)
+    with np.errstate(over="ignore"):
+        for unit in UNITS:
+            whole = np.rint(values * unit)
+            if np.abs(whole).max(initial=0.0) > limit:
+                break
+            if (whole / unit == values).all():
+                return whole.astype(np.int64), unit
+    # Python's integers have room for everything.
+    shifted = (Decimal(repr(v)).scaleb(18).to_integral_value(ROUND_HALF_UP) for v in values.tolist())
+    return np.array([*map(int, shifted)], dtype=object), LAST_UNIT
+
+
+class _MeansFold:
+    def __init__(self, lengths: Sequence[int]):
+        self.lengths, self.tail = lengths, np.full(max(lengths), math.nan)
+
+    def resume(self, state: list[float]) -> None:
+        pass
+
+    def run(self, x: np.ndarray) -> list[np.ndarray]:
+        values = np.concatenate([self.tail, x])
+        longest, self.tail = len(self.tail), values[len(x):]
+        known = np.isfinite(values)
+        whole, unit = _as_whole(np.where(known, values, 0.0), longest)
+        # Running totals; those of a frame are the difference of two.
+        total, present = np.cumsum(whole), np.cumsum(known)
+        changed = np.cumsum(np.diff(values, prepend=math.nan) != 0)
+        found = []
+        for n in self.lengths:
+            before = slice(longest - n, len(values) - n)
+            mean = ((total[longest:] - total[before]) / (n * unit)).astype(float)
+            flat = changed[longest:] == changed[longest - n + 1: len(values) - n + 1]
+            found.append(np.where(present[longest:] - present[before] == n, np.where(flat, x, mean), math.nan))
+        return found
+
+
+class _CrossFold:
+    def __init__(self):
+        self.before = math.nan
+
+    def resume(self, state: list[float]) -> None:
+        pass
+
+    def run(self, fast: np.ndarray, slow: np.ndarray) -> list[np.ndarray]:
+        flags = np.concatenate([[self.before], fast > slow])
+        self.before = flags[-1]
+        return [flags[1:], np.diff(flags)]
+
+
 class _Frames:
     """The last ``n`` values at every row of a series that arrives in parts."""
 
@@ -295,7 +412,7 @@ def smooth_series(
     keys: Sequence[str] = (SYMBOL,),
     order: str = TIMESTAMP,
     resume: str | None = None,
-    frames: Sequence[Deviation | Health] = (),
+    frames: Sequence[Means | Cross | Deviation | Health] = (),
 ) -> DataFrame:
     """Adds the outputs of the given recurrences, computed per series.
 
