@@ -133,23 +133,19 @@ def drawdown_periods(equity: DataFrame, keys: Sequence[str] = (SYMBOL,), ts: str
     marked = v.withColumn("_at_peak", at_peak).withColumn(
         "_period", F.sum(F.col("_at_peak").cast("int")).over(cum)
     )
-    peaks = marked.where(F.col("_at_peak")).select(
-        *keys, "_period", F.col(ts).alias("_peak_ts"), F.col("value").alias("_peak_value")
-    )
-    falls = marked.where(~F.col("_at_peak")).groupBy(*keys, "_period").agg(
-        F.min_by(F.struct(F.col("value"), F.col(ts)), F.struct(F.col("value"), F.col(ts))).alias("_trough"),
-        F.count(F.lit(1)).alias("bars"),
-    )
-    start = falls.join(peaks, [*keys, "_period"])
-    recover = peaks.select(*keys, (F.col("_period") - 1).alias("_period"), F.col("_peak_ts").alias("recovery_timestamp"))
-    out = start.join(recover, [*keys, "_period"], "left")
+    # A period is one bar at the peak and the bars below it that follow; the next period starts with the recovery.
+    at_peak, row = F.col("_at_peak"), F.struct("value", ts)
+    periods = marked.groupBy(*keys, "_period").agg(
+        F.max(F.when(at_peak, row)).alias("_peak"), F.min(F.when(~at_peak, row)).alias("_trough"), F.count_if(~at_peak).alias("bars"))
+    recovery = F.lead(f"_peak.{ts}").over(series_window(keys, "_period"))
+    out = periods.withColumn("recovery_timestamp", recovery).where(F.col("bars") > 0)
     return out.select(
         *keys,
-        F.col("_peak_ts").alias("peak_timestamp"),
-        F.col("_peak_value").alias("peak_value"),
+        F.col(f"_peak.{ts}").alias("peak_timestamp"),
+        F.col("_peak.value").alias("peak_value"),
         F.col(f"_trough.{ts}").alias("trough_timestamp"),
         F.col("_trough.value").alias("trough_value"),
-        (1 - F.col("_trough.value") / F.col("_peak_value")).alias("depth"),
+        (1 - F.col("_trough.value") / F.col("_peak.value")).alias("depth"),
         F.col("bars").cast("bigint"),
         "recovery_timestamp",
     )
