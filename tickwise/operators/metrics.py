@@ -157,21 +157,20 @@ def exposure_stats(bars: DataFrame, keys: Sequence[str] = (SYMBOL,)) -> DataFram
     A trade holds from its entry bar to the bar before its exit; a position
     still open at the end counts toward exposure but not toward holding time.
     """
-    holding = F.col("position") != 0
-    per_trade = bars.where(holding).groupBy(*keys, "entry_ts").agg(F.count(F.lit(1)).alias("_held"))
-    exits = bars.where(F.col("exit_side").isNotNull()).select(*keys, F.col("trade_entry_ts").alias("entry_ts"))
-    closed = per_trade.join(exits, [*keys, "entry_ts"], "left_semi").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("closed_trades"), F.avg("_held").alias("avg_holding_bars")
-    )
-    totals = bars.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("bars"), F.count_if(holding).alias("bars_in_position")
-    )
-    out = totals.join(closed, list(keys), "left")
+    holding, is_exit = F.col("position") != 0, F.col("exit_side").isNotNull()
+    # Every bar belongs to one trade at most: it holds the position or closes it.
+    trade = F.when(is_exit, F.col("trade_entry_ts")).otherwise(F.col("entry_ts")).alias("_trade")
+    per_trade = bars.groupBy(*keys, trade).agg(
+        F.count(F.lit(1)).alias("_bars"), F.count_if(holding).alias("_held"), F.count_if(is_exit).alias("_exits"))
+    closed = (F.col("_exits") > 0) & (F.col("_held") > 0)
+    out = per_trade.groupBy(*keys).agg(
+        F.sum("_bars").alias("bars"), F.sum("_held").alias("bars_in_position"),
+        F.count_if(closed).alias("closed_trades"), F.avg(F.when(closed, F.col("_held"))).alias("avg_holding_bars"))
     return out.select(
         *keys,
         F.col("bars").cast("bigint"),
         F.col("bars_in_position").cast("bigint"),
         (F.col("bars_in_position") / F.col("bars")).alias("exposure"),
-        F.coalesce("closed_trades", F.lit(0)).cast("bigint").alias("closed_trades"),
+        "closed_trades",
         "avg_holding_bars",
     )
